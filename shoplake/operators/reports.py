@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoplake.functions import sqltext as _q
 from shoplake.functions.fold import fold, fold_text
 from shoplake.functions.text import ci_ai, full_name, mask_card, na_if_blank, preview, ustrip
 from shoplake.operators.ordering import with_position
@@ -353,3 +354,111 @@ def expiring_cards_job(spark: SparkSession, root: str, as_of: dt.date | None = N
 
 def staff_payroll_by_role_job(spark: SparkSession, root: str) -> DataFrame:
     return staff_payroll_by_role(read_table(spark, root, "shop_staff"))
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what each report returns.
+
+
+CUSTOMER_LISTING_SQL = """
+SELECT customer_id, first_name || ' ' || last_name AS name, email,
+       coalesce(nullif(phone, ''), 'N/A') AS phone, city, state, registration_date,
+       CASE WHEN city IS NOT NULL AND state IS NOT NULL AND city <> '' AND state <> ''
+            THEN city || ', ' || state ELSE 'N/A' END AS location
+FROM shop_customer
+ORDER BY registration_date DESC NULLS LAST, customer_id
+"""
+
+PRODUCT_CATALOG_REPORT_SQL = """
+SELECT product_id, product_name, coalesce(nullif(category, ''), 'N/A') AS category, price, stock_quantity,
+       CASE WHEN stock_quantity = 0 THEN 'Out of Stock' WHEN stock_quantity < 10 THEN 'Low Stock'
+            ELSE 'In Stock' END AS status
+FROM shop_product
+"""
+
+CUSTOMER_PURCHASE_HISTORY_SQL = """
+SELECT p.customer_id, c.first_name, c.last_name, p.purchase_id, p.purchase_date, p.total_amount, p.status,
+       k.card_type, '****' || right(k.card_number, 4) AS masked_card,
+       strftime(p.purchase_date, '%Y-%m-%d') AS purchase_day,
+       k.card_type || ' ' || '****' || right(k.card_number, 4) AS payment
+FROM shop_purchase p
+JOIN shop_customer c ON c.customer_id = p.customer_id
+JOIN shop_card k ON k.card_id = p.card_id
+ORDER BY p.purchase_date DESC NULLS LAST, p.purchase_id
+"""
+
+CUSTOMER_SPEND_SUMMARY_SQL = """
+SELECT p.customer_id, upper(c.first_name || ' ' || c.last_name) AS customer_name,
+       count(*) AS total_purchases, sum(p.total_amount) AS total_spent
+FROM shop_purchase p
+JOIN shop_customer c ON c.customer_id = p.customer_id
+JOIN shop_card k ON k.card_id = p.card_id
+GROUP BY p.customer_id, c.first_name, c.last_name
+"""
+
+CATEGORY_LIST_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY k) AS INTEGER) AS position, category
+FROM (SELECT {_q.fold_key('category')} AS k, min(category) AS category
+      FROM shop_product WHERE category IS NOT NULL GROUP BY 1)
+ORDER BY position
+"""
+
+CARDS_PER_CUSTOMER_SQL = """
+SELECT c.customer_id, c.first_name || ' ' || c.last_name AS customer_name, count(k.card_id) AS number_of_cards
+FROM shop_customer c LEFT JOIN shop_card k ON k.customer_id = c.customer_id
+GROUP BY c.customer_id, c.first_name, c.last_name
+"""
+
+CATEGORY_STOCK_SUMMARY_SQL = f"""
+SELECT min(category) AS category, count(*) AS product_count,
+       {_q.avg_half_up('price', 6)} AS avg_price, sum(stock_quantity) AS total_stock
+FROM shop_product GROUP BY {_q.fold_key('category')}
+"""
+
+ORDER_LINE_SUMMARY_SQL = """
+SELECT p.purchase_id, c.first_name || ' ' || c.last_name AS customer, p.purchase_date, p.total_amount,
+       l.items_in_order
+FROM shop_purchase p
+JOIN shop_customer c ON c.customer_id = p.customer_id
+JOIN (SELECT purchase_id, count(DISTINCT purchase_item_id) AS items_in_order
+      FROM shop_purchase_item GROUP BY purchase_id) l ON l.purchase_id = p.purchase_id
+ORDER BY p.purchase_date DESC NULLS LAST, p.purchase_id
+"""
+
+TABLE_ROW_COUNTS_SQL = """
+SELECT (SELECT count(*) FROM shop_customer) AS customers,
+       (SELECT count(*) FROM shop_card) AS credit_cards,
+       (SELECT count(*) FROM shop_staff) AS staff_members,
+       (SELECT count(*) FROM shop_product) AS products,
+       (SELECT count(*) FROM shop_purchase) AS purchases,
+       (SELECT count(DISTINCT purchase_item_id) FROM shop_purchase_item) AS purchase_items
+"""
+
+UNSOLD_PRODUCTS_SQL = """
+SELECT product_id, product_name, category, price, stock_quantity, date_added
+FROM shop_product p
+WHERE NOT EXISTS (SELECT 1 FROM shop_purchase_item l WHERE l.product_id = p.product_id)
+"""
+
+CUSTOMERS_WITHOUT_PURCHASES_SQL = """
+SELECT c.customer_id, c.email, c.registration_date,
+       (SELECT count(*) FROM shop_card k WHERE k.customer_id = c.customer_id) AS card_count
+FROM shop_customer c
+WHERE NOT EXISTS (SELECT 1 FROM shop_purchase p WHERE p.customer_id = c.customer_id)
+"""
+
+EXPIRING_CARDS_SQL = f"""
+WITH now AS (SELECT CAST({_q.LATEST_PURCHASE} AS DATE) AS d)
+SELECT k.card_id, k.customer_id, c.email, '****' || right(k.card_number, 4) AS masked_card,
+       CAST(k.expiry_year * 12 + k.expiry_month - (year(now.d) * 12 + month(now.d)) AS INTEGER) AS months_left
+FROM shop_card k CROSS JOIN now
+LEFT JOIN shop_customer c ON c.customer_id = k.customer_id
+WHERE k.expiry_month BETWEEN 1 AND 12
+  AND k.expiry_year * 12 + k.expiry_month - (year(now.d) * 12 + month(now.d)) <= 3
+"""
+
+STAFF_PAYROLL_BY_ROLE_SQL = f"""
+SELECT min(role) AS role, count(*) AS staff, count(salary) AS paid_staff, sum(salary) AS total_salary,
+       {_q.avg_half_up('salary', 6)} AS avg_salary
+FROM shop_staff GROUP BY {_q.fold_key('role')}
+"""

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoplake.functions import sqltext as _q
 from shoplake.functions.text import ci_ai, full_name, month_start, ustrip
 from shoplake.operators.ordering import with_position
 from shoplake.sources.tables import distinct_lines, read_table
@@ -237,7 +238,7 @@ def product_price_drift(product: DataFrame, lines: DataFrame) -> DataFrame:
         F.max("unit_price").alias("max_unit_price"),
         F.sum(F.when(F.col("unit_price") < F.col("price"), F.col("_n")).otherwise(0)).alias("below_price_lines"),
         F.sum(F.when(F.col("unit_price") > F.col("price"), F.col("_n")).otherwise(0)).alias("above_price_lines"),
-        (F.sum(F.col("unit_price") * F.col("_n")) / F.sum("_n")).cast("double").alias("mean_unit_price"),
+        (F.sum(F.col("unit_price") * F.col("_n")).cast("double") / F.sum("_n")).alias("mean_unit_price"),
     )
 
 
@@ -293,3 +294,102 @@ def basket_size_distribution_job(spark: SparkSession, root: str) -> DataFrame:
 
 def product_price_drift_job(spark: SparkSession, root: str) -> DataFrame:
     return product_price_drift(read_table(spark, root, "shop_product"), read_table(spark, root, "shop_purchase_item"))
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what each report returns.
+
+
+SALES_OVERVIEW_SQL = f"""
+SELECT count(*) AS total_orders, count(DISTINCT customer_id) AS unique_customers,
+       coalesce(sum(total_amount), 0) AS total_revenue,
+       {_q.avg_half_up('total_amount', 6)} AS avg_order_value,
+       max(purchase_date) AS latest_order, min(purchase_date) AS first_order,
+       {_q.avg_half_even_cents('total_amount')} AS avg_order_value_rounded
+FROM shop_purchase
+"""
+
+TOP_SELLING_PRODUCTS_SQL = f"""
+SELECT l.product_id, p.product_name, sum(l.quantity) AS total_sold, sum(l.subtotal) AS revenue
+FROM {_q.DISTINCT_LINES} l JOIN shop_product p ON p.product_id = l.product_id
+GROUP BY l.product_id, p.product_name
+ORDER BY total_sold DESC, l.product_id LIMIT 5
+"""
+
+DAILY_SALES_TOTALS_SQL = """
+SELECT CAST(purchase_date AS DATE) AS day, count(*) AS orders, count(DISTINCT customer_id) AS buyers,
+       sum(total_amount) AS revenue
+FROM shop_purchase WHERE purchase_date IS NOT NULL GROUP BY 1
+"""
+
+MONTHLY_REVENUE_BY_CATEGORY_SQL = f"""
+SELECT {_q.month_start('p.purchase_date')} AS month, min(pr.category) AS category, sum(l.quantity) AS units,
+       sum(l.subtotal) AS revenue, count(DISTINCT l.purchase_id) AS orders
+FROM {_q.DISTINCT_LINES} l
+JOIN shop_purchase p ON p.purchase_id = l.purchase_id
+JOIN shop_product pr ON pr.product_id = l.product_id
+WHERE p.purchase_date IS NOT NULL
+GROUP BY 1, {_q.fold_key('pr.category')}
+"""
+
+CATEGORY_REVENUE_SHARE_SQL = f"""
+WITH c AS (
+  SELECT min(pr.category) AS category, sum(l.subtotal) AS revenue
+  FROM {_q.DISTINCT_LINES} l JOIN shop_product pr ON pr.product_id = l.product_id
+  GROUP BY {_q.fold_key('pr.category')})
+SELECT category, revenue, CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER () AS DOUBLE) AS share,
+       CAST(row_number() OVER (ORDER BY revenue DESC, category ASC NULLS FIRST) AS INTEGER) AS rank
+FROM c
+"""
+
+SALES_BY_STATE_SQL = f"""
+SELECT CASE WHEN upper({_q.ustrip('c.state')}) IS NULL OR upper({_q.ustrip('c.state')}) = '' THEN 'UNKNOWN'
+            ELSE upper({_q.ustrip('c.state')}) END AS state,
+       count(*) AS orders, count(DISTINCT p.customer_id) AS buyers, sum(p.total_amount) AS revenue
+FROM shop_purchase p JOIN shop_customer c ON c.customer_id = p.customer_id
+GROUP BY 1
+"""
+
+ORDER_STATUS_BREAKDOWN_SQL = f"""
+SELECT lower({_q.ustrip('status')}) AS status, count(*) AS orders, sum(total_amount) AS revenue,
+       count(*) / (SELECT count(*) FROM shop_purchase) AS share_of_orders
+FROM shop_purchase GROUP BY 1
+"""
+
+TOP_CUSTOMERS_BY_SPEND_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY s.spend DESC, s.customer_id) AS INTEGER) AS rank, s.customer_id,
+       c.first_name || ' ' || c.last_name AS customer_name, s.orders, s.spend
+FROM (SELECT customer_id, count(*) AS orders, sum(total_amount) AS spend FROM shop_purchase GROUP BY 1) s
+JOIN shop_customer c ON c.customer_id = s.customer_id
+ORDER BY s.spend DESC, s.customer_id LIMIT 10
+"""
+
+PRODUCT_SALES_RANK_BY_CATEGORY_SQL = f"""
+WITH sold AS (
+  SELECT l.product_id, pr.category, {_q.fold_key('pr.category')} AS k, sum(l.quantity) AS units,
+         sum(l.subtotal) AS revenue
+  FROM {_q.DISTINCT_LINES} l JOIN shop_product pr ON pr.product_id = l.product_id
+  GROUP BY l.product_id, pr.category)
+SELECT min(category) OVER (PARTITION BY k) AS category, product_id, units, revenue,
+       CAST(row_number() OVER (PARTITION BY k ORDER BY units DESC, product_id) AS INTEGER) AS rank
+FROM sold
+"""
+
+BASKET_SIZE_DISTRIBUTION_SQL = f"""
+SELECT coalesce(l.lines, 0) AS lines, count(*) AS orders, sum(coalesce(l.units, 0)) AS units
+FROM shop_purchase p
+LEFT JOIN (SELECT purchase_id, count(*) AS lines, sum(quantity) AS units FROM {_q.DISTINCT_LINES} d
+           GROUP BY purchase_id) l ON l.purchase_id = p.purchase_id
+GROUP BY 1
+"""
+
+PRODUCT_PRICE_DRIFT_SQL = f"""
+SELECT p.product_id, p.price, count(*) AS lines, min(l.unit_price) AS min_unit_price,
+       max(l.unit_price) AS max_unit_price,
+       count(*) FILTER (WHERE l.unit_price < p.price) AS below_price_lines,
+       count(*) FILTER (WHERE l.unit_price > p.price) AS above_price_lines,
+       avg(l.unit_price) AS mean_unit_price
+FROM {_q.DISTINCT_LINES} l JOIN shop_product p ON p.product_id = l.product_id
+WHERE p.price IS NOT NULL
+GROUP BY p.product_id, p.price
+"""
