@@ -19,9 +19,12 @@ def fold_key(col: str) -> str:
     return f"lower(strip_accents({col}))"
 
 
+_WHITESPACE_SQL = " || ".join(f"chr({ord(ch)})" for ch in WHITESPACE)
+
+
 def ustrip(col: str) -> str:
     """Strip surrounding Unicode white space."""
-    return f"trim({col}, {sql_str(WHITESPACE)})"
+    return f"trim({col}, {_WHITESPACE_SQL})"
 
 
 def avg_half_up(col: str, places: int = 6) -> str:

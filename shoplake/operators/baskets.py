@@ -79,3 +79,16 @@ def frequent_itemsets_job(spark: SparkSession, root: str, min_orders: int | None
 
     shared_dir(spark)
     return frequent_itemsets(read_table(spark, root, "shop_purchase_item"), min_orders)
+
+
+# Reference SQL (DuckDB) of the pair counts with the default threshold.
+PRODUCT_PAIR_COUNTS_SQL = """
+WITH b AS (SELECT DISTINCT purchase_id, product_id FROM shop_purchase_item
+           WHERE purchase_id IS NOT NULL AND product_id IS NOT NULL),
+s AS (SELECT product_id, count(*) AS orders FROM b GROUP BY product_id),
+pr AS (SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders_together
+       FROM b x JOIN b y ON x.purchase_id = y.purchase_id AND x.product_id < y.product_id
+       GROUP BY 1, 2 HAVING count(*) >= 2)
+SELECT pr.product_a, pr.product_b, pr.orders_together, sa.orders AS orders_a, sb.orders AS orders_b
+FROM pr JOIN s sa ON sa.product_id = pr.product_a JOIN s sb ON sb.product_id = pr.product_b
+"""

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.functions import sqltext as _q
 from shoplake.functions.text import ci_ai, month_start, remove_whitespace, ustrip
 from shoplake.operators.ordering import with_position, with_running
 from shoplake.session import shared_dir
@@ -357,3 +358,117 @@ def shared_card_identity_clusters_job(spark: SparkSession, root: str) -> DataFra
     return shared_card_identity_clusters(
         read_table(spark, root, "shop_customer"), read_table(spark, root, "shop_card"), read_table(spark, root, "shop_purchase")
     )
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what each query returns; date-relative queries use the
+# latest stored purchase time as 'now', as their jobs do.
+
+CUSTOMER_LIFETIME_VALUE_SQL = """
+SELECT customer_id, count(*) AS orders, sum(total_amount) AS spend, min(purchase_date) AS first_order,
+       max(purchase_date) AS last_order,
+       CASE WHEN count(purchase_date) >= 2
+            THEN date_diff('second', min(purchase_date), max(purchase_date)) / 86400.0 / (count(purchase_date) - 1)
+       END AS mean_gap_days
+FROM shop_purchase
+WHERE customer_id IN (SELECT customer_id FROM shop_customer)
+GROUP BY customer_id
+"""
+
+RFM_SCORES_SQL = f"""
+WITH t AS (SELECT {_q.LATEST_PURCHASE} AS now),
+c AS (
+  SELECT customer_id, max(purchase_date) AS last, count(*) AS frequency, sum(total_amount) AS monetary
+  FROM shop_purchase, t WHERE purchase_date IS NOT NULL AND purchase_date <= t.now GROUP BY customer_id),
+r AS (SELECT c.*, {_q.whole_days('c.last', 't.now')} AS recency_days FROM c, t),
+n AS (SELECT count(*) AS n FROM r)
+SELECT customer_id, recency_days, frequency, monetary,
+       CAST(6 - (1 + floor(5 * (row_number() OVER (ORDER BY recency_days, customer_id) - 1) / n)) AS INTEGER) AS r_score,
+       CAST(1 + floor(5 * (row_number() OVER (ORDER BY frequency, customer_id) - 1) / n) AS INTEGER) AS f_score,
+       CAST(1 + floor(5 * (row_number() OVER (ORDER BY monetary, customer_id) - 1) / n) AS INTEGER) AS m_score
+FROM r, n
+"""
+
+_BUYER_MONTHS = f"""
+SELECT DISTINCT customer_id, {_q.month_start('purchase_date')} AS month
+FROM shop_purchase WHERE purchase_date IS NOT NULL
+"""
+
+COHORT_RETENTION_SQL = f"""
+WITH m AS ({_BUYER_MONTHS}),
+f AS (SELECT customer_id, min(month) AS cohort_month FROM m GROUP BY customer_id),
+s AS (SELECT cohort_month, count(*) AS cohort_size FROM f GROUP BY cohort_month)
+SELECT f.cohort_month,
+       CAST((year(m.month) - year(f.cohort_month)) * 12 + month(m.month) - month(f.cohort_month) AS INTEGER)
+         AS month_offset,
+       s.cohort_size, count(*) AS active, count(*) / s.cohort_size AS retention
+FROM m JOIN f ON f.customer_id = m.customer_id JOIN s ON s.cohort_month = f.cohort_month
+GROUP BY 1, 2, 3
+"""
+
+REPEAT_PURCHASE_RATE_SQL = f"""
+WITH m AS ({_BUYER_MONTHS}),
+f AS (SELECT customer_id, min(month) AS first FROM m GROUP BY customer_id)
+SELECT m.month, count(*) AS buyers, count(*) FILTER (WHERE m.month > f.first) AS repeat_buyers,
+       count(*) FILTER (WHERE m.month > f.first) / count(*) AS repeat_rate
+FROM m JOIN f ON f.customer_id = m.customer_id
+GROUP BY m.month
+"""
+
+DORMANT_CUSTOMERS_SQL = f"""
+WITH t AS (SELECT {_q.LATEST_PURCHASE} AS now),
+l AS (SELECT customer_id, max(purchase_date) AS last_purchase FROM shop_purchase, t
+      WHERE purchase_date IS NOT NULL AND purchase_date <= t.now GROUP BY customer_id)
+SELECT c.customer_id, c.email, l.last_purchase, {_q.whole_days('l.last_purchase', 't.now')} AS days_since
+FROM l JOIN shop_customer c ON c.customer_id = l.customer_id, t
+WHERE l.last_purchase < t.now - INTERVAL 180 DAY
+"""
+
+RUNNING_CUSTOMER_SPEND_SQL = """
+SELECT purchase_id, customer_id, purchase_date,
+       CAST(row_number() OVER w AS INTEGER) AS order_number, sum(total_amount) OVER w AS cumulative_spend
+FROM shop_purchase WHERE purchase_date IS NOT NULL
+WINDOW w AS (PARTITION BY customer_id ORDER BY purchase_date, purchase_id
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+_EMAIL_KEY = _q.fold_key(_q.ustrip("email"))
+
+CUSTOMER_EMAIL_DUPLICATES_SQL = f"""
+WITH k AS (SELECT customer_id, {_EMAIL_KEY} AS k FROM shop_customer WHERE email IS NOT NULL),
+g AS (SELECT k, min(customer_id) AS group_id, count(*) AS group_size FROM k GROUP BY k HAVING count(*) >= 2)
+SELECT k.customer_id, g.group_id, g.group_size FROM k JOIN g ON g.k = k.k
+"""
+
+SHARED_CARD_NUMBERS_SQL = r"""
+SELECT regexp_replace(card_number, '\s', '', 'g') AS card_number, count(*) AS card_count,
+       count(DISTINCT customer_id) AS customer_count, min(card_id) AS min_card_id
+FROM shop_card GROUP BY 1 HAVING count(*) >= 2
+"""
+
+FOREIGN_CARD_PURCHASES_SQL = """
+SELECT p.purchase_id, p.customer_id, p.card_id, k.customer_id AS card_owner_id, p.total_amount
+FROM shop_purchase p JOIN shop_card k ON k.card_id = p.card_id
+WHERE k.customer_id <> p.customer_id
+"""
+
+SHARED_CARD_IDENTITY_CLUSTERS_SQL = rf"""
+WITH RECURSIVE
+stored AS (SELECT customer_id FROM shop_customer),
+cards AS (SELECT customer_id, regexp_replace(card_number, '\s', '', 'g') AS num FROM shop_card
+          WHERE customer_id IN (SELECT customer_id FROM stored) AND card_number IS NOT NULL),
+emails AS (SELECT customer_id, {_EMAIL_KEY} AS em FROM shop_customer WHERE email IS NOT NULL),
+edges AS (
+  SELECT a.customer_id AS src, b.customer_id AS dst FROM cards a JOIN cards b ON a.num = b.num
+  UNION SELECT a.customer_id, b.customer_id FROM emails a JOIN emails b ON a.em = b.em
+  UNION SELECT p.customer_id, k.customer_id FROM shop_purchase p JOIN shop_card k ON k.card_id = p.card_id
+        WHERE p.customer_id IN (SELECT customer_id FROM stored) AND k.customer_id IN (SELECT customer_id FROM stored)
+  UNION SELECT k.customer_id, p.customer_id FROM shop_purchase p JOIN shop_card k ON k.card_id = p.card_id
+        WHERE p.customer_id IN (SELECT customer_id FROM stored) AND k.customer_id IN (SELECT customer_id FROM stored)),
+links AS (SELECT src, dst FROM edges WHERE src <> dst),
+reach(v, c) AS (
+  SELECT src, src FROM links
+  UNION SELECT l.dst, r.c FROM reach r JOIN links l ON l.src = r.v),
+comp AS (SELECT v, min(c) AS cluster_id FROM reach GROUP BY v)
+SELECT v AS customer_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM comp
+"""

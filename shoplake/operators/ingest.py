@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.functions import sqltext as _q
 from shoplake.functions.parse import is_decimal_text, is_integer_text
 from shoplake.functions.text import ci_ai, ustrip
 from shoplake.operators.ordering import with_position
@@ -289,3 +290,84 @@ def customer_registration_job(
         as_of or _as_of(spark, root),
         out_dir or fresh_dir(spark, "customer-registration"),
     )
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB); 'now' is the latest stored purchase time, as in the jobs.
+
+SURROGATE_ID_ASSIGNMENT_SQL = """
+SELECT src_row, (SELECT coalesce(max(product_id), 0) FROM shop_product) + row_number() OVER (ORDER BY src_row)
+       AS product_id
+FROM product_submissions
+"""
+
+INSERT_DEFAULTS_FILL_SQL = f"""
+SELECT src_row, first_name, last_name, email, phone, address, city, state, zip_code,
+       {_q.LATEST_PURCHASE} AS registration_date
+FROM customer_signups
+"""
+
+_DECIMAL_RE = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+PRODUCT_INTAKE_SQL = f"""
+WITH s AS (
+  SELECT src_row, {_q.ustrip('product_name')} AS name, {_q.ustrip('price')} AS pt,
+         {_q.ustrip('stock_quantity')} AS st, {_q.ustrip('category')} AS category
+  FROM product_submissions),
+v AS (
+  SELECT *, regexp_full_match(pt, '{_DECIMAL_RE}') AS price_ok, regexp_full_match(st, '[+-]?[0-9]+') AS stock_ok
+  FROM s),
+r AS (
+  SELECT src_row,
+         CASE WHEN name = '' THEN 'empty_name'
+              WHEN NOT price_ok THEN 'bad_price'
+              WHEN TRY_CAST(pt AS DOUBLE) < 0 THEN 'negative_price'
+              WHEN NOT stock_ok THEN 'bad_stock'
+              WHEN TRY_CAST(st AS DOUBLE) < 0 THEN 'negative_stock'
+              WHEN length(name) > 100 OR length(category) > 50 THEN 'too_long'
+              WHEN TRY_CAST(pt AS DECIMAL(38,10)) IS NULL OR round(TRY_CAST(pt AS DECIMAL(38,10)), 2) >= 100000000
+                   OR TRY_CAST(st AS DECIMAL(38,0)) IS NULL OR TRY_CAST(st AS DECIMAL(38,0)) > 2147483647
+                THEN 'out_of_range'
+         END AS reason
+  FROM v)
+SELECT src_row,
+       CASE WHEN reason IS NULL THEN (SELECT coalesce(max(product_id), 0) FROM shop_product)
+            + row_number() OVER (PARTITION BY reason IS NULL ORDER BY src_row) END AS product_id,
+       reason
+FROM r
+"""
+
+
+def registration_sql(id_rule: str) -> str:
+    """Reference SQL of the sign-up outcome; ``id_rule`` is 'consecutive' (batch job:
+    last id + rank among accepted) or 'src_row' (stream job: last id + src_row)."""
+    fields = ", ".join(f"{_q.ustrip(c)} AS {c}" for c in SIGNUP_FIELDS)
+    limits = TEXT_LIMITS["shop_customer"]
+    too_long = " OR ".join(f"coalesce(length({c}) > {limits[c]}, false)" for c in SIGNUP_FIELDS)
+    stored_key = _q.fold_key(_q.ustrip("email"))
+    new_id = (
+        "row_number() OVER (PARTITION BY reason IS NULL ORDER BY src_row)" if id_rule == "consecutive" else "src_row"
+    )
+    return f"""
+WITH s AS (SELECT src_row, {fields} FROM customer_signups),
+k AS (SELECT s.*, {_q.fold_key('email')} AS k,
+             {_q.fold_key('email')} IN (SELECT {stored_key} FROM shop_customer WHERE email IS NOT NULL) AS stored,
+             ({too_long}) AS too_long
+      FROM s),
+pre AS (SELECT *, CASE WHEN first_name = '' THEN 'empty_first_name' WHEN last_name = '' THEN 'empty_last_name'
+                       WHEN NOT contains(email, '@') THEN 'bad_email' WHEN stored THEN 'duplicate_email' END AS pre
+        FROM k),
+c AS (SELECT k, min(src_row) AS claim FROM pre WHERE pre IS NULL AND NOT too_long GROUP BY k),
+d AS (SELECT pre.src_row, CASE WHEN pre.pre IS NOT NULL THEN pre.pre
+                               WHEN c.claim < pre.src_row THEN 'duplicate_email'
+                               WHEN pre.too_long THEN 'too_long' END AS reason
+      FROM pre LEFT JOIN c ON c.k = pre.k)
+SELECT src_row,
+       CASE WHEN reason IS NULL THEN (SELECT coalesce(max(customer_id), 0) FROM shop_customer) + {new_id} END
+         AS customer_id,
+       reason
+FROM d
+"""
+
+
+CUSTOMER_REGISTRATION_SQL = registration_sql("consecutive")

@@ -335,3 +335,141 @@ def cascading_delete_job(
 ) -> DataFrame:
     deleted, _ = cascading_delete(shop_tables(spark, root), name, ids, out_dir or fresh_dir(spark, f"delete-{name}"))
     return deleted
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB), generated from the same declared rules.
+
+
+def _union_sql(parts: list[str]) -> str:
+    return "\nUNION ALL\n".join(parts)
+
+
+def _required_sql() -> str:
+    parts = []
+    for t in STORED_TABLES:
+        key = PRIMARY_KEYS[t]
+        for c in (key, *REQUIRED_COLUMNS[t]):
+            parts.append(f"SELECT '{t}' AS table_name, '{c}' AS rule, {key} AS row_id FROM {t} WHERE {c} IS NULL")
+    return f"SELECT DISTINCT * FROM (\n{_union_sql(parts)}\n)"
+
+
+def _range_sql() -> str:
+    parts = []
+    for t, c, low, inc, high in RANGE_RULES:
+        ok = f"{c} {'>=' if inc else '>'} {low}" + (f" AND {c} <= {high}" if high is not None else "")
+        parts.append(
+            f"SELECT '{t}' AS table_name, '{c}' AS rule, {PRIMARY_KEYS[t]} AS row_id FROM {t} "
+            f"WHERE {c} IS NOT NULL AND NOT ({ok})"
+        )
+    return f"SELECT DISTINCT * FROM (\n{_union_sql(parts)}\n)"
+
+
+def _limit_sql() -> str:
+    parts = []
+    for t in STORED_TABLES:
+        key = PRIMARY_KEYS[t]
+        for c, n in TEXT_LIMITS.get(t, {}).items():
+            parts.append(f"SELECT '{t}' AS table_name, '{c}' AS rule, {key} AS row_id FROM {t} WHERE length({c}) > {n}")
+        for c, n in BYTE_LIMITS.get(t, {}).items():
+            parts.append(f"SELECT '{t}' AS table_name, '{c}' AS rule, {key} AS row_id FROM {t} WHERE strlen({c}) > {n}")
+    return f"SELECT DISTINCT * FROM (\n{_union_sql(parts)}\n)"
+
+
+def _unique_sql() -> str:
+    parts = []
+    for t in STORED_TABLES:
+        key = PRIMARY_KEYS[t]
+        parts.append(
+            f"SELECT '{t}' AS table_name, 'primary_key' AS rule, {key} AS row_id FROM {t} "
+            f"WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) >= 2"
+        )
+    for t, c in UNIQUE_EMAILS.items():
+        key = PRIMARY_KEYS[t]
+        parts.append(
+            f"SELECT '{t}' AS table_name, 'email' AS rule, {key} AS row_id FROM {t} WHERE {c} IS NOT NULL "
+            f"AND lower(strip_accents({c})) IN (SELECT lower(strip_accents({c})) FROM {t} WHERE {c} IS NOT NULL "
+            f"GROUP BY 1 HAVING count(*) >= 2)"
+        )
+    return f"SELECT DISTINCT * FROM (\n{_union_sql(parts)}\n)"
+
+
+def _orphan_sql() -> str:
+    parts = []
+    for child, col, parent, parent_key, _ in FOREIGN_KEYS:
+        parts.append(
+            f"SELECT '{child}' AS table_name, '{col}' AS rule, c.{PRIMARY_KEYS[child]} AS row_id, c.{col} AS missing_id "
+            f"FROM {child} c WHERE c.{col} IS NOT NULL "
+            f"AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{parent_key} = c.{col})"
+        )
+    return f"SELECT DISTINCT * FROM (\n{_union_sql(parts)}\n)"
+
+
+REQUIRED_COLUMN_CHECK_SQL = _required_sql()
+RANGE_RULE_CHECK_SQL = _range_sql()
+COLUMN_LIMIT_CHECK_SQL = _limit_sql()
+DUPLICATE_KEY_CHECK_SQL = _unique_sql()
+ORPHAN_REFERENCE_CHECK_SQL = _orphan_sql()
+
+FULL_INTEGRITY_AUDIT_SQL = f"""
+WITH v AS (
+  SELECT table_name, 'not_null' AS "check", row_id FROM ({REQUIRED_COLUMN_CHECK_SQL})
+  UNION ALL SELECT table_name, 'range', row_id FROM ({RANGE_RULE_CHECK_SQL})
+  UNION ALL SELECT table_name, 'limit', row_id FROM ({COLUMN_LIMIT_CHECK_SQL})
+  UNION ALL SELECT table_name, 'unique', row_id FROM ({DUPLICATE_KEY_CHECK_SQL})
+  UNION ALL SELECT table_name, 'reference', row_id FROM ({ORPHAN_REFERENCE_CHECK_SQL}))
+SELECT table_name, "check", count(*) AS violations, count(DISTINCT row_id) AS rows_affected
+FROM v GROUP BY 1, 2
+"""
+
+ORDER_TOTAL_RECONCILIATION_SQL = """
+WITH l AS (SELECT purchase_id, sum(subtotal) AS lines_total, count(*) AS line_count
+           FROM (SELECT DISTINCT * FROM shop_purchase_item) GROUP BY purchase_id)
+SELECT p.purchase_id, p.total_amount, coalesce(l.lines_total, 0) AS lines_total,
+       p.total_amount - coalesce(l.lines_total, 0) AS difference, coalesce(l.line_count, 0) AS line_count
+FROM shop_purchase p LEFT JOIN l ON l.purchase_id = p.purchase_id
+WHERE p.total_amount <> coalesce(l.lines_total, 0)
+"""
+
+LINE_SUBTOTAL_MISMATCH_SQL = """
+SELECT purchase_item_id, purchase_id, product_id, quantity, unit_price, subtotal,
+       quantity * unit_price AS expected, subtotal - quantity * unit_price AS difference
+FROM (SELECT DISTINCT * FROM shop_purchase_item)
+WHERE subtotal <> quantity * unit_price
+"""
+
+
+def delete_blockers_sql(name: str, ids_sql: str) -> str:
+    """Reference SQL of ``delete_blockers`` for requested ids given by ``ids_sql``
+    (a query with one column ``id``)."""
+    table, key = DELETABLE[name]
+    stored = f"SELECT DISTINCT r.id FROM ({ids_sql}) r JOIN {table} t ON t.{key} = r.id"
+    if name == "card":
+        cond, by = "id IN (SELECT card_id FROM shop_purchase)", "shop_purchase"
+    elif name == "customer":
+        cond = (
+            "id IN (SELECT customer_id FROM shop_purchase) OR id IN (SELECT k.customer_id FROM shop_card k "
+            "WHERE k.card_id IN (SELECT card_id FROM shop_purchase))"
+        )
+        by = "shop_purchase"
+    elif name == "product":
+        cond, by = "id IN (SELECT product_id FROM shop_purchase_item)", "shop_purchase_item"
+    else:
+        cond, by = "false", "shop_purchase"
+    return f"SELECT id, '{by}' AS blocked_by FROM ({stored}) WHERE {cond}"
+
+
+def cascading_delete_sql(name: str, ids_sql: str) -> str:
+    """Reference SQL of the rows ``cascading_delete`` removes."""
+    table, key = DELETABLE[name]
+    blocked = delete_blockers_sql(name, ids_sql)
+    allowed = (
+        f"SELECT DISTINCT r.id FROM ({ids_sql}) r JOIN {table} t ON t.{key} = r.id "
+        f"WHERE r.id NOT IN (SELECT id FROM ({blocked}))"
+    )
+    parts = [f"SELECT '{table}' AS table_name, id AS row_id FROM ({allowed})"]
+    if name == "customer":
+        parts.append(f"SELECT 'shop_card', card_id FROM shop_card WHERE customer_id IN ({allowed})")
+    if name == "purchase":
+        parts.append(f"SELECT DISTINCT 'shop_purchase_item', purchase_item_id FROM shop_purchase_item WHERE purchase_id IN ({allowed})")
+    return "\nUNION ALL\n".join(parts)

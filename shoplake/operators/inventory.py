@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.functions import sqltext as _q
 from shoplake.functions.parse import is_integer_text
 from shoplake.functions.text import ustrip
 from shoplake.operators.ingest import PRODUCT_COLUMNS, first_failure
@@ -216,3 +217,78 @@ def low_stock_reorder_list_job(
         window_days,
         cover_days,
     )
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB).
+
+_CHECKED_REQUESTS = f"""
+WITH r AS (SELECT src_row, {_q.ustrip('product_id')} AS pt, {_q.ustrip('new_stock')} AS st FROM stock_requests),
+p AS (
+  SELECT src_row,
+         CASE WHEN regexp_full_match(pt, '[+-]?[0-9]+')
+               AND TRY_CAST(pt AS DECIMAL(38,0)) BETWEEN {LONG_MIN} AND {LONG_MAX}
+              THEN TRY_CAST(pt AS BIGINT) END AS product_id,
+         CASE WHEN regexp_full_match(st, '[+-]?[0-9]+')
+               AND TRY_CAST(st AS DECIMAL(38,0)) BETWEEN {INT_MIN} AND {INT_MAX}
+              THEN TRY_CAST(st AS INTEGER) END AS new_stock
+  FROM r)
+SELECT src_row, product_id, new_stock,
+       CASE WHEN product_id IS NULL THEN 'bad_product_id'
+            WHEN product_id NOT IN (SELECT product_id FROM shop_product) THEN 'unknown_product'
+            WHEN new_stock IS NULL THEN 'bad_stock'
+            WHEN new_stock < 0 THEN 'negative_stock' END AS reason
+FROM p
+"""
+
+STOCK_LEVEL_UPDATE_SQL = f"""
+WITH c AS ({_CHECKED_REQUESTS}),
+last AS (SELECT product_id, arg_max(new_stock, src_row) AS new_stock FROM c WHERE reason IS NULL GROUP BY product_id)
+SELECT p.product_id, p.product_name, p.description, p.price, coalesce(last.new_stock, p.stock_quantity) AS stock_quantity,
+       p.category, p.date_added
+FROM shop_product p LEFT JOIN last ON last.product_id = p.product_id
+"""
+
+STOCK_CHANGE_LOG_SQL = f"""
+WITH c AS ({_CHECKED_REQUESTS})
+SELECT c.src_row, c.product_id, p.product_name,
+       CAST(coalesce(lag(c.new_stock) OVER (PARTITION BY c.product_id ORDER BY c.src_row), p.stock_quantity) AS INTEGER)
+         AS stock_before,
+       c.new_stock AS stock_after
+FROM c JOIN shop_product p ON p.product_id = c.product_id
+WHERE c.reason IS NULL
+"""
+
+SALES_STOCK_DECREMENT_SQL = """
+WITH u AS (SELECT product_id, sum(quantity) AS units FROM stock_deltas GROUP BY product_id)
+SELECT u.product_id, u.units, p.stock_quantity AS stock_before,
+       CAST(CASE WHEN p.stock_quantity - u.units >= 0 THEN p.stock_quantity - u.units ELSE p.stock_quantity END
+            AS INTEGER) AS stock_after,
+       CASE WHEN p.product_id IS NULL THEN 'unknown_product'
+            WHEN p.stock_quantity - u.units < 0 THEN 'insufficient_stock' ELSE 'applied' END AS outcome
+FROM u LEFT JOIN shop_product p ON p.product_id = u.product_id
+"""
+
+STOCK_DELTA_RECONCILIATION_SQL = """
+WITH s AS (SELECT product_id, sum(quantity) AS units_sold FROM (SELECT DISTINCT * FROM shop_purchase_item)
+           GROUP BY product_id),
+d AS (SELECT product_id, sum(quantity) AS units_deducted FROM stock_deltas GROUP BY product_id),
+b AS (SELECT coalesce(s.product_id, d.product_id) AS product_id, coalesce(s.units_sold, 0) AS units_sold,
+             coalesce(d.units_deducted, 0) AS units_deducted
+      FROM s FULL OUTER JOIN d ON s.product_id = d.product_id)
+SELECT product_id, units_sold, units_deducted, units_sold - units_deducted AS gap,
+       product_id IN (SELECT product_id FROM shop_product) AS known
+FROM b
+"""
+
+LOW_STOCK_REORDER_LIST_SQL = f"""
+WITH t AS (SELECT {_q.LATEST_PURCHASE} AS now),
+r AS (SELECT l.product_id, sum(l.quantity) AS recent_units
+      FROM (SELECT DISTINCT * FROM shop_purchase_item) l JOIN shop_purchase p ON p.purchase_id = l.purchase_id, t
+      WHERE p.purchase_date > t.now - INTERVAL 28 DAY AND p.purchase_date <= t.now
+      GROUP BY l.product_id HAVING sum(l.quantity) > 0)
+SELECT p.product_id, p.product_name, p.stock_quantity, r.recent_units, r.recent_units / 28.0 AS daily_rate,
+       p.stock_quantity / (r.recent_units / 28.0) AS days_of_cover
+FROM r JOIN shop_product p ON p.product_id = r.product_id
+WHERE p.stock_quantity / (r.recent_units / 28.0) < 14
+"""

@@ -56,3 +56,8 @@ def clustered_table_write_job(spark: SparkSession, root: str, out_dir: str | Non
         read_table(spark, root, "shop_purchase_item"),
         out_dir or fresh_dir(spark, "clustered"),
     )
+
+
+# Reference SQL (DuckDB): the written tables read back equal these.
+PURCHASE_ITEM_DEDUP_SQL = "SELECT DISTINCT * FROM shop_purchase_item"
+CLUSTERED_TABLE_WRITE_SQL = "SELECT * FROM shop_purchase"

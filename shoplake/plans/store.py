@@ -224,3 +224,27 @@ def batch_append_all_or_nothing_job(spark: SparkSession, root: str, target_path:
         read_table(spark, root, "shop_purchase"),
         read_table(spark, root, "shop_product"),
     )
+
+
+# Reference SQL (DuckDB) of the violations found when the whole line export is appended
+# to an empty line table.
+BATCH_APPEND_ALL_OR_NOTHING_SQL = """
+WITH b AS (SELECT * FROM shop_purchase_item),
+v AS (
+  SELECT 'not_null:purchase_item_id' AS rule, purchase_item_id AS row_id FROM b WHERE purchase_item_id IS NULL
+  UNION ALL SELECT 'not_null:purchase_id', purchase_item_id FROM b WHERE purchase_id IS NULL
+  UNION ALL SELECT 'not_null:product_id', purchase_item_id FROM b WHERE product_id IS NULL
+  UNION ALL SELECT 'not_null:quantity', purchase_item_id FROM b WHERE quantity IS NULL
+  UNION ALL SELECT 'not_null:unit_price', purchase_item_id FROM b WHERE unit_price IS NULL
+  UNION ALL SELECT 'not_null:subtotal', purchase_item_id FROM b WHERE subtotal IS NULL
+  UNION ALL SELECT 'range:quantity', purchase_item_id FROM b WHERE quantity <= 0
+  UNION ALL SELECT 'range:unit_price', purchase_item_id FROM b WHERE unit_price < 0
+  UNION ALL SELECT 'range:subtotal', purchase_item_id FROM b WHERE subtotal < 0
+  UNION ALL SELECT 'unique:purchase_item_id', purchase_item_id FROM b WHERE purchase_item_id IS NOT NULL
+            GROUP BY purchase_item_id HAVING count(*) > 1
+  UNION ALL SELECT 'reference:purchase_id', purchase_item_id FROM b
+            WHERE purchase_id IS NOT NULL AND purchase_id NOT IN (SELECT purchase_id FROM shop_purchase)
+  UNION ALL SELECT 'reference:product_id', purchase_item_id FROM b
+            WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM shop_product))
+SELECT DISTINCT 'shop_purchase_item' AS table_name, rule, row_id FROM v
+"""

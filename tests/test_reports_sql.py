@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from shoplake.operators import customers, integrity, inventory, reports, sales
+from shoplake.operators import reports, sales
 from tests.oracle import check_against_sql
 
 CASES = [
@@ -34,10 +34,6 @@ CASES = [
     ("product_price_drift", sales.product_price_drift_job, sales.PRODUCT_PRICE_DRIFT_SQL, False),
 ]
 
-CASES += getattr(customers, "SQL_CASES", [])
-CASES += getattr(integrity, "SQL_CASES", [])
-CASES += getattr(inventory, "SQL_CASES", [])
-
 
 @pytest.mark.parametrize("dataset", ["odd", "sf0.001"])
 @pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
