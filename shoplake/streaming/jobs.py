@@ -9,9 +9,11 @@ folder named after the batch id, so a replayed batch replaces its own output.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +25,10 @@ from shoplake.operators.ingest import SIGNUP_FIELDS, first_failure
 from shoplake.operators.sales import sales_overview
 from shoplake.schema import SCHEMAS, TEXT_LIMITS
 
+# The per-key state functions below run in Python workers.  Shipping them by value means
+# executors need pandas and PyArrow, but not this package on their import path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def arriving(spark: SparkSession, folder: str, table: str, max_files_per_batch: int | None = None) -> DataFrame:
     """A stream of the rows of Parquet files arriving in ``folder``, under the declared
