@@ -70,6 +70,10 @@ def rfm_scores(purchase: DataFrame, as_of: dt.datetime) -> DataFrame:
         .withColumn("recency_days", whole_days(F.col("_last"), t))
         .drop("_last")
     )
+    # Three orderings read the same per-customer table: materialise it once in the
+    # shared checkpoint folder instead of re-aggregating the purchases for each.
+    shared_dir(purchase.sparkSession)
+    per_customer = per_customer.checkpoint()
     n = per_customer.agg(F.count(F.lit(1)).alias("_n"))
     ranked = with_position(per_customer, ["recency_days", "customer_id"], "_pr")
     ranked = with_position(ranked, ["frequency", "customer_id"], "_pf")
