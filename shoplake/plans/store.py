@@ -248,3 +248,61 @@ v AS (
             WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM shop_product))
 SELECT DISTINCT 'shop_purchase_item' AS table_name, rule, row_id FROM v
 """
+
+
+def _row_rule_sql(table: str) -> str:
+    whens = [f"WHEN {c} IS NULL THEN 'not_null:{c}'" for c in (PRIMARY_KEYS[table], *REQUIRED_COLUMNS[table])]
+    for t, c, low, inc, high in RANGE_RULES:
+        if t == table:
+            ok = f"{c} {'>=' if inc else '>'} {low}" + (f" AND {c} <= {high}" if high is not None else "")
+            whens.append(f"WHEN {c} IS NOT NULL AND NOT ({ok}) THEN 'range:{c}'")
+    whens += [f"WHEN length({c}) > {n} THEN 'limit:{c}'" for c, n in TEXT_LIMITS.get(table, {}).items()]
+    return "CASE " + " ".join(whens) + " END"
+
+
+def _store_setup_sql() -> str:
+    ctes = []
+    for table in STORED_TABLES:
+        key = PRIMARY_KEYS[table]
+        cols = ", ".join(SCHEMAS[table].fieldNames())
+        ctes.append(f"{table}_j AS (SELECT *, {_row_rule_sql(table)} AS r0 FROM {table})")
+        ctes.append(
+            f"{table}_v AS (SELECT {key} AS k, count(DISTINCT ({cols})) AS versions FROM {table} "
+            f"WHERE {key} IS NOT NULL GROUP BY {key})"
+        )
+        ctes.append(
+            f"{table}_k AS (SELECT j.*, coalesce(j.r0, CASE WHEN v.versions > 1 THEN 'unique:{key}' END) AS r1 "
+            f"FROM {table}_j j LEFT JOIN {table}_v v ON v.k = j.{key})"
+        )
+        last = f"{table}_k"
+        rule = "r1"
+        if table in UNIQUE_EMAILS:
+            col = UNIQUE_EMAILS[table]
+            ctes.append(
+                f"{table}_w AS (SELECT lower(strip_accents({col})) AS ek, min({key}) AS winner FROM {table}_k "
+                f"WHERE r1 IS NULL GROUP BY 1)"
+            )
+            ctes.append(
+                f"{table}_e AS (SELECT k.*, coalesce(k.r1, CASE WHEN w.winner IS NOT NULL AND w.winner <> k.{key} "
+                f"THEN 'unique:{col}' END) AS r2 FROM {table}_k k LEFT JOIN {table}_w w "
+                f"ON w.ek = lower(strip_accents(k.{col})))"
+            )
+            last, rule = f"{table}_e", "r2"
+        refs = [
+            f"CASE WHEN {col} IS NOT NULL AND {col} NOT IN (SELECT {pk} FROM {parent}_loaded) "
+            f"THEN 'reference:{col}' END"
+            for child, col, parent, pk, _ in FOREIGN_KEYS
+            if child == table
+        ]
+        ctes.append(f"{table}_r AS (SELECT *, coalesce({', '.join([rule, *refs])}) AS rule FROM {last})")
+        ctes.append(f"{table}_loaded AS (SELECT DISTINCT {cols} FROM {table}_r WHERE rule IS NULL)")
+    summary = "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}_loaded) AS loaded_rows, "
+        f"(SELECT count(*) FROM {t}_r WHERE rule IS NOT NULL) AS quarantined_rows"
+        for t in STORED_TABLES
+    )
+    return "WITH " + ",\n".join(ctes) + "\n" + summary
+
+
+# Reference SQL (DuckDB) of the store setup summary: loaded and quarantined rows per table.
+SHOP_STORE_SETUP_SQL = _store_setup_sql()

@@ -33,12 +33,28 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def arriving(spark: SparkSession, folder: str, table: str, max_files_per_batch: int | None = None) -> DataFrame:
     """A stream of the rows of Parquet files arriving in ``folder``, under the declared
     schema of ``table``."""
+    use_disk_backed_state(spark)
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader.parquet(folder)
 
 
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed to the shared folder)
+    unless the session chose a provider: de-duplication state holds every key ever seen
+    and would not fit in executor memory at scale.  A checkpoint keeps the provider it
+    was created with, so this is applied the same way on every run."""
+    if not spark.conf.get(STATE_PROVIDER_CONF, None) or spark.conf.get(STATE_PROVIDER_CONF).endswith(
+        "HDFSBackedStateStoreProvider"
+    ):
+        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+
+
 def _run(writer, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
