@@ -289,24 +289,36 @@ VALIDATION_OUT = T.StructType(
         T.StructField("rule", T.StringType()),
     ]
 )
-SEEN_STATE = T.StructType([T.StructField("seen", T.BooleanType())])
+# Seen purchase ids are kept as bitmaps over blocks of consecutive ids: one state row per
+# block of ID_BLOCK ids, a fixed ID_BLOCK / 8 bytes each, so the state grows with the id
+# range and not with how often ids repeat, and Python runs once per block per batch.
+ID_BLOCK = 1024
+SEEN_STATE = T.StructType([T.StructField("seen", T.BinaryType())])
 
 
 def _first_of_id(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Mark repeats of a purchase id: only the first arrival can be accepted."""
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("_arrival", kind="stable")
-    seen = state.exists and bool(state.get[0])
+    """Mark repeats of purchase ids within one block of ids, in arrival order: only the
+    first arrival of an id can be accepted; any later one is a duplicate."""
+    rows = pd.concat(list(batches), ignore_index=True)
+    rows = rows.sort_values(["_file", "_row"], kind="stable").reset_index(drop=True)
+    block = key[0]
+    seen = bytearray(state.get[0]) if state.exists else bytearray(ID_BLOCK // 8)
     rules = []
-    for pre in rows["_pre"]:
-        if pre is not None and not (isinstance(pre, float) and pd.isna(pre)):
+    for pid, pre in zip(rows["purchase_id"], rows["_pre"]):
+        if pd.isna(pid):
+            repeat = False
+        else:
+            offset = int(pid) - int(block) * ID_BLOCK
+            byte, bit = divmod(offset, 8)
+            repeat = bool(seen[byte] >> bit & 1)
+            seen[byte] |= 1 << bit
+        if isinstance(pre, str):
             rules.append(pre)
-        elif seen:
-            rules.append("duplicate_id")
         else:
-            rules.append(None)
-        seen = True
-    state.update((True,))
-    out = rows.drop(columns=["_pre", "_arrival"])
+            rules.append("duplicate_id" if repeat else None)
+    if block is not None:
+        state.update((bytes(seen),))
+    out = rows.drop(columns=["_pre", "_file", "_row", "_block"])
     out["rule"] = rules
     out["accepted"] = [r is None for r in rules]
     yield out[[f.name for f in VALIDATION_OUT.fields]]
@@ -323,7 +335,7 @@ def streaming_purchase_validation(
     known_customers = customer.select("customer_id").distinct().withColumn("_kc", F.lit(True))
     known_cards = card.select("card_id").distinct().withColumn("_kk", F.lit(True))
     checked = (
-        stream.withColumn("_arrival", F.input_file_name())
+        stream.withColumns({"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
         .join(known_customers, "customer_id", "left")
         .join(known_cards, "card_id", "left")
     )
@@ -336,8 +348,11 @@ def streaming_purchase_validation(
             ("unknown_card", F.col("_kk").isNull()),
         ]
     )
-    checked = checked.withColumn("_pre", pre).select(*SCHEMAS["shop_purchase"].fieldNames(), "_pre", "_arrival")
-    judged = checked.groupBy("purchase_id").applyInPandasWithState(
+    block = F.floor(F.col("purchase_id") / F.lit(ID_BLOCK)).cast("long")
+    checked = checked.withColumns({"_pre": pre, "_block": block}).select(
+        *SCHEMAS["shop_purchase"].fieldNames(), "_pre", "_file", "_row", "_block"
+    )
+    judged = checked.groupBy("_block").applyInPandasWithState(
         _first_of_id, VALIDATION_OUT, SEEN_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
