@@ -393,3 +393,102 @@ FROM {_q.DISTINCT_LINES} l JOIN shop_product p ON p.product_id = l.product_id
 WHERE p.price IS NOT NULL
 GROUP BY p.product_id, p.price
 """
+
+
+# ---------------------------------------------------------------------------------------
+# Payment and order-outcome mixes.
+
+RETURN_STATUSES = ("cancelled", "refunded")
+
+
+def payment_method_mix(purchase: DataFrame, card: DataFrame) -> DataFrame:
+    """Orders, buyers and stored revenue per card type (stripped, lower-cased); purchases
+    whose card is not stored count under 'unknown'.  Purchases are reduced per card
+    before the join, so the join sees one row per used card."""
+    per_card = purchase.groupBy("card_id", "customer_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("revenue")
+    )
+    types = card.select("card_id", F.lower(ustrip(F.col("card_type"))).alias("_type"))
+    joined = per_card.join(types, "card_id", "left").withColumn(
+        "card_type", F.coalesce(F.col("_type"), F.lit("unknown"))
+    )
+    return joined.groupBy("card_type").agg(
+        F.sum("orders").alias("orders"),
+        F.count_distinct("customer_id").alias("buyers"),
+        F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
+    )
+
+
+def monthly_status_mix(purchase: DataFrame) -> DataFrame:
+    """Per calendar month of dated purchases and normalised status: orders, stored revenue
+    and the share of the month's orders."""
+    per = (
+        purchase.filter(F.col("purchase_date").isNotNull())
+        .groupBy(month_start("purchase_date").alias("month"), normalized_status().alias("status"))
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("revenue"))
+    )
+    totals = per.groupBy(F.col("month").alias("_m")).agg(F.sum("orders").alias("_month_orders"))
+    return per.join(totals, per["month"] == totals["_m"]).select(
+        "month", "status", "orders", "revenue", (F.col("orders") / F.col("_month_orders")).alias("share_of_orders")
+    )
+
+
+def product_return_rate(purchase: DataFrame, lines: DataFrame, product: DataFrame) -> DataFrame:
+    """Per stored product with lines: distinct lines, lines on orders that ended cancelled
+    or refunded, and their share; orders with NULL status count as not returned."""
+    returned = purchase.select(
+        "purchase_id", F.coalesce(normalized_status().isin(*RETURN_STATUSES), F.lit(False)).alias("_returned")
+    )
+    per = (
+        distinct_lines(lines.select("purchase_item_id", "purchase_id", "product_id"))
+        .join(returned, "purchase_id", "left")
+        .groupBy("product_id")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count(F.when(F.col("_returned"), F.lit(1))).alias("returned_lines"),
+        )
+    )
+    return per.join(product.select("product_id"), "product_id", "left_semi").withColumn(
+        "return_rate", F.col("returned_lines") / F.col("lines")
+    )
+
+
+def payment_method_mix_job(spark: SparkSession, root: str) -> DataFrame:
+    return payment_method_mix(read_table(spark, root, "shop_purchase"), read_table(spark, root, "shop_card"))
+
+
+def monthly_status_mix_job(spark: SparkSession, root: str) -> DataFrame:
+    return monthly_status_mix(read_table(spark, root, "shop_purchase"))
+
+
+def product_return_rate_job(spark: SparkSession, root: str) -> DataFrame:
+    return product_return_rate(
+        read_table(spark, root, "shop_purchase"),
+        read_table(spark, root, "shop_purchase_item"),
+        read_table(spark, root, "shop_product"),
+    )
+
+
+PAYMENT_METHOD_MIX_SQL = f"""
+SELECT coalesce(lower({_q.ustrip('k.card_type')}), 'unknown') AS card_type, count(*) AS orders,
+       count(DISTINCT p.customer_id) AS buyers, sum(p.total_amount) AS revenue
+FROM shop_purchase p LEFT JOIN shop_card k ON k.card_id = p.card_id
+GROUP BY 1
+"""
+
+MONTHLY_STATUS_MIX_SQL = f"""
+SELECT {_q.month_start('purchase_date')} AS month, lower({_q.ustrip('status')}) AS status, count(*) AS orders,
+       sum(total_amount) AS revenue,
+       count(*) / sum(count(*)) OVER (PARTITION BY {_q.month_start('purchase_date')}) AS share_of_orders
+FROM shop_purchase WHERE purchase_date IS NOT NULL
+GROUP BY 1, 2
+"""
+
+PRODUCT_RETURN_RATE_SQL = f"""
+SELECT l.product_id, count(*) AS lines,
+       count(*) FILTER (WHERE lower({_q.ustrip('p.status')}) IN ('cancelled', 'refunded')) AS returned_lines,
+       count(*) FILTER (WHERE lower({_q.ustrip('p.status')}) IN ('cancelled', 'refunded')) / count(*) AS return_rate
+FROM (SELECT DISTINCT * FROM shop_purchase_item) l LEFT JOIN shop_purchase p ON p.purchase_id = l.purchase_id
+WHERE l.product_id IN (SELECT product_id FROM shop_product)
+GROUP BY l.product_id
+"""

@@ -32,6 +32,9 @@ CASES = [
     ("product_sales_rank_by_category", sales.product_sales_rank_by_category_job, sales.PRODUCT_SALES_RANK_BY_CATEGORY_SQL, False),
     ("basket_size_distribution", sales.basket_size_distribution_job, sales.BASKET_SIZE_DISTRIBUTION_SQL, False),
     ("product_price_drift", sales.product_price_drift_job, sales.PRODUCT_PRICE_DRIFT_SQL, False),
+    ("payment_method_mix", sales.payment_method_mix_job, sales.PAYMENT_METHOD_MIX_SQL, False),
+    ("monthly_status_mix", sales.monthly_status_mix_job, sales.MONTHLY_STATUS_MIX_SQL, False),
+    ("product_return_rate", sales.product_return_rate_job, sales.PRODUCT_RETURN_RATE_SQL, False),
 ]
 
 
