@@ -46,7 +46,7 @@ def _row_hash(df: DataFrame) -> Column:
     return F.xxhash64(*[F.col(c) for c in df.columns])
 
 
-def judge_table(table: str, rows: DataFrame, loaded_parents: Mapping[str, DataFrame]) -> DataFrame:
+def assess_rows(table: str, rows: DataFrame, loaded_parents: Mapping[str, DataFrame]) -> DataFrame:
     """Every input row of ``table`` with ``rule`` = first failed rule (NULL when it loads)
     and ``copy`` = whether it repeats an earlier identical row that loads instead.
 
@@ -55,26 +55,26 @@ def judge_table(table: str, rows: DataFrame, loaded_parents: Mapping[str, DataFr
     wins), then references to rows of the parent tables that loaded.
     """
     key = PRIMARY_KEYS[table]
-    judged = rows.withColumn("rule", row_rule_failure(rows, table)).withColumn("_h", _row_hash(rows))
+    assessed = rows.withColumn("rule", row_rule_failure(rows, table)).withColumn("_h", _row_hash(rows))
     versions = (
         rows.filter(F.col(key).isNotNull())
         .groupBy(F.col(key).alias("_k"))
         .agg(F.count_distinct(_row_hash(rows)).alias("_versions"))
     )
-    judged = judged.join(versions, judged[key] == versions["_k"], "left").drop("_k")
-    judged = judged.withColumn(
+    assessed = assessed.join(versions, assessed[key] == versions["_k"], "left").drop("_k")
+    assessed = assessed.withColumn(
         "rule", F.coalesce(F.col("rule"), F.when(F.col("_versions") > 1, F.lit(f"unique:{key}")))
     )
     if table in UNIQUE_EMAILS:
         col = UNIQUE_EMAILS[table]
         ek = ci_ai(F.col(col))
         winners = (
-            judged.filter(F.col("rule").isNull())
+            assessed.filter(F.col("rule").isNull())
             .groupBy(ek.alias("_ek"))
             .agg(F.min(key).alias("_winner"))
         )
-        judged = judged.join(winners, ek == winners["_ek"], "left")
-        judged = judged.withColumn(
+        assessed = assessed.join(winners, ek == winners["_ek"], "left")
+        assessed = assessed.withColumn(
             "rule",
             F.coalesce(
                 F.col("rule"),
@@ -85,14 +85,14 @@ def judge_table(table: str, rows: DataFrame, loaded_parents: Mapping[str, DataFr
         if child != table:
             continue
         ok = loaded_parents[parent].select(F.col(parent_key).alias(f"_ok_{col}")).distinct()
-        judged = judged.join(ok, judged[col] == ok[f"_ok_{col}"], "left")
-        judged = judged.withColumn(
+        assessed = assessed.join(ok, assessed[col] == ok[f"_ok_{col}"], "left")
+        assessed = assessed.withColumn(
             "rule",
             F.coalesce(
                 F.col("rule"), F.when(F.col(col).isNotNull() & F.col(f"_ok_{col}").isNull(), F.lit(f"reference:{col}"))
             ),
         ).drop(f"_ok_{col}")
-    return judged.drop("_versions")
+    return assessed.drop("_versions")
 
 
 def shop_store_setup(
@@ -105,7 +105,7 @@ def shop_store_setup(
     """Load the six exported tables into ``namespace`` with quarantine.
 
     Loaded and quarantined rows of every table are written below a new folder under
-    ``location`` (parents before children, each judged against the parents that loaded).
+    ``location`` (parents before children, each assessed against the parents that loaded).
     Only when every write succeeded are the catalog tables dropped (with ``reset``) and
     re-created over the new folders.  Returns (table_name, loaded_rows, quarantined_rows).
     """
@@ -114,18 +114,18 @@ def shop_store_setup(
     summaries = []
     for table in STORED_TABLES:
         rows = exports[table].select(*SCHEMAS[table].fieldNames())
-        judged = judge_table(table, rows, loaded)
-        judged_path = write_new(judged, f"{run}/_judged/{table}")
-        judged = spark.read.parquet(judged_path)
-        good = judged.filter(F.col("rule").isNull()).dropDuplicates(["_h"]).select(*SCHEMAS[table].fieldNames())
-        bad = judged.filter(F.col("rule").isNotNull()).select(
+        assessed = assess_rows(table, rows, loaded)
+        assessed_path = write_new(assessed, f"{run}/_assessed/{table}")
+        assessed = spark.read.parquet(assessed_path)
+        good = assessed.filter(F.col("rule").isNull()).dropDuplicates(["_h"]).select(*SCHEMAS[table].fieldNames())
+        bad = assessed.filter(F.col("rule").isNotNull()).select(
             F.lit(table).alias("table_name"), "rule", *SCHEMAS[table].fieldNames()
         )
         good_path = write_new(good, f"{run}/{table}")
         write_new(bad, f"{run}/_quarantine/{table}")
         loaded[table] = spark.read.parquet(good_path)
         summaries.append(
-            judged.agg(
+            assessed.agg(
                 F.lit(table).alias("table_name"),
                 F.count_distinct(F.when(F.col("rule").isNull(), F.col("_h"))).alias("loaded_rows"),
                 F.count(F.when(F.col("rule").isNotNull(), F.lit(1))).alias("quarantined_rows"),

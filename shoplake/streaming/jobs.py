@@ -352,7 +352,7 @@ def streaming_purchase_validation(
     checked = checked.withColumns({"_pre": pre, "_block": block}).select(
         *SCHEMAS["shop_purchase"].fieldNames(), "_pre", "_file", "_row", "_block"
     )
-    judged = checked.groupBy("_block").applyInPandasWithState(
+    assessed = checked.groupBy("_block").applyInPandasWithState(
         _first_of_id, VALIDATION_OUT, SEEN_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
@@ -369,7 +369,7 @@ def streaming_purchase_validation(
         )
         df.unpersist()
 
-    _run(judged.writeStream.foreachBatch(write), checkpoint)
+    _run(assessed.writeStream.foreachBatch(write), checkpoint)
     return spark.read.parquet(f"{out_dir}/outcome").select("purchase_id", "accepted", "rule")
 
 
