@@ -19,7 +19,15 @@ from shoplake.functions import sqltext as _q
 from shoplake.functions.parse import is_decimal_text, is_integer_text
 from shoplake.functions.text import ci_ai, ustrip
 from shoplake.operators.ordering import with_position
-from shoplake.schema import INT_MAX, MONEY_LIMIT, TEXT_LIMITS
+from shoplake.schema import (
+    DEFAULT_STATUS,
+    DEFAULT_STOCK,
+    INT_MAX,
+    MONEY_LIMIT,
+    NOW_DEFAULTS,
+    SCHEMAS,
+    TEXT_LIMITS,
+)
 from shoplake.session import fresh_dir
 from shoplake.sources.tables import read_table, write_new
 
@@ -53,21 +61,36 @@ def surrogate_id_assignment(product: DataFrame, submissions: DataFrame, last_id:
     return assign_ids(submissions.select("src_row"), "product_id", last).select("src_row", "product_id")
 
 
+def apply_defaults(rows: DataFrame, table: str, as_of: dt.datetime) -> DataFrame:
+    """Complete ``rows`` to the declared columns of ``table``.
+
+    Only columns absent from ``rows`` are filled: the creation timestamp with ``as_of``
+    (one value per batch), stock with 0, order status with 'completed', any other column
+    with NULL.  Given values, explicit NULLs and empty strings included, are kept and cast
+    to the declared types.  Extra columns of ``rows`` (such as ``src_row``) come first.
+    """
+    declared = SCHEMAS[table]
+    defaults = {
+        NOW_DEFAULTS.get(table): F.lit(as_of),
+        "stock_quantity": F.lit(DEFAULT_STOCK) if table == "shop_product" else None,
+        "status": F.lit(DEFAULT_STATUS) if table == "shop_purchase" else None,
+    }
+    extra = [c for c in rows.columns if c not in declared.fieldNames()]
+    filled = []
+    for field in declared.fields:
+        if field.name in rows.columns:
+            value = F.col(field.name)
+        else:
+            value = defaults.get(field.name)
+            value = F.lit(None) if value is None else value
+        filled.append(value.cast(field.dataType).alias(field.name))
+    return rows.select(*extra, *filled)
+
+
 def insert_defaults_fill(signups: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Complete sign-up rows to the customer columns; only the omitted registration_date
     is filled (with ``as_of``); given values, empty strings included, are kept."""
-    return signups.select(
-        "src_row",
-        "first_name",
-        "last_name",
-        "email",
-        "phone",
-        "address",
-        "city",
-        "state",
-        "zip_code",
-        F.lit(as_of).cast("timestamp_ntz").alias("registration_date"),
-    )
+    return apply_defaults(signups, "shop_customer", as_of).drop("customer_id")
 
 
 # ---------------------------------------------------------------------------------------

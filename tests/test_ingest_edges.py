@@ -160,3 +160,17 @@ def test_typed_scan_refuses_wrong_types(spark):
     bad.write.parquet(os.path.join(root, "shop_purchase.parquet"))
     with pytest.raises(SchemaMismatch):
         scan_table(spark, root, "shop_purchase")
+
+
+def test_defaults_fill_only_omitted_columns(spark):
+    rows = spark.createDataFrame(
+        [(1, 7, 3, None, "", None)], "src_row long, customer_id long, card_id long, total_amount string, status string, purchase_date timestamp_ntz"
+    ).drop("purchase_date")
+    out = ingest.apply_defaults(rows, "shop_purchase", AS_OF).first()
+    assert out["purchase_date"] == AS_OF  # omitted: filled
+    assert out["status"] == ""  # explicit value kept
+    assert out["total_amount"] is None  # explicit NULL kept
+    assert out["purchase_id"] is None and out["src_row"] == 1
+    products = spark.createDataFrame([(2, "Lamp", "9.99")], "src_row long, product_name string, price string")
+    p = ingest.apply_defaults(products, "shop_product", AS_OF).first()
+    assert p["stock_quantity"] == 0 and p["date_added"] == AS_OF and str(p["price"]) == "9.99"
