@@ -36,10 +36,22 @@ def with_position(
     df: DataFrame, order: Sequence[str | Column], name: str = "position", slices: int | None = None
 ) -> DataFrame:
     """Add the 1-based position of each row in the total ``order`` (ascending columns or
-    ``Column.desc()`` expressions), without funnelling the table through one task."""
-    sliced = _slices(df, order, slices)
-    local = sliced.withColumn("__rn", F.row_number().over(Window.partitionBy(_SLICE).orderBy(*_names(order))))
-    sizes = local.groupBy(_SLICE).agg(F.max("__rn").alias("__n"))
+    ``Column.desc()`` expressions), without funnelling the table through one task.
+
+    After the range shuffle each slice is sorted locally; ``monotonically_increasing_id``
+    then numbers the rows of a slice consecutively (the slice id sits in its upper bits),
+    so no second shuffle is needed.  The slice sizes form a table of one row per slice
+    whose running sum gives each slice's offset.
+    """
+    n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cols = _names(order)
+    local = (
+        df.repartitionByRange(n, *cols)
+        .sortWithinPartitions(*cols)
+        .withColumns({_SLICE: F.spark_partition_id(), "__mono": F.monotonically_increasing_id()})
+        .withColumn("__rn", F.col("__mono") - F.shiftleft(F.col(_SLICE).cast("long"), 33) + 1)
+    )
+    sizes = local.groupBy(_SLICE).agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.select(
         _SLICE,
         F.coalesce(
@@ -51,7 +63,7 @@ def with_position(
     return (
         local.join(F.broadcast(offsets), _SLICE)
         .withColumn(name, (F.col("__off") + F.col("__rn")).cast("long"))
-        .drop(_SLICE, "__rn", "__off")
+        .drop(_SLICE, "__rn", "__off", "__mono")
     )
 
 
