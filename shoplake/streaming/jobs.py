@@ -12,6 +12,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -191,34 +192,42 @@ DELTA_OUT = T.StructType(
         T.StructField("stock_after", T.IntegerType()),
     ]
 )
-DELTA_STATE = T.StructType([T.StructField("stock", T.LongType())])
+# Current stock is kept per block of PRODUCT_BLOCK consecutive product ids: one state row
+# holding an int64 array (UNSET until a product's first delta), so Python runs once per
+# block per micro-batch rather than once per product.
+PRODUCT_BLOCK = 256
+UNSET = np.iinfo(np.int64).min
+DELTA_STATE = T.StructType([T.StructField("stocks", T.BinaryType())])
 
 
 def _apply_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply one product's deltas in src_row order, refusing any that would go negative."""
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("src_row", kind="stable")
-    stored = rows["stored_stock"].iloc[0]
-    known = pd.notna(stored)
-    if state.exists:
-        stock = int(state.get[0])
-    else:
-        stock = int(stored) if known else 0
+    """Apply the deltas of one block of products in src_row order per product, refusing
+    any delta that would take a product's stock below zero."""
+    rows = pd.concat(list(batches), ignore_index=True).sort_values(["product_id", "src_row"], kind="stable")
+    rows = rows.reset_index(drop=True)
+    block = key[0]
+    stocks = np.frombuffer(state.get[0], dtype=np.int64).copy() if state.exists else np.full(PRODUCT_BLOCK, UNSET)
     applied, after, reasons = [], [], []
-    for q in rows["quantity"].astype("int64"):
-        if not known:
+    for pid, q, stored in zip(rows["product_id"], rows["quantity"].astype("int64"), rows["stored_stock"]):
+        if pd.isna(stored) or block is None:
             applied.append(False)
             reasons.append("unknown_product")
-        elif stock - q >= 0:
+            after.append(None)
+            continue
+        offset = int(pid) - int(block) * PRODUCT_BLOCK
+        stock = int(stored) if stocks[offset] == UNSET else int(stocks[offset])
+        if stock - q >= 0:
             stock -= q
             applied.append(True)
             reasons.append(None)
         else:
             applied.append(False)
             reasons.append("insufficient_stock")
-        after.append(stock if known else None)
-    if known:
-        state.update((stock,))
-    out = pd.DataFrame(
+        stocks[offset] = stock
+        after.append(stock)
+    if block is not None:
+        state.update((stocks.tobytes(),))
+    yield pd.DataFrame(
         {
             "src_row": rows["src_row"].astype("int64"),
             "product_id": rows["product_id"].astype("int64"),
@@ -229,7 +238,6 @@ def _apply_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> It
             "stock_after": pd.array(after, dtype="Int32"),
         }
     )
-    yield out
 
 
 def streaming_stock_decrement(
@@ -237,8 +245,9 @@ def streaming_stock_decrement(
 ) -> DataFrame:
     """Apply sold-unit deltas one at a time per product as they arrive.
 
-    The current stock of each product is the state of a grouped stateful operator; it
-    starts from the stored stock carried in by a stream-static join.  Every delta's
+    The current stock of each product is the state of a grouped stateful operator (kept
+    per block of product ids); it starts from the stored stock carried in by a
+    stream-static join.  Every delta's
     outcome is appended to ``out_dir/deltas`` (exactly-once file sink); refused deltas
     and the current stock per product are derived from it.  Returns one row per product
     id of the deltas: stock_before, stock_after, applied_units, refused_units,
@@ -248,7 +257,8 @@ def streaming_stock_decrement(
     with_stock = stream.join(
         product.select("product_id", F.col("stock_quantity").cast("long").alias("stored_stock")), "product_id", "left"
     )
-    outcomes = with_stock.groupBy("product_id").applyInPandasWithState(
+    block = F.floor(F.col("product_id") / F.lit(PRODUCT_BLOCK)).cast("long")
+    outcomes = with_stock.withColumn("_block", block).groupBy("_block").applyInPandasWithState(
         _apply_deltas, DELTA_OUT, DELTA_STATE, "append", GroupStateTimeout.NoTimeout
     )
     _run(outcomes.writeStream.format("parquet").option("path", f"{out_dir}/deltas").outputMode("append"), checkpoint)
