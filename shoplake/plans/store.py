@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,30 +112,25 @@ def shop_store_setup(
     """
     run = f"{location.rstrip('/')}/load-{uuid.uuid4().hex}"
     loaded: dict[str, DataFrame] = {}
-    summaries = []
+    counts = []
     for table in STORED_TABLES:
         rows = exports[table].select(*SCHEMAS[table].fieldNames())
-        assessed = assess_rows(table, rows, loaded)
-        assessed_path = write_new(assessed, f"{run}/_assessed/{table}")
-        assessed = spark.read.parquet(assessed_path)
+        # Both outputs read the same assessment; keep it (spilling to disk if needed)
+        # rather than computing it twice.  A lost executor recomputes its part from the
+        # exports and the parents already written.
+        assessed = assess_rows(table, rows, loaded).persist(StorageLevel.MEMORY_AND_DISK)
         good = assessed.filter(F.col("rule").isNull()).dropDuplicates(["_h"]).select(*SCHEMAS[table].fieldNames())
         bad = assessed.filter(F.col("rule").isNotNull()).select(
             F.lit(table).alias("table_name"), "rule", *SCHEMAS[table].fieldNames()
         )
         good_path = write_new(good, f"{run}/{table}")
-        write_new(bad, f"{run}/_quarantine/{table}")
+        bad_path = write_new(bad, f"{run}/_quarantine/{table}")
+        assessed.unpersist()
         loaded[table] = spark.read.parquet(good_path)
-        summaries.append(
-            assessed.agg(
-                F.lit(table).alias("table_name"),
-                F.count_distinct(F.when(F.col("rule").isNull(), F.col("_h"))).alias("loaded_rows"),
-                F.count(F.when(F.col("rule").isNotNull(), F.lit(1))).alias("quarantined_rows"),
-            )
-        )
-    summary_df = summaries[0]
-    for s in summaries[1:]:
-        summary_df = summary_df.unionByName(s)
-    summary_path = write_new(summary_df, f"{run}/_summary")
+        counts.append((table, loaded[table].count(), spark.read.parquet(bad_path).count()))
+    summary_path = write_new(
+        spark.createDataFrame(counts, "table_name string, loaded_rows long, quarantined_rows long"), f"{run}/_summary"
+    )
     # Every write succeeded: only now touch the catalog.
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
     for table in STORED_TABLES:
