@@ -157,12 +157,14 @@ def summarize_violations(violations: DataFrame) -> DataFrame:
     )
 
 
-def full_integrity_audit(tables: Mapping[str, DataFrame], detail_path: str) -> DataFrame:
-    """Write every violation row to ``detail_path`` and return the per-family summary,
-    computed from the written detail so the checks run once."""
+def full_integrity_audit(tables: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
+    """Write every violation row to ``out_dir/violations`` and the per-family summary next
+    to it (``out_dir/summary``); the summary is computed from the written detail, so the
+    checks run once.  Returns the summary as written."""
     spark = tables["shop_purchase"].sparkSession
-    write_new(integrity_violations(tables), detail_path)
-    return summarize_violations(spark.read.parquet(detail_path))
+    detail = write_new(integrity_violations(tables), f"{out_dir}/violations")
+    summary = write_new(summarize_violations(spark.read.parquet(detail)), f"{out_dir}/summary")
+    return spark.read.parquet(summary)
 
 
 def order_total_reconciliation(purchase: DataFrame, lines: DataFrame) -> DataFrame:
@@ -314,8 +316,8 @@ def orphan_reference_check_job(spark: SparkSession, root: str) -> DataFrame:
     return orphan_reference_check(shop_tables(spark, root))
 
 
-def full_integrity_audit_job(spark: SparkSession, root: str, detail_path: str | None = None) -> DataFrame:
-    return full_integrity_audit(shop_tables(spark, root), detail_path or fresh_dir(spark, "integrity-violations"))
+def full_integrity_audit_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return full_integrity_audit(shop_tables(spark, root), out_dir or fresh_dir(spark, "integrity-audit"))
 
 
 def order_total_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
