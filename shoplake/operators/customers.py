@@ -18,7 +18,7 @@ from shoplake.functions import sqltext as _q
 from shoplake.functions.text import ci_ai, month_start, remove_whitespace, ustrip
 from shoplake.operators.ordering import with_position, with_running
 from shoplake.session import shared_dir
-from shoplake.sources.tables import read_table
+from shoplake.sources.tables import latest_purchase_time, read_table
 
 SECONDS_PER_DAY = 86400
 
@@ -312,18 +312,12 @@ def shared_card_identity_clusters(customer: DataFrame, card: DataFrame, purchase
 # Jobs over a data root.
 
 
-def _latest(spark: SparkSession, root: str) -> dt.datetime:
-    from shoplake.operators.reports import latest_purchase_time
-
-    return latest_purchase_time(spark, root)
-
-
 def customer_lifetime_value_job(spark: SparkSession, root: str) -> DataFrame:
     return customer_lifetime_value(read_table(spark, root, "shop_customer"), read_table(spark, root, "shop_purchase"))
 
 
 def rfm_scores_job(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
-    return rfm_scores(read_table(spark, root, "shop_purchase"), as_of or _latest(spark, root))
+    return rfm_scores(read_table(spark, root, "shop_purchase"), as_of or latest_purchase_time(spark, root))
 
 
 def cohort_retention_job(spark: SparkSession, root: str) -> DataFrame:
@@ -338,7 +332,7 @@ def dormant_customers_job(
     spark: SparkSession, root: str, as_of: dt.datetime | None = None, days: int = 180
 ) -> DataFrame:
     return dormant_customers(
-        read_table(spark, root, "shop_customer"), read_table(spark, root, "shop_purchase"), as_of or _latest(spark, root), days
+        read_table(spark, root, "shop_customer"), read_table(spark, root, "shop_purchase"), as_of or latest_purchase_time(spark, root), days
     )
 
 

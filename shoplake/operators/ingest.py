@@ -29,7 +29,7 @@ from shoplake.schema import (
     TEXT_LIMITS,
 )
 from shoplake.session import fresh_dir
-from shoplake.sources.tables import read_table, write_new
+from shoplake.sources.tables import latest_purchase_time, read_table, write_new
 
 
 def first_failure(checks: list[tuple[str, Column]]) -> Column:
@@ -275,12 +275,6 @@ def apply_customer_registration(
 # Jobs over a data root.
 
 
-def _as_of(spark: SparkSession, root: str) -> dt.datetime:
-    from shoplake.operators.reports import latest_purchase_time
-
-    return latest_purchase_time(spark, root)
-
-
 def surrogate_id_assignment_job(spark: SparkSession, root: str, last_id: int | None = None) -> DataFrame:
     return surrogate_id_assignment(
         read_table(spark, root, "shop_product"), read_table(spark, root, "product_submissions"), last_id
@@ -288,7 +282,7 @@ def surrogate_id_assignment_job(spark: SparkSession, root: str, last_id: int | N
 
 
 def insert_defaults_fill_job(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
-    return insert_defaults_fill(read_table(spark, root, "customer_signups"), as_of or _as_of(spark, root))
+    return insert_defaults_fill(read_table(spark, root, "customer_signups"), as_of or latest_purchase_time(spark, root))
 
 
 def product_intake_job(
@@ -298,7 +292,7 @@ def product_intake_job(
         spark,
         read_table(spark, root, "shop_product"),
         read_table(spark, root, "product_submissions"),
-        as_of or _as_of(spark, root),
+        as_of or latest_purchase_time(spark, root),
         out_dir or fresh_dir(spark, "product-intake"),
     )
 
@@ -310,7 +304,7 @@ def customer_registration_job(
         spark,
         read_table(spark, root, "shop_customer"),
         read_table(spark, root, "customer_signups"),
-        as_of or _as_of(spark, root),
+        as_of or latest_purchase_time(spark, root),
         out_dir or fresh_dir(spark, "customer-registration"),
     )
 

@@ -19,7 +19,7 @@ from shoplake.functions.text import ustrip
 from shoplake.operators.ingest import PRODUCT_COLUMNS, first_failure
 from shoplake.operators.ordering import with_previous
 from shoplake.session import fresh_dir
-from shoplake.sources.tables import distinct_lines, read_table, write_new
+from shoplake.sources.tables import distinct_lines, latest_purchase_time, read_table, write_new
 
 LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
@@ -207,8 +207,6 @@ def low_stock_reorder_list_job(
     window_days: int = 28,
     cover_days: int = 14,
 ) -> DataFrame:
-    from shoplake.operators.reports import latest_purchase_time
-
     return low_stock_reorder_list(
         read_table(spark, root, "shop_product"),
         read_table(spark, root, "shop_purchase"),

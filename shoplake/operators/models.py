@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.text import ustrip, week_start
+from shoplake.session import shared_dir
 from shoplake.sources.tables import distinct_lines, read_table
 
 # Feature columns of the cancellation model.
@@ -76,11 +77,10 @@ def is_holdout(purchase_id) -> F.Column:
     return F.pmod(purchase_id, F.lit(5)) == 0
 
 
-def order_cancellation_model(
-    purchase: DataFrame, card: DataFrame, customer: DataFrame, lines: DataFrame, seed: int = 7
-) -> DataFrame:
+def order_cancellation_model(purchase: DataFrame, card: DataFrame, customer: DataFrame, lines: DataFrame) -> DataFrame:
     """Train on labelled purchases outside the holdout and score the labelled holdout:
-    purchase_id, cancel_score (probability of ending cancelled)."""
+    purchase_id, cancel_score (probability of ending cancelled).  Logistic regression
+    fits deterministically, so the same inputs always give the same scores."""
     feats = cancellation_features(purchase, card, customer, lines).filter(F.col("label").isNotNull())
     feats = feats.checkpoint()
     train = feats.filter(~is_holdout(F.col("purchase_id")))
@@ -92,7 +92,6 @@ def order_cancellation_model(
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001),
         ]
     )
-    del seed  # logistic regression is deterministic; kept for a stable signature
     model = pipeline.fit(train)
     return model.transform(test).select(
         "purchase_id", vector_to_array("probability")[1].cast("double").alias("cancel_score")
@@ -169,8 +168,6 @@ def weekly_demand_forecast(
 
 
 def order_cancellation_model_job(spark: SparkSession, root: str) -> DataFrame:
-    from shoplake.session import shared_dir
-
     shared_dir(spark)
     return order_cancellation_model(
         read_table(spark, root, "shop_purchase"),
@@ -181,7 +178,5 @@ def order_cancellation_model_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weekly_demand_forecast_job(spark: SparkSession, root: str) -> DataFrame:
-    from shoplake.session import shared_dir
-
     shared_dir(spark)
     return weekly_demand_forecast(read_table(spark, root, "shop_purchase"), read_table(spark, root, "shop_purchase_item"))

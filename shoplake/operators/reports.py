@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions import sqltext as _q
 from shoplake.functions.fold import fold, fold_text
 from shoplake.functions.text import ci_ai, full_name, mask_card, na_if_blank, preview, ustrip
 from shoplake.operators.ordering import with_position
-from shoplake.sources.tables import distinct_lines, read_table
+from shoplake.sources.tables import distinct_lines, latest_purchase_time, read_table, shop_tables
 
 # Stock bands of the catalog report.
 LOW_STOCK = 10
@@ -278,12 +278,6 @@ def staff_payroll_by_role(staff: DataFrame) -> DataFrame:
 # Jobs over a data root.
 
 
-def latest_purchase_time(spark: SparkSession, root: str) -> dt.datetime:
-    """The newest stored purchase time: the default 'now' of date-relative reports."""
-    row = read_table(spark, root, "shop_purchase").agg(F.max("purchase_date").alias("t")).first()
-    return row["t"] if row and row["t"] is not None else dt.datetime(1970, 1, 1)
-
-
 def customer_listing_job(spark: SparkSession, root: str) -> DataFrame:
     return customer_listing(read_table(spark, root, "shop_customer"))
 
@@ -330,8 +324,6 @@ def order_line_summary_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_row_counts_job(spark: SparkSession, root: str) -> DataFrame:
-    from shoplake.sources.tables import shop_tables
-
     return table_row_counts(shop_tables(spark, root))
 
 

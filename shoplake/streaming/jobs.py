@@ -23,7 +23,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from shoplake.functions.fold import fold
 from shoplake.functions.text import ustrip
 from shoplake.operators.ingest import SIGNUP_FIELDS, first_failure
-from shoplake.operators.sales import sales_overview
 from shoplake.schema import SCHEMAS, TEXT_LIMITS
 
 # The per-key state functions below run in Python workers.  Shipping them by value means
