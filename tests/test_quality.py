@@ -151,3 +151,39 @@ def test_frequent_itemsets_match_brute_force(spark, data_dir, dataset):
     threshold = baskets.default_min_orders(len(sets))
     expected = {k: (len(k), v) for k, v in _brute_force_itemsets(list(sets.values()), threshold).items()}
     assert got == expected
+
+
+def _pair_counts_brute_force(sets, min_orders):
+    together, single = Counter(), Counter()
+    for items in sets:
+        single.update(items)
+        together.update(combinations(sorted(items), 2))
+    return {
+        (a, b): (n, single[a], single[b]) for (a, b), n in together.items() if n >= min_orders
+    }
+
+
+def test_pair_counts_with_huge_baskets(spark):
+    import random
+
+    rnd = random.Random(11)
+    rows = []
+    # Made-up baskets: many small ones, plus three huge orders sharing part of a catalog.
+    for order in range(400):
+        for p in rnd.sample(range(60), rnd.randint(1, 6)):
+            rows.append((order * 10 + 1, order, p, 1, None, None))
+    for order, lo, hi in ((9001, 0, 150), (9002, 100, 260), (9003, 140, 200)):
+        for p in range(lo, hi):
+            rows.append((order * 1000 + p, order, p, 1, None, None))
+    from tests.helpers import table
+
+    lines = table(spark, "shop_purchase_item", [(i, o, p, q, u, s) for i, (_, o, p, q, u, s) in enumerate(rows)])
+    sets = defaultdict(set)
+    for _, o, p, *_ in rows:
+        sets[o].add(p)
+    for small_basket in (4, 64):
+        got = {
+            (r["product_a"], r["product_b"]): (r["orders_together"], r["orders_a"], r["orders_b"])
+            for r in baskets.product_pair_counts(lines, 2, small_basket).collect()
+        }
+        assert got == _pair_counts_brute_force(list(sets.values()), 2)
