@@ -42,7 +42,10 @@ def product_pair_counts(lines: DataFrame, min_orders: int = 2, small_basket: int
     # A pair can only reach the threshold if both products do (support pruning).
     frequent = items.join(support.filter(F.col("orders") >= min_orders), "product_id", "left_semi")
     sizes = frequent.groupBy("purchase_id").agg(F.count(F.lit(1)).alias("_size"))
-    tagged = frequent.join(sizes, "purchase_id")
+    # Read twice (the large-basket test and the pairs): materialise it once in the shared
+    # checkpoint folder rather than recompute the basket sizes.
+    shared_dir(lines.sparkSession)
+    tagged = frequent.join(sizes, "purchase_id").checkpoint()
     small = tagged.filter(F.col("_size") <= small_basket).select("purchase_id", "product_id")
     large = tagged.filter(F.col("_size") > small_basket).select("purchase_id", "product_id")
 
@@ -54,6 +57,16 @@ def product_pair_counts(lines: DataFrame, min_orders: int = 2, small_basket: int
     small_counts = (
         pairs_within(small, "purchase_id").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("_small"))
     )
+    sa = support.select(F.col("product_id").alias("product_a"), F.col("orders").alias("orders_a"))
+    sb = support.select(F.col("product_id").alias("product_b"), F.col("orders").alias("orders_b"))
+    if tagged.filter(F.col("_size") > small_basket).limit(1).count() == 0:
+        # No large basket: every pair comes from the small ones.
+        return (
+            small_counts.filter(F.col("_small") >= min_orders)
+            .join(sa, "product_a")
+            .join(sb, "product_b")
+            .select("product_a", "product_b", F.col("_small").cast("long").alias("orders_together"), "orders_a", "orders_b")
+        )
     # Products shared by two large baskets, then the pairs inside each shared set.
     x = large.select(F.col("purchase_id").alias("_p1"), "product_id")
     y = large.select(F.col("purchase_id").alias("_p2"), "product_id")
@@ -79,8 +92,6 @@ def product_pair_counts(lines: DataFrame, min_orders: int = 2, small_basket: int
         )
         .filter(F.col("orders_together") >= min_orders)
     )
-    sa = support.select(F.col("product_id").alias("product_a"), F.col("orders").alias("orders_a"))
-    sb = support.select(F.col("product_id").alias("product_b"), F.col("orders").alias("orders_b"))
     return pairs.join(sa, "product_a").join(sb, "product_b").select(
         "product_a", "product_b", F.col("orders_together").cast("long"), "orders_a", "orders_b"
     )
