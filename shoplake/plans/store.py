@@ -132,7 +132,7 @@ def shop_store_setup(
         spark.createDataFrame(counts, "table_name string, loaded_rows long, quarantined_rows long"), f"{run}/_summary"
     )
     # Every write succeeded: only now touch the catalog.
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{location.rstrip('/')}/{namespace}.db'")
     for table in STORED_TABLES:
         name = f"{namespace}.{table}"
         if reset:
