@@ -2,7 +2,7 @@
 
 Features are built with joins and aggregations; the classifier is Spark MLlib's
 distributed logistic regression, and the demand forecast is a per-product trailing
-daily rate, both of which scale with the cluster rather than the driver.
+daily rate, both of which run distributed over the cluster.
 """
 
 from __future__ import annotations

@@ -97,7 +97,7 @@ def test_quantiles_within_bounds(spark, data_dir):
             assert abs(est - exact) <= 0.05 * abs(exact) or rank_ok
 
 
-def test_heavy_hitters_contract(spark, data_dir):
+def test_heavy_hitters_error_bound(spark, data_dir):
     root = _root(data_dir, "sf0.01")
     phi = 0.01
     got = {r["product_id"]: r["units_estimate"] for r in approx.approx_heavy_hitter_products_job(spark, root, phi).collect()}

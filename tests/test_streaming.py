@@ -1,4 +1,4 @@
-"""Streaming jobs over made-up files that arrive in two rounds with a restart between
+"""Streaming jobs over made-up files that arrive in two deliveries with a restart between
 them: results must equal one pass over all rows, with nothing lost or repeated."""
 
 import datetime as dt
