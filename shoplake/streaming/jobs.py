@@ -177,6 +177,22 @@ def first_arrivals(stream: DataFrame, key: str, target: str, checkpoint: str) ->
     return stream.sparkSession.read.schema(stream.schema).parquet(target)
 
 
+def incremental_line_load(
+    spark: SparkSession, source_dir: str, table_path: str, checkpoint: str, max_files_per_batch: int | None = 1
+) -> DataFrame:
+    """Append order-line files that arrived in ``source_dir`` since the last run to the line
+    table at ``table_path``, each purchase_item_id once across all runs.  Processed files
+    and loaded ids are recorded in ``checkpoint``; run it on a schedule or after a stop."""
+    lines = arriving(spark, source_dir, "shop_purchase_item", max_files_per_batch)
+    return first_arrivals(lines, "purchase_item_id", table_path, checkpoint)
+
+
+def streaming_line_dedup(spark: SparkSession, source_dir: str, out_path: str, checkpoint: str) -> DataFrame:
+    """Pass arriving order lines on to ``out_path``, dropping any line whose id arrived
+    before, however far apart the copies are."""
+    return first_arrivals(arriving(spark, source_dir, "shop_purchase_item"), "purchase_item_id", out_path, checkpoint)
+
+
 # ---------------------------------------------------------------------------------------
 # Sequential stock decrements.
 
