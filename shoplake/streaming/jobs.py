@@ -20,9 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from shoplake.functions.fold import fold
-from shoplake.functions.text import ustrip
-from shoplake.operators.ingest import SIGNUP_FIELDS, first_failure
+from shoplake.operators.ingest import SIGNUP_FIELDS, first_failure, resolve_signups, signup_checks
 from shoplake.schema import SCHEMAS, TEXT_LIMITS
 
 # The per-key state functions below run in Python workers.  Shipping them by value means
@@ -401,101 +399,58 @@ def streaming_purchase_validation(
 # ---------------------------------------------------------------------------------------
 # Registration from a stream of sign-ups.
 
-REGISTRATION_OUT = T.StructType(
+ACCEPTED_SCHEMA = T.StructType(
     [
-        T.StructField("src_row", T.LongType()),
+        T.StructField("customer_id", T.LongType()),
         *[T.StructField(c, T.StringType()) for c in SIGNUP_FIELDS],
-        T.StructField("reason", T.StringType()),
+        T.StructField("registration_date", T.TimestampNTZType()),
     ]
 )
-CLAIM_STATE = T.StructType([T.StructField("claimed", T.BooleanType())])
-
-
-def _claim_emails(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Within one email, in src_row order: the first request passing every check claims
-    the email for good; later ones are duplicates; a refused request claims nothing."""
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("src_row", kind="stable")
-    claimed = state.exists and bool(state.get[0])
-    reasons = []
-    for pre, too_long in zip(rows["_pre"], rows["_long"]):
-        if isinstance(pre, str):
-            reasons.append(pre)
-        elif claimed:
-            reasons.append("duplicate_email")
-        elif bool(too_long):
-            reasons.append("too_long")
-        else:
-            reasons.append(None)
-            claimed = True
-    state.update((claimed,))
-    out = rows[["src_row", *SIGNUP_FIELDS]].copy()
-    out["reason"] = reasons
-    yield out
-
-
-def email_key(c) -> F.Column:
-    """Case- and accent-folded email for streaming state keys (state stores need
-    binary-comparable keys, so the collation is replaced by explicit folding)."""
-    return fold(c)
 
 
 def streaming_customer_registration(
     stream: DataFrame, customer: DataFrame, as_of, out_dir: str, checkpoint: str
 ) -> DataFrame:
-    """Register sign-ups as they arrive with the checks of the batch registration.
-
-    Claimed emails are the state of a stateful operator keyed by the folded email, so a
-    claim holds across batches and restarts.  New ids are the largest stored id plus
-    src_row: unique, never a stored id, and the same after a replay.  Accepted customers
-    are registered at ``as_of``.  Accepted customers
-    go to ``out_dir/shop_customer``, refused requests to ``out_dir/rejected``.  Returns
-    (src_row, customer_id, reason) for every request.
+    """Register sign-ups as they arrive with the same checks as the batch registration.
+
+    Each micro-batch is decided by the batch rules, with the e-mails of stored customers
+    and of customers accepted in earlier micro-batches counting as taken; within the batch
+    the earliest fully valid request of an e-mail claims it.  The accepted customers of
+    each batch are written to ``out_dir/shop_customer/batch=<id>`` and are themselves the
+    record of claimed e-mails, so a claim holds across batches and restarts, a replayed
+    batch rewrites only its own folder, and no Python runs per row or key.  New ids are the
+    largest stored id plus src_row: unique, never a stored id, and the same after a
+    replay.  Accepted customers are registered at ``as_of``; refused requests go to
+    ``out_dir/rejected``.  Returns (src_row, customer_id, reason) for every request.
     """
     spark = stream.sparkSession
     last_id = customer.agg(F.coalesce(F.max("customer_id"), F.lit(0)).alias("m")).first()["m"]
-    stored = customer.filter(F.col("email").isNotNull()).select(email_key(ustrip(F.col("email"))).alias("_key")).distinct()
-    stored = stored.withColumn("_stored", F.lit(True))
-    s = stream.select("src_row", *[ustrip(c).alias(c) for c in SIGNUP_FIELDS])
-    s = s.withColumn("_key", email_key(F.col("email"))).join(stored, "_key", "left")
-    limits = TEXT_LIMITS["shop_customer"]
-    too_long = None
-    for c in SIGNUP_FIELDS:
-        cond = F.coalesce(F.char_length(c) > limits[c], F.lit(False))
-        too_long = cond if too_long is None else too_long | cond
-    pre = first_failure(
-        [
-            ("empty_first_name", F.col("first_name") == ""),
-            ("empty_last_name", F.col("last_name") == ""),
-            ("bad_email", ~F.col("email").contains("@")),
-            ("duplicate_email", F.coalesce(F.col("_stored"), F.lit(False))),
-        ]
-    )
-    s = s.withColumns({"_pre": pre, "_long": too_long})
-    decided = s.groupBy("_key").applyInPandasWithState(
-        _claim_emails, REGISTRATION_OUT, CLAIM_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        df = df.withColumn(
+    accepted_dir = f"{out_dir}/shop_customer"
+    # An empty first folder keeps the accepted table readable before any batch ran.
+    spark.createDataFrame([], ACCEPTED_SCHEMA).write.mode("overwrite").parquet(f"{accepted_dir}/batch=-1")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        earlier = spark.read.parquet(accepted_dir).filter(F.col("batch") < batch_id).select("email")
+        taken = customer.select("email").unionByName(earlier)
+        decided = resolve_signups(signup_checks(batch, taken)).withColumn(
             "customer_id", F.when(F.col("reason").isNull(), F.lit(last_id) + F.col("src_row"))
-        ).persist()
-        accepted = df.filter(F.col("reason").isNull()).select(
+        )
+        decided = decided.persist()
+        decided.filter(F.col("reason").isNull()).select(
             "customer_id",
             "first_name",
             "last_name",
             "email",
             *[F.nullif(F.col(c), F.lit("")).alias(c) for c in ("phone", "address", "city", "state", "zip_code")],
             F.lit(as_of).cast("timestamp_ntz").alias("registration_date"),
-        )
-        accepted.write.mode("overwrite").parquet(f"{out_dir}/shop_customer/batch={batch_id}")
-        df.filter(F.col("reason").isNotNull()).select("src_row", "reason").write.mode("overwrite").parquet(
+        ).write.mode("overwrite").parquet(f"{accepted_dir}/batch={batch_id}")
+        decided.filter(F.col("reason").isNotNull()).select("src_row", "reason").write.mode("overwrite").parquet(
             f"{out_dir}/rejected/batch={batch_id}"
         )
-        df.select("src_row", "customer_id", "reason").write.mode("overwrite").parquet(
+        decided.select("src_row", "customer_id", "reason").write.mode("overwrite").parquet(
             f"{out_dir}/outcome/batch={batch_id}"
         )
-        df.unpersist()
+        decided.unpersist()
 
-    _run(decided.writeStream.foreachBatch(write), checkpoint)
+    _run(stream.writeStream.foreachBatch(write), checkpoint)
     return spark.read.parquet(f"{out_dir}/outcome").select("src_row", "customer_id", "reason")
-
