@@ -132,3 +132,19 @@ def test_cascading_delete_writes_new_tables(spark):
     lines_out = fresh_dir(spark, "delete-test")
     gone, _ = integrity.cascading_delete(t, "purchase", spark.createDataFrame([(1000,)], "id long"), lines_out)
     assert {(r["table_name"], r["row_id"]) for r in gone.collect()} == {("shop_purchase", 1000), ("shop_purchase_item", 1)}
+
+
+def test_cascading_delete_cards_and_products(spark):
+    t = _tables(spark)
+    out = fresh_dir(spark, "delete-test")
+    cards = spark.createDataFrame([(10,), (11,), (12,), (999,)], "id long")
+    deleted, written = integrity.cascading_delete(t, "card", cards, out)
+    # Card 11 and 12 paid for orders; 10 did not.
+    assert {(r["table_name"], r["row_id"]) for r in deleted.collect()} == {("shop_card", 10)}
+    assert set(written) == {"shop_card"}
+    refused = {r["id"]: r["reason"] for r in spark.read.parquet(f"{out}/refused").collect()}
+    assert refused == {11: "blocked", 12: "blocked", 999: "unknown"}
+    out2 = fresh_dir(spark, "delete-test")
+    products = spark.createDataFrame([(100,), (101,), (102,)], "id long")
+    gone, _ = integrity.cascading_delete(t, "product", products, out2)
+    assert {r["row_id"] for r in gone.collect()} == {101, 102}  # 100 is on order lines
