@@ -83,3 +83,12 @@ def month_start(ts: Column | str) -> Column:
 def week_start(ts: Column | str) -> Column:
     """Monday of the week of a timestamp, as a date."""
     return F.date_trunc("week", _col(ts)).cast("date")
+
+
+def local_timestamp(value) -> Column:
+    """A time-zone-free timestamp literal (``timestamp_ntz``) from a naive datetime.
+
+    Going through text keeps the wall-clock value whatever the session or Python time
+    zone, unlike a datetime literal, which Spark reads as an instant.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions import sqltext as _q
-from shoplake.functions.text import ci_ai, month_start, remove_whitespace, ustrip
+from shoplake.functions.text import ci_ai, local_timestamp, month_start, remove_whitespace, ustrip
 from shoplake.operators.ordering import with_position, with_running
 from shoplake.session import shared_dir
 from shoplake.sources.tables import latest_purchase_time, read_table
@@ -58,7 +58,7 @@ def rfm_scores(purchase: DataFrame, as_of: dt.datetime) -> DataFrame:
     Quintiles come from exact positions in each sort order; positions are computed over
     range slices so the customer table is never sorted in a single task.
     """
-    t = F.lit(as_of).cast("timestamp_ntz")
+    t = local_timestamp(as_of)
     per_customer = (
         purchase.filter(F.col("purchase_date").isNotNull() & (F.col("purchase_date") <= t))
         .groupBy("customer_id")
@@ -138,7 +138,7 @@ def repeat_purchase_rate(purchase: DataFrame) -> DataFrame:
 
 def dormant_customers(customer: DataFrame, purchase: DataFrame, as_of: dt.datetime, days: int = 180) -> DataFrame:
     """Stored customers whose last purchase up to ``as_of`` is older than ``days`` days."""
-    t = F.lit(as_of).cast("timestamp_ntz")
+    t = local_timestamp(as_of)
     last = (
         purchase.filter(F.col("purchase_date").isNotNull() & (F.col("purchase_date") <= t))
         .groupBy("customer_id")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions import sqltext as _q
 from shoplake.functions.parse import is_decimal_text, is_integer_text
-from shoplake.functions.text import ci_ai, ustrip
+from shoplake.functions.text import ci_ai, local_timestamp, ustrip
 from shoplake.operators.ordering import with_position
 from shoplake.schema import (
     DEFAULT_STATUS,
@@ -71,7 +71,7 @@ def apply_defaults(rows: DataFrame, table: str, as_of: dt.datetime) -> DataFrame
     """
     declared = SCHEMAS[table]
     defaults = {
-        NOW_DEFAULTS.get(table): F.lit(as_of),
+        NOW_DEFAULTS.get(table): local_timestamp(as_of),
         "stock_quantity": F.lit(DEFAULT_STOCK) if table == "shop_product" else None,
         "status": F.lit(DEFAULT_STATUS) if table == "shop_purchase" else None,
     }
@@ -163,7 +163,7 @@ def product_intake(product: DataFrame, raw: DataFrame, as_of: dt.datetime) -> Da
         F.when(F.col("reason").isNull(), F.col("_price_cents")).cast("decimal(10,2)").alias("price"),
         F.when(F.col("reason").isNull(), F.col("_stock_value")).cast("int").alias("stock_quantity"),
         F.nullif(F.col("category"), F.lit("")).alias("category"),
-        F.lit(as_of).cast("timestamp_ntz").alias("date_added"),
+        local_timestamp(as_of).alias("date_added"),
     )
 
 
@@ -249,7 +249,7 @@ def customer_registration(customer: DataFrame, raw: DataFrame, as_of: dt.datetim
         "last_name",
         "email",
         *[F.nullif(F.col(c), F.lit("")).alias(c) for c in optional],
-        F.lit(as_of).cast("timestamp_ntz").alias("registration_date"),
+        local_timestamp(as_of).alias("registration_date"),
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions import sqltext as _q
 from shoplake.functions.parse import is_integer_text
-from shoplake.functions.text import ustrip
+from shoplake.functions.text import local_timestamp, ustrip
 from shoplake.operators.ingest import PRODUCT_COLUMNS, first_failure
 from shoplake.operators.ordering import with_previous
 from shoplake.session import fresh_dir
@@ -134,7 +134,7 @@ def low_stock_reorder_list(
     Only purchases in the window are read (the date filter reaches the Parquet scan),
     and lines are semi-joined to them before de-duplication and aggregation.
     """
-    t = F.lit(as_of).cast("timestamp_ntz")
+    t = local_timestamp(as_of)
     recent = purchase.filter(
         (F.col("purchase_date") > t - F.make_interval(days=F.lit(window_days))) & (F.col("purchase_date") <= t)
     ).select("purchase_id")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from shoplake.functions.text import local_timestamp
 from shoplake.operators.ingest import SIGNUP_FIELDS, first_failure, resolve_signups, signup_checks
 from shoplake.schema import SCHEMAS, TEXT_LIMITS
 
@@ -442,7 +443,7 @@ def streaming_customer_registration(
             "last_name",
             "email",
             *[F.nullif(F.col(c), F.lit("")).alias(c) for c in ("phone", "address", "city", "state", "zip_code")],
-            F.lit(as_of).cast("timestamp_ntz").alias("registration_date"),
+            local_timestamp(as_of).alias("registration_date"),
         ).write.mode("overwrite").parquet(f"{accepted_dir}/batch={batch_id}")
         decided.filter(F.col("reason").isNotNull()).select("src_row", "reason").write.mode("overwrite").parquet(
             f"{out_dir}/rejected/batch={batch_id}"

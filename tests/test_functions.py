@@ -46,3 +46,18 @@ def test_parsing_is_strict(spark):
     assert str(_one(spark, parse_integer, "+4")) == "4"
     assert _one(spark, parse_integer, "3.0") is None
     assert _one(spark, parse_integer, " 12") is None  # strip first
+
+
+def test_local_timestamp_ignores_time_zones(spark):
+    import datetime as dt
+
+    from shoplake.functions.text import local_timestamp
+
+    value = dt.datetime(2025, 12, 31, 23, 30, 0)
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = spark.range(1).select(local_timestamp(value).alias("t")).first()["t"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == value
