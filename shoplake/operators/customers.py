@@ -272,6 +272,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         .agg(F.least(F.col("src"), F.min("dst")).alias("component"))
         .checkpoint()
     )
+    previous = labels.agg(F.sum(F.col("component").cast("decimal(38,0)"))).first()[0]
     for _ in range(max_rounds):
         spread = (
             edges.join(labels.withColumnRenamed("vertex", "src"), "src")
@@ -292,10 +293,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
             )
             .checkpoint()
         )
-        changed = jumped.join(labels, ["vertex", "component"], "left_anti").limit(1).count()
+        # Labels never grow and the vertex set is fixed, so an unchanged label sum means
+        # no label changed this round.
+        total = jumped.agg(F.sum(F.col("component").cast("decimal(38,0)"))).first()[0]
         labels = jumped
-        if changed == 0:
+        if total == previous:
             return labels
+        previous = total
     raise RuntimeError(f"components did not converge within {max_rounds} rounds")
 
 
