@@ -15,6 +15,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.operators.ordering import with_running
 from shoplake.session import shared_dir
 from shoplake.sources.tables import read_table
 
@@ -140,3 +141,41 @@ pr AS (SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS
 SELECT pr.product_a, pr.product_b, pr.orders_together, sa.orders AS orders_a, sb.orders AS orders_b
 FROM pr JOIN s sa ON sa.product_id = pr.product_a JOIN s sb ON sb.product_id = pr.product_b
 """
+
+
+def product_cross_sell(lines: DataFrame, k: int = 5, min_orders: int = 2) -> DataFrame:
+    """For each product, the ``k`` products most often bought in the same order (at least
+    ``min_orders`` orders), ranked by shared orders, ties by smaller product id.
+
+    Ranks within a product come from running counts over range slices, so a best seller
+    paired with most of the catalog is split across tasks.
+    """
+    pairs = product_pair_counts(lines, min_orders)
+    both_ways = pairs.select(
+        F.col("product_a").alias("product_id"), F.col("product_b").alias("partner_id"), "orders_together"
+    ).unionByName(
+        pairs.select(F.col("product_b").alias("product_id"), F.col("product_a").alias("partner_id"), "orders_together")
+    )
+    ranked = with_running(
+        both_ways.withColumn("_neg", -F.col("orders_together")),
+        ["product_id"],
+        ["_neg", "partner_id"],
+        count_name="rank",
+    )
+    return ranked.filter(F.col("rank") <= k).select(
+        "product_id", "partner_id", "orders_together", F.col("rank").cast("int").alias("rank")
+    )
+
+
+def product_cross_sell_job(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    return product_cross_sell(read_table(spark, root, "shop_purchase_item"), k)
+
+
+PRODUCT_CROSS_SELL_SQL = f"""
+WITH p AS ({PRODUCT_PAIR_COUNTS_SQL}),
+b AS (SELECT product_a AS product_id, product_b AS partner_id, orders_together FROM p
+      UNION ALL SELECT product_b, product_a, orders_together FROM p),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY product_id ORDER BY orders_together DESC, partner_id)
+                     AS INTEGER) AS rank FROM b)
+SELECT product_id, partner_id, orders_together, rank FROM r WHERE rank <= 5
+"""

@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplake.session import shared_dir
+
 _SLICE = "__slice"
 
 
@@ -27,9 +29,13 @@ def _names(cols: Sequence[str | Column]) -> list[Column]:
 
 def _slices(df: DataFrame, order: Sequence[str | Column], slices: int | None) -> DataFrame:
     n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Range partitioning samples the sort keys and cuts them into n even slices.
+    # Range partitioning samples the sort keys and cuts them into n even slices.  The
+    # sample depends on the order rows arrive in, which a shuffle does not fix, so the
+    # slice of each row is materialised once (checkpoint to the shared folder) and every
+    # later branch reads the same assignment.
+    shared_dir(df.sparkSession)
     ranged = df.repartitionByRange(n, *_names(order))
-    return ranged.withColumn(_SLICE, F.spark_partition_id())
+    return ranged.withColumn(_SLICE, F.spark_partition_id()).checkpoint()
 
 
 def with_position(
@@ -45,11 +51,15 @@ def with_position(
     """
     n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cols = _names(order)
+    shared_dir(df.sparkSession)
+    # Slice ids and in-slice numbers depend on the range sample and on row order, so they
+    # are materialised once; the slice sizes and the final join read the same rows.
     local = (
         df.repartitionByRange(n, *cols)
         .sortWithinPartitions(*cols)
         .withColumns({_SLICE: F.spark_partition_id(), "__mono": F.monotonically_increasing_id()})
         .withColumn("__rn", F.col("__mono") - F.shiftleft(F.col(_SLICE).cast("long"), 33) + 1)
+        .checkpoint()
     )
     sizes = local.groupBy(_SLICE).agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.select(
