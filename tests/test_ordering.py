@@ -70,3 +70,20 @@ def test_empty_input(spark):
     df = spark.createDataFrame([], "id long, g long, t int, v int")
     assert with_position(df, ["id"]).count() == 0
     assert with_running(df, ["g"], ["id"], sums={"c": "v"}, count_name="n").count() == 0
+
+
+def test_ranks_stable_on_shuffled_input(spark):
+    """Input coming out of a shuffle arrives in no fixed order; every branch of the
+    ranking must still see the same slices."""
+    rows = _rows(5, 2000)
+    base = spark.createDataFrame(rows, "id long, g long, t int, v int")
+    shuffled = base.groupBy("id", "g", "t").agg(F.sum("v").alias("v")).repartition(7, "t")
+    out = with_running(shuffled, ["g"], [F.col("v").desc(), "id"], count_name="rank", slices=6)
+    got = {r["id"]: r["rank"] for r in out.collect()}
+    expected = {}
+    for g in {r[1] for r in rows}:
+        for i, r in enumerate(sorted((r for r in rows if r[1] == g), key=lambda r: (-r[3], r[0]))):
+            expected[r[0]] = i + 1
+    assert got == expected
+    pos = {r["id"]: r["p"] for r in with_position(shuffled, ["t", "id"], "p", 6).collect()}
+    assert pos == {row[0]: i + 1 for i, row in enumerate(sorted(rows, key=lambda r: (r[2], r[0])))}
