@@ -143,3 +143,23 @@ def test_top_products_ties_copies_and_unknown(spark):
     rows = sales.top_selling_products(products, lines, k=2).collect()
     assert [(r["product_id"], r["total_sold"]) for r in rows] == [(12, 5), (10, 3)]
     assert rows[1]["revenue"] == Decimal("3.00")
+
+
+def test_expiring_cards_window_and_bad_months(spark):
+    cards = table(
+        spark,
+        "shop_card",
+        [
+            (1, 1, "4111222233334444", "A", 12, 2025, "Visa"),  # expired
+            (2, 1, "4111222233335555", "A", 3, 2026, "Visa"),  # within three months
+            (3, 9, "123", "B", 4, 2026, "Visa"),  # four months out; owner unknown
+            (4, 1, "4111222233336666", "A", 0, 2025, "Visa"),  # invalid month
+            (5, 1, "4111222233337777", "A", 13, 2025, "Visa"),  # invalid month
+        ],
+    )
+    out = {r["card_id"]: r for r in reports.expiring_cards(cards, _customers(spark), dt.date(2025, 12, 31), 3).collect()}
+    assert set(out) == {1, 2}
+    assert out[1]["months_left"] == 0 and out[2]["months_left"] == 3
+    assert out[1]["masked_card"] == "****4444" and out[1]["email"] == "zoe@example.test"
+    wide = {r["card_id"]: r for r in reports.expiring_cards(cards, _customers(spark), dt.date(2025, 12, 31), 4).collect()}
+    assert wide[3]["email"] is None and wide[3]["masked_card"] == "****123"
