@@ -163,3 +163,30 @@ def test_expiring_cards_window_and_bad_months(spark):
     assert out[1]["masked_card"] == "****4444" and out[1]["email"] == "zoe@example.test"
     wide = {r["card_id"]: r for r in reports.expiring_cards(cards, _customers(spark), dt.date(2025, 12, 31), 4).collect()}
     assert wide[3]["email"] is None and wide[3]["masked_card"] == "****123"
+
+
+def test_sales_by_state_normalises_labels(spark):
+    customers = table(
+        spark,
+        "shop_customer",
+        [
+            (1, "A", "B", "a@x.test", None, None, None, " ny ", None, None),
+            (2, "C", "D", "c@x.test", None, None, None, "NY", None, None),
+            (3, "E", "F", "e@x.test", None, None, None, "", None, None),
+            (4, "G", "H", "g@x.test", None, None, None, None, None, None),
+        ],
+    )
+    purchases = table(
+        spark,
+        "shop_purchase",
+        [
+            (1, 1, 1, None, money("1.00"), None),
+            (2, 1, 1, None, money("2.00"), None),
+            (3, 2, 1, None, money("3.00"), None),
+            (4, 3, 1, None, money("4.00"), None),
+            (5, 4, 1, None, money("5.00"), None),
+            (6, 99, 1, None, money("6.00"), None),  # unknown customer: left out
+        ],
+    )
+    got = {r["state"]: (r["orders"], r["buyers"], r["revenue"]) for r in sales.sales_by_state(customers, purchases).collect()}
+    assert got == {"NY": (3, 2, Decimal("6.00")), "UNKNOWN": (2, 2, Decimal("9.00"))}
