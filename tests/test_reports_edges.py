@@ -190,3 +190,18 @@ def test_sales_by_state_normalises_labels(spark):
     )
     got = {r["state"]: (r["orders"], r["buyers"], r["revenue"]) for r in sales.sales_by_state(customers, purchases).collect()}
     assert got == {"NY": (3, 2, Decimal("6.00")), "UNKNOWN": (2, 2, Decimal("9.00"))}
+
+
+def test_status_variants_merge_and_null_stays(spark):
+    purchases = table(
+        spark,
+        "shop_purchase",
+        [
+            (1, 1, 1, None, money("1.00"), "completed"),
+            (2, 1, 1, None, money("2.00"), " Completed"),
+            (3, 1, 1, None, money("3.00"), "COMPLETED\t"),
+            (4, 1, 1, None, money("4.00"), None),
+        ],
+    )
+    got = {r["status"]: (r["orders"], r["revenue"], r["share_of_orders"]) for r in sales.order_status_breakdown(purchases).collect()}
+    assert got == {"completed": (3, Decimal("6.00"), 0.75), None: (1, Decimal("4.00"), 0.25)}
