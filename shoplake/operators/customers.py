@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions import sqltext as _q
 from shoplake.functions.text import ci_ai, local_timestamp, month_start, remove_whitespace, ustrip
+from shoplake.operators.components import connected_components
 from shoplake.operators.ordering import with_position, with_running
 from shoplake.session import shared_dir
 from shoplake.sources.tables import latest_purchase_time, read_table
@@ -254,55 +255,6 @@ def identity_links(customer: DataFrame, card: DataFrame, purchase: DataFrame) ->
     return both.distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label each vertex of an undirected edge list with the smallest vertex id of its
-    component: (vertex, component).
-
-    Each round takes the minimum label over neighbours, then jumps each label to its
-    own label (pointer jumping), which shortens long chains quickly.  The labels are
-    checkpointed every round to the shared checkpoint folder, so lineage stays short
-    and a lost executor only costs the current round.
-    """
-    spark = edges.sparkSession
-    shared_dir(spark)
-    edges = edges.select(F.col("src").cast("long").alias("src"), F.col("dst").cast("long").alias("dst"))
-    edges = edges.checkpoint()
-    labels = (
-        edges.groupBy(F.col("src").alias("vertex"))
-        .agg(F.least(F.col("src"), F.min("dst")).alias("component"))
-        .checkpoint()
-    )
-    previous = labels.agg(F.sum(F.col("component").cast("decimal(38,0)"))).first()[0]
-    for _ in range(max_rounds):
-        spread = (
-            edges.join(labels.withColumnRenamed("vertex", "src"), "src")
-            .groupBy(F.col("dst").alias("vertex"))
-            .agg(F.min("component").alias("_nb"))
-        )
-        stepped = labels.join(spread, "vertex", "left").select(
-            "vertex", F.least("component", F.coalesce("_nb", "component")).alias("component")
-        )
-        jumped = (
-            stepped.alias("a")
-            .join(stepped.alias("b"), F.col("a.component") == F.col("b.vertex"), "left")
-            .select(
-                F.col("a.vertex").alias("vertex"),
-                F.least(F.col("a.component"), F.coalesce(F.col("b.component"), F.col("a.component"))).alias(
-                    "component"
-                ),
-            )
-            .checkpoint()
-        )
-        # Labels never grow and the vertex set is fixed, so an unchanged label sum means
-        # no label changed this round.
-        total = jumped.agg(F.sum(F.col("component").cast("decimal(38,0)"))).first()[0]
-        labels = jumped
-        if total == previous:
-            return labels
-        previous = total
-    raise RuntimeError(f"components did not converge within {max_rounds} rounds")
-
-
 def shared_card_identity_clusters(customer: DataFrame, card: DataFrame, purchase: DataFrame) -> DataFrame:
     """Customers linked by shared card numbers, emails or card use, in clusters of 2+."""
     comps = connected_components(identity_links(customer, card, purchase))
