@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.words import hash_shingles
+from shoplake.llm.words import hash_shingles, text_slices
 from shoplake.operators.components import connected_components
 from shoplake.session import shared_dir, table_path
 
@@ -39,7 +39,6 @@ SLICE = 0.3
 HUB_ORDERS = 8
 #: Mean number of sets in a stored group.  Larger components are stored as several groups.
 GROUP_SIZE = 32
-_BATCH = 256
 
 
 def _fingerprint(tokens: np.ndarray) -> tuple[int, int]:
@@ -57,8 +56,7 @@ def shingle_sets(docs: DataFrame, id_col: str, text_col: str, width: int, share:
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for start in range(0, whole.num_rows, _BATCH):
-                batch = whole.slice(start, _BATCH)
+            for batch in text_slices(whole, 1):
                 n, first, second, tokens = [], [], [], []
                 for shingles in hash_shingles(batch.column(1), width):
                     a, b = _fingerprint(shingles)

@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: ASCII white space: tab, line feed, vertical tab, form feed, carriage return and space.
 WHITE_SPACE = bytes([9, 10, 11, 12, 13, 32])
@@ -40,6 +41,17 @@ _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32  # A-Z to a-z
 
 
+def text_slices(batch: pa.RecordBatch, column: int, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows whose texts have about ``size`` bytes together, so that memory
+    follows the longest text and not the batch."""
+    lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    run = np.cumsum(lengths, dtype=np.int64) // size
+    cuts = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), batch.num_rows]
+    for start, stop in zip(cuts[:-1], cuts[1:]):
+        if start < stop:
+            yield batch.slice(start, stop - start)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column in one array, and each text's start (n + 1 offsets)."""
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -51,8 +63,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def hash_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
-    """Hash every word of every text, ignoring the case of A-Z.
+def hash_words(
+    texts: pa.Array, separators: bytes = WHITE_SPACE, first_bytes: int | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Hash every word of every text, ignoring the case of A-Z; with ``first_bytes``, only that many
+    bytes from each word's start.
 
     Returns the hashes in text order and, for n texts, n + 1 offsets into them.  The bytes are
     handled in blocks that end between words, so memory beyond the result stays bounded.
@@ -82,6 +97,8 @@ def hash_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> tuple[np.nda
         sums = np.zeros(size + 1, np.uint64)
         np.cumsum(_BYTE_VALUES[_FOLD[data[at : at + size]]] * power[:size], out=sums[1:])
         a, b = starts[i:j] - at, ends[i:j] - at
+        if first_bytes is not None:
+            b = np.minimum(b, a + first_bytes)
         hashes[i:j] = mix((sums[b] - sums[a]) * back[a] + (b - a).astype(np.uint64))
         i = j
     return hashes, np.searchsorted(starts, bounds)
