@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm.words import NON_LETTERS, hash_words, text_slices
-from shoplake.session import table_path
+from shoplake.session import shared_dir, table_path
 
 #: Labelled documents that a model is fitted on at most, chosen by hashed id.
 SAMPLE_SIZE = 20_000
@@ -64,38 +64,36 @@ def _distinct_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["grade", "features"])
 
 
-def _pick_features(texts: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
-    """Features found in toxic texts far more often than chance allows: more than five standard
-    deviations above the expected count."""
-    size, rate = 1 << _BITS, toxic.mean()
-    found = np.zeros(size)
-    found_toxic = np.zeros(size)
-    for features, is_toxic in zip(texts, toxic):
-        found[features] += 1
-        if is_toxic:
-            found_toxic[features] += 1
-    evidence = (found_toxic - found * rate) / np.sqrt(np.maximum(found, 1) * rate * (1 - rate) + 1e-9)
-    best = np.argsort(-evidence, kind="stable")[:MOST_FEATURES]
-    return best[(evidence[best] > 5) & (found_toxic[best] > 2)]
-
-
-def fit_severity(grades: np.ndarray, texts: list[np.ndarray], steps: int = 600, ridge: float = 2.0) -> SeverityModel:
+def _telling_features(graded: DataFrame) -> np.ndarray:
+    """Features found in toxic texts far more often than chance allows: more than five standard deviations
+    above the expected count.  At most ``MOST_FEATURES``, the strongest ones."""
+    rate = graded.agg(F.avg((F.col("grade") > 0).cast("double"))).first()[0] or 0.0
+    counts = graded.select(F.explode("features").alias("feature"), (F.col("grade") > 0).cast("int").alias("_toxic"))
+    evidence = (F.col("toxic") - F.col("texts") * rate) / F.sqrt(F.col("texts") * rate * (1 - rate) + 1e-9)
+    found = (
+        counts.groupBy("feature")
+        .agg(F.count(F.lit(1)).alias("texts"), F.sum("_toxic").alias("toxic"))
+        .filter((F.col("toxic") > 2) & (evidence > 5))
+        .orderBy(evidence.desc(), "feature")
+        .limit(MOST_FEATURES)
+    )
+    return np.array([r["feature"] for r in found.select("feature").collect()], np.int64)
+
+
+def fit_severity(
+    grades: np.ndarray, x: np.ndarray, features: np.ndarray, steps: int = 600, ridge: float = 2.0
+) -> SeverityModel:
     """Fit the ordinal regression by accelerated gradient descent on the likelihood of the grades.
 
-    ``grades`` are whole numbers from 0 (harmless); ``texts`` hold each text's distinct features.
-    Without both harmless and toxic texts the model knows nothing and every score is 0.
+    ``grades`` are whole numbers from 0 (harmless); ``x`` tells which texts (rows) hold which of the
+    ``features`` (columns).  Without both harmless and toxic texts there is nothing to learn, and every text
+    gets the grade of the only kind known; without any text, 0.
     """
     toxic = grades > 0
     top = max(1, int(grades.max(initial=0)))
     if not toxic.any() or toxic.all():
-        return SeverityModel(np.zeros(0, np.int64), np.zeros(0), np.full(top, -8.0 if toxic.any() else 8.0))
-    features = _pick_features(texts, toxic)
-    column = np.full(1 << _BITS, -1)
-    column[features] = np.arange(len(features))
-    x = np.zeros((len(texts), len(features)), np.float32)
-    for row, found in enumerate(texts):
-        hit = column[found]
-        x[row, hit[hit >= 0]] = 1
+        sure = -8.0 if len(toxic) and toxic.all() else 8.0
+        return SeverityModel(np.zeros(0, np.int64), np.zeros(0), np.full(top, sure))
     above = np.array([(grades > k).mean() for k in range(top)]).clip(1e-4, 1 - 1e-4)
     thresholds = -np.log(above / (1 - above))
     weights = np.zeros(len(features))
@@ -104,7 +102,7 @@ def fit_severity(grades: np.ndarray, texts: list[np.ndarray], steps: int = 600,
     for _ in range(20 if len(features) else 0):
         v = x.T @ (x @ v)
         v /= np.linalg.norm(v) + 1e-12
-    step = 1 / (0.25 * (np.linalg.norm(x @ v) ** 2 + len(texts)) + ridge)
+    step = 1 / (0.25 * (np.linalg.norm(x @ v) ** 2 + len(x)) + ridge)
     ahead_w, ahead_t, moment = weights, thresholds, 1.0
     low_end, high_end = grades == 0, grades == top
     for _ in range(steps):
@@ -129,16 +127,6 @@ def fit_severity(grades: np.ndarray, texts: list[np.ndarray], steps: int = 600,
     return SeverityModel(features, weights, thresholds)
 
 
-def _split_toxic_grades(texts: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
-    """Grade 0 for harmless texts; 1 for toxic ones, or 2 when they hold more telling features than
-    the median toxic text."""
-    if not toxic.any() or toxic.all():
-        return toxic.astype(np.int64)
-    telling = np.isin(np.arange(1 << _BITS), _pick_features(texts, toxic))
-    counts = np.array([telling[found].sum() for found in texts])
-    return toxic.astype(np.int64) + (toxic & (counts > np.median(counts[toxic])))
-
-
 def train_severity_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -153,17 +141,26 @@ def train_severity_model(
     texts are split into two grades by how many features typical of toxic texts they hold.  Rows with
     a NULL id or label, and labels without a document, are left out.
     """
+    shared_dir(docs.sparkSession)
     known = labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("long").alias("_grade")).dropna()
     sample = known.dropDuplicates(["_id"]).orderBy(F.xxhash64("_id"), "_id").limit(sample_size)
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("string").alias("_text"))
     # The sample has at most sample_size rows of two numbers, so every executor can hold it.
     graded = texts.join(F.broadcast(sample), "_id").select("_grade", "_text")
-    rows = graded.mapInArrow(_distinct_features, "grade long, features array<int>").toArrow()
+    marked = graded.mapInArrow(_distinct_features, "grade long, features array<int>").checkpoint()
+    features = _telling_features(marked)
+    held = F.array_intersect("features", F.lit(features.tolist()).cast("array<int>"))
+    rows = marked.select("grade", held.alias("features")).toArrow()
     grades = rows.column("grade").to_numpy().astype(np.int64)
-    features = [np.asarray(x.values) for x in rows.column("features")]
-    if grades.max(initial=0) <= 1:
-        grades = _split_toxic_grades(features, grades > 0)
-    return fit_severity(grades, features)
+    column = {f: i for i, f in enumerate(features.tolist())}
+    x = np.zeros((len(grades), len(features)), np.float32)
+    for row, found in enumerate(rows.column("features").to_pylist()):
+        x[row, [column[f] for f in found]] = 1
+    toxic = grades > 0
+    if grades.max(initial=0) == 1:
+        telling = x.sum(axis=1)
+        grades = toxic + (toxic & (telling > np.median(telling[toxic]))).astype(np.int64)
+    return fit_severity(grades, x, features)
 
 
 def score_severity(docs: DataFrame, model: SeverityModel, text_col: str = "text") -> DataFrame:
