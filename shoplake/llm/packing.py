@@ -18,14 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.tokenizer import part_encoder
+from shoplake.llm.tokenizer import PartEncoder
 from shoplake.llm.words import text_slices
 from shoplake.operators.ordering import with_running
 from shoplake.session import shared_dir, table_path
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 
 
 def pack_histogram(counts: Mapping[int, int], capacity: int) -> list[tuple[int, dict[int, int]]]:
@@ -63,6 +63,17 @@ def pack_histogram(counts: Mapping[int, int], capacity: int) -> list[tuple[int,
     return done + [(packs, content) for _, _, packs, content in sorted(open_packs)]
 
 
+def _words(texts: pa.Array) -> pa.ListArray:
+    """Split texts at white space, in lower case and with punctuation at the end of words apart.
+
+    The tokenizers served here make the same tokens of the result, and far fewer of the words are distinct.
+    Texts with a ``<|`` might hold the string of a special token and are only split at spaces."""
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    plain = pc.ascii_lower(pc.replace_substring(texts, "\n", " "))
+    plain = pc.replace_substring_regex(plain, r"([a-z0-9])([!-&(-/:-@\[-`{-~]+)( |$)", r"\1 \2\3")
+    return pc.split_pattern(pc.if_else(pc.match_substring(texts, "<|"), texts, plain), " ")
+
+
 def tokenised_pieces(
     docs: DataFrame,
     tokenizer_path: str,
@@ -74,17 +85,17 @@ def tokenised_pieces(
     """Token ids of every text followed by ``end_id``, cut into pieces of at most ``capacity`` ids:
     (id_col, start, length, doc_tokens, ids).
 
-    ``ids`` are unsigned 32-bit numbers in little-endian bytes.  The tokenizer must drop white space, so
-    that words can be encoded apart; its file must be readable on every executor.  A NULL or empty text
+    ``ids`` are unsigned 32-bit numbers in little-endian bytes.  The tokenizer must ignore case and
+    white space and never join letters and punctuation, so that words can be encoded apart; its file must be readable on every executor.  A NULL or empty text
     gives one piece with the end id alone.
     """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = part_encoder(tokenizer_path)
+        encoder = PartEncoder(tokenizer_path)
         end = np.array([end_id], np.uint32).tobytes()
         for whole in batches:
             for batch in text_slices(whole, 1, _SLICE_BYTES):
-                words = pc.split_pattern(pc.fill_null(batch.column(1).cast(pa.large_string()), ""), " ")
+                words = _words(batch.column(1))
                 bounds = np.asarray(words.offsets)
                 numbers = encoder.numbers(words.flatten().dictionary_encode())
                 starts, sizes = encoder.bounds[numbers], np.diff(encoder.bounds)[numbers]

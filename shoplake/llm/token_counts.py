@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.tokenizer import part_encoder
+from shoplake.llm.tokenizer import PartEncoder
 from shoplake.llm.words import text_slices
 from shoplake.session import table_path
 
@@ -30,10 +30,11 @@ OVERLAP_CHARS = 200
 _SLICE_BYTES = 4 << 20
 
 
-def _encode_chunks(tokenizer_path: str, chunks: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _encode_chunks(
+    spaced: PartEncoder, plain: PartEncoder, chunks: list[str]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Encode each chunk unit by unit: token counts and start offsets of all units, and the bounds of
     each chunk's units."""
-    spaced, plain = part_encoder(tokenizer_path, " "), part_encoder(tokenizer_path)
     pieces = pc.split_pattern(pa.array(chunks, pa.large_string()), " ")
     bounds = np.asarray(pieces.offsets, np.int64)
     flat = pieces.flatten()
@@ -75,9 +76,12 @@ def _spliced(tokens: np.ndarray, offsets: np.ndarray, bounds: np.ndarray) -> int
 
 
 def count_tokens(
-    tokenizer_path: str, texts: list[str], chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS
+    encoders: tuple[PartEncoder, PartEncoder],
+    texts: list[str],
+    chunk: int = CHUNK_CHARS,
+    overlap: int = OVERLAP_CHARS,
 ) -> list[int]:
-    """Number of tokens of each whole text."""
+    """Number of tokens of each whole text.  ``encoders`` encode parts with a space in front, and without."""
     chunks, owners = [], [0]
     for text in texts:
         starts = range(0, max(1, len(text) - overlap), chunk)
@@ -85,7 +89,7 @@ def count_tokens(
         owners.append(len(chunks))
     if not chunks:
         return []
-    tokens, offsets, bounds = _encode_chunks(tokenizer_path, chunks)
+    tokens, offsets, bounds = _encode_chunks(*encoders, chunks)
     totals = []
     for text, a, b in zip(texts, owners[:-1], owners[1:]):
         units = np.diff(bounds[a : b + 1])
@@ -93,7 +97,7 @@ def count_tokens(
         shifted = offsets[own] + np.repeat(np.arange(b - a) * chunk, units)
         total = _spliced(tokens[own], shifted, bounds[a : b + 1] - bounds[a])
         if total is None:
-            total = count_tokens(tokenizer_path, [text], max(chunk, overlap * 8), overlap * 8)[0]
+            total = count_tokens(encoders, [text], max(chunk, overlap * 8), overlap * 8)[0]
         totals.append(total)
     return totals
 
@@ -110,11 +114,12 @@ def token_counts(
     """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoders = (PartEncoder(tokenizer_path, " "), PartEncoder(tokenizer_path))
         for batch in batches:
             for part in text_slices(batch, 1, _SLICE_BYTES):
                 texts = [t or "" for t in part.column(1).to_pylist()]
                 sizes = pc.fill_null(pc.binary_length(part.column(1)), 0).cast(pa.int64())
-                counts = pa.array(count_tokens(tokenizer_path, texts), pa.int64())
+                counts = pa.array(count_tokens(encoders, texts), pa.int64())
                 yield pa.RecordBatch.from_arrays([part.column(0), sizes, counts], ["id", "n_bytes", "n_tokens"])
 
     rows = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("_text"))

@@ -6,19 +6,23 @@ than encoding whole texts.  Callers cut texts where the tokenizer can never join
 
 from __future__ import annotations
 
-from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 #: Distinct parts remembered before the table starts anew.
-_REMEMBERED = 1_500_000
+_REMEMBERED = 400_000
 
 
 class PartEncoder:
     """Token ids of text parts, each with the text ``before`` in front of it.
 
+    Tasks make their own, so that a Python worker does not hold the table of known parts after them.
+
+    The tokenizer must keep runs of letters whole.
+
     The ids of all known parts lie end to end in ``ids``; part number i has those from ``bounds[i]`` to
     ``bounds[i + 1]``.  The numbers hold until the next call of ``numbers``.
     """
@@ -28,6 +32,9 @@ class PartEncoder:
         special = {i: t.content for i, t in self._tokenizer.get_added_tokens_decoder().items() if t.special}
         self._split_id, self._split_text = min(special.items(), default=(None, None))
         self._before = before
+        self._model = self._tokenizer.model
+        normalizer = self._tokenizer.normalizer
+        self._lower = normalizer is not None and normalizer.normalize_str("A") == "a"
         self._forget()
 
     def _forget(self) -> None:
@@ -38,10 +45,22 @@ class PartEncoder:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
     def _learn(self, parts: list[str]) -> None:
+        words, joined, apart = [], [], []
+        for part in parts:
+            if part.isascii() and part.isalpha():
+                words.append(part)
+            elif self._split_text is None or "<" in part:
+                apart.append(part)
+            else:
+                joined.append(part)
+        # A word of plain letters reaches the model in its own or in lower case, and a byte-level model sees a
+        # space before it as another letter.
+        letters = self._before.replace(" ", "\u0120")
+        plain = [word.lower() for word in words] if self._lower else words
+        coded = [[token.id for token in self._model.tokenize(letters + word)] for word in plain]
+        found = [self.ids, np.fromiter(chain.from_iterable(coded), np.uint32)]
+        sizes = [np.fromiter(map(len, coded), np.int64, len(coded))]
         # A special token between two parts keeps them apart, so one call encodes many parts.
-        joined = [p for p in parts if self._split_text is not None and "<" not in p]
-        apart = [p for p in parts if self._split_text is None or "<" in p]
-        found, sizes = [self.ids], []
         for start in range(0, len(joined), 2000):
             some = joined[start : start + 2000]
             ids = self.whole(self._split_text.join([self._before + p for p in some]))
@@ -52,7 +71,7 @@ class PartEncoder:
         for part in apart:
             found.append(self.whole(self._before + part))
             sizes.append([len(found[-1])])
-        self._number.update(zip(joined + apart, range(len(self._number), len(self._number) + len(parts))))
+        self._number.update(zip(words + joined + apart, range(len(self._number), len(self._number) + len(parts))))
         self.ids = np.concatenate(found)
         self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(np.concatenate(sizes))])
 
@@ -66,9 +85,3 @@ class PartEncoder:
             self._learn(new)
         known = np.fromiter(map(self._number.__getitem__, values), np.int64, len(values))
         return known[parts.indices.to_numpy()] if len(parts) else np.zeros(0, np.int64)
-
-
-@lru_cache(maxsize=4)
-def part_encoder(path: str, before: str = "") -> PartEncoder:
-    """The encoder of a tokenizer file, loaded once per Python worker."""
-    return PartEncoder(path, before)
