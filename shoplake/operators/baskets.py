@@ -27,74 +27,27 @@ def baskets(lines: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def product_pair_counts(lines: DataFrame, min_orders: int = 2, small_basket: int = 64) -> DataFrame:
+def product_pair_counts(lines: DataFrame, min_orders: int = 2) -> DataFrame:
     """Unordered product pairs found together in at least ``min_orders`` orders, with each
-    product's own order count.
-
-    Pairs are listed only inside baskets of at most ``small_basket`` frequent products,
-    whose pairs are bounded.  Larger baskets are never expanded into all their pairs: a
-    pair of a large basket can reach the threshold only if it also occurs in another
-    basket, so large baskets contribute (a) to pairs already found in small baskets and
-    (b) to pairs inside the intersection of two large baskets; each candidate is then
-    counted exactly by membership joins.
-    """
+    product's own order count.  Products on fewer orders than that are left out before pairs
+    are formed, as none of their pairs can qualify."""
     items = baskets(lines)
     support = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
-    # A pair can only reach the threshold if both products do (support pruning).
-    frequent = items.join(support.filter(F.col("orders") >= min_orders), "product_id", "left_semi")
-    sizes = frequent.groupBy("purchase_id").agg(F.count(F.lit(1)).alias("_size"))
-    # Read twice (the large-basket test and the pairs): materialise it once in the shared
-    # checkpoint folder rather than recompute the basket sizes.
-    shared_dir(lines.sparkSession)
-    tagged = frequent.join(sizes, "purchase_id").checkpoint()
-    small = tagged.filter(F.col("_size") <= small_basket).select("purchase_id", "product_id")
-    large = tagged.filter(F.col("_size") > small_basket).select("purchase_id", "product_id")
-
-    def pairs_within(df: DataFrame, key: str) -> DataFrame:
-        a = df.select(key, F.col("product_id").alias("product_a"))
-        b = df.select(key, F.col("product_id").alias("product_b"))
-        return a.join(b, key).filter(F.col("product_a") < F.col("product_b"))
-
-    small_counts = (
-        pairs_within(small, "purchase_id").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("_small"))
-    )
-    sa = support.select(F.col("product_id").alias("product_a"), F.col("orders").alias("orders_a"))
-    sb = support.select(F.col("product_id").alias("product_b"), F.col("orders").alias("orders_b"))
-    if tagged.filter(F.col("_size") > small_basket).limit(1).count() == 0:
-        # No large basket: every pair comes from the small ones.
-        return (
-            small_counts.filter(F.col("_small") >= min_orders)
-            .join(sa, "product_a")
-            .join(sb, "product_b")
-            .select("product_a", "product_b", F.col("_small").cast("long").alias("orders_together"), "orders_a", "orders_b")
-        )
-    # Products shared by two large baskets, then the pairs inside each shared set.
-    x = large.select(F.col("purchase_id").alias("_p1"), "product_id")
-    y = large.select(F.col("purchase_id").alias("_p2"), "product_id")
-    shared = x.join(y, "product_id").filter(F.col("_p1") < F.col("_p2"))
-    shared = shared.select(F.concat_ws(":", F.col("_p1").cast("string"), F.col("_p2").cast("string")).alias("_pp"), "product_id")
-    in_two_large = pairs_within(shared, "_pp").select("product_a", "product_b")
-    candidates = small_counts.select("product_a", "product_b").unionByName(in_two_large).distinct()
-    la = large.select("purchase_id", F.col("product_id").alias("product_a"))
-    lb = large.select("purchase_id", F.col("product_id").alias("product_b"))
-    large_counts = (
-        candidates.join(la, "product_a")
-        .join(lb, ["purchase_id", "product_b"], "left_semi")
-        .groupBy("product_a", "product_b")
-        .agg(F.count(F.lit(1)).alias("_large"))
-    )
+    support = support.filter(F.col("orders") >= min_orders)
+    frequent = items.join(support.select("product_id"), "product_id", "left_semi")
+    a = frequent.select("purchase_id", F.col("product_id").alias("product_a"))
+    b = frequent.select("purchase_id", F.col("product_id").alias("product_b"))
     pairs = (
-        candidates.join(small_counts, ["product_a", "product_b"], "left")
-        .join(large_counts, ["product_a", "product_b"], "left")
-        .select(
-            "product_a",
-            "product_b",
-            (F.coalesce("_small", F.lit(0)) + F.coalesce("_large", F.lit(0))).alias("orders_together"),
-        )
+        a.join(b, "purchase_id")
+        .filter(F.col("product_a") < F.col("product_b"))
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("orders_together"))
         .filter(F.col("orders_together") >= min_orders)
     )
+    sa = support.select(F.col("product_id").alias("product_a"), F.col("orders").alias("orders_a"))
+    sb = support.select(F.col("product_id").alias("product_b"), F.col("orders").alias("orders_b"))
     return pairs.join(sa, "product_a").join(sb, "product_b").select(
-        "product_a", "product_b", F.col("orders_together").cast("long"), "orders_a", "orders_b"
+        "product_a", "product_b", "orders_together", "orders_a", "orders_b"
     )
 
 

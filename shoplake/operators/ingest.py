@@ -109,13 +109,14 @@ def validate_products(raw: DataFrame) -> DataFrame:
     )
     price_ok = is_decimal_text(F.col("_price"))
     stock_ok = is_integer_text(F.col("_stock"))
-    price_exact = F.when(price_ok, F.col("_price").try_cast("decimal(38,10)"))
+    # The cast rounds half away from zero, once.
+    price_cents = F.when(price_ok, F.col("_price").try_cast("decimal(38,2)"))
     price_sign = F.when(price_ok, F.signum(F.col("_price").try_cast("double")))
     stock_exact = F.when(stock_ok, F.col("_stock").try_cast("decimal(38,0)"))
     stock_sign = F.when(stock_ok, F.signum(F.col("_stock").try_cast("double")))
     s = s.withColumns(
         {
-            "_price_cents": F.round(price_exact, 2),
+            "_price_cents": price_cents,
             "_price_sign": price_sign,
             "_stock_value": stock_exact,
             "_stock_sign": stock_sign,
@@ -203,7 +204,7 @@ def signup_checks(raw: DataFrame, stored_emails: DataFrame) -> DataFrame:
     limits = TEXT_LIMITS["shop_customer"]
     too_long = None
     for c in SIGNUP_FIELDS:
-        cond = F.char_length(c) > limits[c]
+        cond = F.coalesce(F.char_length(c) > limits[c], F.lit(False))
         too_long = cond if too_long is None else too_long | cond
     pre = first_failure(
         [

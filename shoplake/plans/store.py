@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Mapping
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -190,13 +191,14 @@ def batch_append_all_or_nothing(
 
     The violations are written next to the target first; the append happens only when
     there are none, so a refused batch leaves the target exactly as it was.  A missing
-    target counts as an empty table.
+    target counts as an empty table; one that cannot be read stops the job.
     """
     report_path = fresh_dir(spark, "append-violations")
     try:
         target = spark.read.schema(SCHEMAS["shop_purchase_item"]).parquet(target_path)
-        target.limit(1).count()
-    except Exception:  # the target does not exist yet: it starts empty
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         target = spark.createDataFrame([], SCHEMAS["shop_purchase_item"])
     write_new(append_violations(batch, target, purchase, product), report_path)
     violations = spark.read.parquet(report_path)

@@ -73,6 +73,22 @@ def test_product_intake_reasons_and_ids(spark):
     assert out[19]["date_added"] == AS_OF
 
 
+def test_price_is_rounded_once(spark):
+    prices = ["0.00499999999999", "0.005", "99999999.99499999999999"]
+    raw = table(spark, "product_submissions", [(i, "A", "", p, "1", "") for i, p in enumerate(prices)])
+    out = ingest.validate_products(raw).orderBy("src_row").collect()
+    assert [str(r["_price_cents"]) for r in out] == ["0.00", "0.01", "99999999.99"]
+
+
+def test_signup_with_a_null_field_claims_its_email(spark):
+    # Made-up sign-ups: the same address twice, both without a phone.
+    row = ("A", "B", "a@x", None, "", "", "", "")
+    raw = table(spark, "customer_signups", [(1, *row), (2, *row)])
+    stored = table(spark, "shop_customer", [])
+    out = ingest.resolve_signups(ingest.signup_checks(raw, stored)).collect()
+    assert {r["src_row"]: r["reason"] for r in out} == {1: None, 2: "duplicate_email"}
+
+
 def test_registration_claims_in_arrival_order(spark):
     stored = table(
         spark,

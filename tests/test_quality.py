@@ -181,9 +181,15 @@ def test_pair_counts_with_huge_baskets(spark):
     sets = defaultdict(set)
     for _, o, p, *_ in rows:
         sets[o].add(p)
-    for small_basket in (4, 64):
-        got = {
-            (r["product_a"], r["product_b"]): (r["orders_together"], r["orders_a"], r["orders_b"])
-            for r in baskets.product_pair_counts(lines, 2, small_basket).collect()
-        }
-        assert got == _pair_counts_brute_force(list(sets.values()), 2)
+    got = {
+        (r["product_a"], r["product_b"]): (r["orders_together"], r["orders_a"], r["orders_b"])
+        for r in baskets.product_pair_counts(lines, 2).collect()
+    }
+    assert got == _pair_counts_brute_force(list(sets.values()), 2)
+
+
+def test_pair_counts_keep_the_pairs_of_a_single_large_order(spark):
+    from tests.helpers import table
+
+    lines = table(spark, "shop_purchase_item", [(p, 1, p, 1, None, None) for p in range(70)])
+    assert baskets.product_pair_counts(lines, min_orders=1).count() == 70 * 69 // 2

@@ -1,5 +1,6 @@
 """Store setup with quarantine, all-or-nothing appends, and layouts (made-up rows)."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoplake.plans import layout, store
@@ -73,6 +74,16 @@ def test_append_all_or_nothing(spark):
     assert [r["purchase_item_id"] for r in spark.read.parquet(target).collect()] == [1]  # unchanged
 
 
+def test_append_stops_when_the_target_cannot_be_read(spark, tmp_path):
+    purchase = table(spark, "shop_purchase", [(1000, 1, 10, None, money("5.00"), None)])
+    product = table(spark, "shop_product", [(100, "P", None, money("1.00"), 1, None, None)])
+    row = table(spark, "shop_purchase_item", [(1, 1000, 100, 1, money("1.00"), money("1.00"))])
+    (tmp_path / "part-0.parquet").write_bytes(b"not a table, made up for the test")
+    with pytest.raises(Exception):
+        store.batch_append_all_or_nothing(spark, row, str(tmp_path), purchase, product)
+    assert [f.name for f in tmp_path.glob("*.parquet")] == ["part-0.parquet"]
+
+
 def test_dedup_and_clustered_layout(spark):
     exports = _exports(spark)
     out = fresh_dir(spark, "layout-test")
