@@ -12,11 +12,16 @@ import argparse
 import inspect
 import sys
 
-from shoplake.operators import approx, baskets, customers, ingest, integrity, inventory, models, reports, sales
-from shoplake.plans import layout, store
+from shoplake.operators import (
+    accounts, allocation, approx, baskets, customers, ingest, integrity, inventory, models, recommend, reports, sales,
+)
+from shoplake.plans import catalog_day, facts, layout, store
 from shoplake.sources import tables
 
-MODULES = (reports, sales, customers, integrity, ingest, inventory, approx, baskets, models, store, layout, tables)
+MODULES = (
+    reports, sales, customers, accounts, recommend, integrity, ingest, inventory, allocation, approx, baskets, models,
+    store, layout, facts, catalog_day, tables,
+)
 
 
 def available_jobs() -> dict:

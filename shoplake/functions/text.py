@@ -6,6 +6,8 @@ code generation; none of them needs a Python UDF.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +27,14 @@ WHITESPACE = "".join(
 )
 
 
+# The collation skips control and format characters (such as a zero-width space).  Where they count, each
+# is replaced by a private-use character, which the collation compares.
+SKIPPED = "".join(
+    chr(c) for c in range(0x10000) if unicodedata.category(chr(c)) in ("Cc", "Cf") and chr(c) not in "\t\n\v\f\r\x85"
+)
+COMPARED = "".join(chr(0xE000 + i) for i in range(len(SKIPPED)))
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -34,6 +44,11 @@ def ci_ai(c: Column | str) -> Column:
     return F.collate(_col(c), CI_AI)
 
 
+def email_key(c: Column | str) -> Column:
+    """Like ``ci_ai``, with every other character counting, invisible ones too."""
+    return ci_ai(F.translate(_col(c), SKIPPED, COMPARED))
+
+
 def ustrip(c: Column | str) -> Column:
     """Strip surrounding Unicode white space (plain ``trim`` only removes spaces)."""
     return F.btrim(_col(c), F.lit(WHITESPACE))
@@ -92,3 +107,17 @@ def local_timestamp(value) -> Column:
     zone, unlike a datetime literal, which Spark reads as an instant.
     """
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def elapsed_micros(start: Column, end: Column) -> Column:
+    """Microseconds from ``start`` to ``end``, both without a time zone.
+
+    Subtracting them gives an exact interval, whereas ``timestamp_diff`` reads both in the session's
+    zone and is off by an hour across a clock change.
+    """
+    gap = end - start
+
+    def part(unit: str, micros: int) -> Column:
+        return (F.extract(F.lit(unit), gap).cast("decimal(20,6)") * F.lit(micros)).cast("long")
+
+    return part("DAY", 86_400_000_000) + part("HOUR", 3_600_000_000) + part("MINUTE", 60_000_000) + part("SECOND", 1_000_000)

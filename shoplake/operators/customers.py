@@ -15,18 +15,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions import sqltext as _q
-from shoplake.functions.text import ci_ai, local_timestamp, month_start, remove_whitespace, ustrip
+from shoplake.functions.text import ci_ai, elapsed_micros, email_key, local_timestamp, month_start, remove_whitespace, ustrip
 from shoplake.operators.components import connected_components
 from shoplake.operators.ordering import with_position, with_running
 from shoplake.session import shared_dir
 from shoplake.sources.tables import latest_purchase_time, read_table
 
-SECONDS_PER_DAY = 86400
+MICROS_PER_DAY = 86_400_000_000
 
 
 def whole_days(start: Column, end: Column) -> Column:
-    """Whole days from ``start`` to ``end`` (floor of elapsed seconds / 86400)."""
-    return F.floor(F.timestamp_diff("SECOND", start, end) / F.lit(SECONDS_PER_DAY)).cast("int")
+    """Whole days from ``start`` to ``end``: elapsed time / 24 hours, rounded down."""
+    return F.floor(elapsed_micros(start, end) / F.lit(MICROS_PER_DAY)).cast("int")
 
 
 def customer_lifetime_value(customer: DataFrame, purchase: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def customer_lifetime_value(customer: DataFrame, purchase: DataFrame) -> DataFra
         F.max("purchase_date").alias("last_order"),
         F.count("purchase_date").alias("_dated"),
     )
-    gap = F.timestamp_diff("SECOND", F.col("first_order"), F.col("last_order")) / F.lit(float(SECONDS_PER_DAY))
+    gap = elapsed_micros(F.col("first_order"), F.col("last_order")) / F.lit(float(MICROS_PER_DAY))
     return per_customer.join(customer.select("customer_id"), "customer_id", "left_semi").select(
         "customer_id",
         "orders",
@@ -179,7 +179,7 @@ def running_customer_spend(purchase: DataFrame) -> DataFrame:
 def customer_email_duplicates(customer: DataFrame) -> DataFrame:
     """Customers whose stripped emails match ignoring case and accents, in groups of 2+."""
     keyed = customer.filter(F.col("email").isNotNull()).select(
-        "customer_id", ci_ai(ustrip(F.col("email"))).alias("_key")
+        "customer_id", email_key(ustrip(F.col("email"))).alias("_key")
     )
     groups = (
         keyed.groupBy("_key")
@@ -237,7 +237,7 @@ def identity_links(customer: DataFrame, card: DataFrame, purchase: DataFrame) ->
         "_num",
     )
     by_email = _star_edges(
-        customer.filter(F.col("email").isNotNull()).select("customer_id", ci_ai(ustrip(F.col("email"))).alias("_em")),
+        customer.filter(F.col("email").isNotNull()).select("customer_id", email_key(ustrip(F.col("email"))).alias("_em")),
         "_em",
     )
     owners = card.select("card_id", F.col("customer_id").alias("_owner"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions import sqltext as _q
 from shoplake.functions.parse import is_decimal_text, is_integer_text
-from shoplake.functions.text import ci_ai, local_timestamp, ustrip
+from shoplake.functions.text import email_key, local_timestamp, ustrip
 from shoplake.operators.ordering import with_position
 from shoplake.schema import (
     DEFAULT_STATUS,
@@ -28,7 +28,7 @@ from shoplake.schema import (
     SCHEMAS,
     TEXT_LIMITS,
 )
-from shoplake.session import fresh_dir
+from shoplake.session import fresh_dir, table_path
 from shoplake.sources.tables import latest_purchase_time, read_table, write_new
 
 
@@ -180,7 +180,7 @@ def apply_product_intake(
     outcome_path = write_new(product_intake(product, raw, as_of), f"{out_dir}/outcome")
     outcome = spark.read.parquet(outcome_path)
     added = outcome.filter(F.col("reason").isNull()).select(*PRODUCT_COLUMNS)
-    write_new(product.select(*PRODUCT_COLUMNS).unionByName(added), f"{out_dir}/shop_product")
+    write_new(product.select(*PRODUCT_COLUMNS).unionByName(added), table_path(out_dir, "shop_product"))
     write_new(outcome.filter(F.col("reason").isNotNull()).select("src_row", "reason"), f"{out_dir}/rejected")
     return outcome.select("src_row", "product_id", "reason")
 
@@ -198,8 +198,8 @@ def signup_checks(raw: DataFrame, stored_emails: DataFrame) -> DataFrame:
     bad email and an email already stored), and ``_long`` (a field over its limit).
     """
     s = raw.select("src_row", *[ustrip(c).alias(c) for c in SIGNUP_FIELDS])
-    s = s.withColumn("_key", ci_ai(F.col("email")))
-    known = stored_emails.select(ci_ai(ustrip(F.col("email"))).alias("_key")).filter(F.col("_key").isNotNull()).distinct()
+    s = s.withColumn("_key", email_key(F.col("email")))
+    known = stored_emails.select(email_key(ustrip(F.col("email"))).alias("_key")).filter(F.col("_key").isNotNull()).distinct()
     s = s.join(known.withColumn("_stored", F.lit(True)), "_key", "left")
     limits = TEXT_LIMITS["shop_customer"]
     too_long = None
@@ -267,7 +267,7 @@ def apply_customer_registration(
     outcome_path = write_new(customer_registration(customer, raw, as_of), f"{out_dir}/outcome")
     outcome = spark.read.parquet(outcome_path)
     added = outcome.filter(F.col("reason").isNull()).select(*CUSTOMER_COLUMNS)
-    write_new(customer.select(*CUSTOMER_COLUMNS).unionByName(added), f"{out_dir}/shop_customer")
+    write_new(customer.select(*CUSTOMER_COLUMNS).unionByName(added), table_path(out_dir, "shop_customer"))
     write_new(outcome.filter(F.col("reason").isNotNull()).select("src_row", "reason"), f"{out_dir}/rejected")
     return outcome.select("src_row", "customer_id", "reason")
 

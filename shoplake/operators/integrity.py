@@ -15,7 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.functions.text import ci_ai
+from shoplake.functions.text import email_key
 from shoplake.schema import (
     BYTE_LIMITS,
     FOREIGN_KEYS,
@@ -101,7 +101,7 @@ def duplicate_key_check(tables: Mapping[str, DataFrame]) -> DataFrame:
         parts.append(dup.select(F.lit(t).alias("table_name"), F.lit("primary_key").alias("rule"), "row_id"))
     for t, col in UNIQUE_EMAILS.items():
         key = PRIMARY_KEYS[t]
-        keyed = tables[t].filter(F.col(col).isNotNull()).select(F.col(key).alias("row_id"), ci_ai(col).alias("_k"))
+        keyed = tables[t].filter(F.col(col).isNotNull()).select(F.col(key).alias("row_id"), email_key(col).alias("_k"))
         shared = keyed.groupBy("_k").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2)
         parts.append(
             keyed.join(shared, "_k", "left_semi").select(

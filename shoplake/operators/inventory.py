@@ -18,7 +18,7 @@ from shoplake.functions.parse import is_integer_text
 from shoplake.functions.text import local_timestamp, ustrip
 from shoplake.operators.ingest import PRODUCT_COLUMNS, first_failure
 from shoplake.operators.ordering import with_previous
-from shoplake.session import fresh_dir
+from shoplake.session import fresh_dir, table_path
 from shoplake.sources.tables import distinct_lines, latest_purchase_time, read_table, write_new
 
 LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
@@ -102,6 +102,28 @@ def sales_stock_decrement(product: DataFrame, deltas: DataFrame) -> DataFrame:
     )
 
 
+def apply_stock_requests(spark: SparkSession, product: DataFrame, requests: DataFrame, out_dir: str) -> DataFrame:
+    """Apply set-stock requests: write the new table ``shop_product`` and the invalid requests below
+    ``out_dir``; return the new product table as written."""
+    checked = check_stock_requests(product, requests)
+    path = write_new(stock_level_update(product, checked), table_path(out_dir, "shop_product"))
+    write_new(checked.filter(F.col("reason").isNotNull()).select("src_row", "reason"), f"{out_dir}/rejected")
+    return spark.read.parquet(path)
+
+
+def apply_stock_deltas(spark: SparkSession, product: DataFrame, deltas: DataFrame, out_dir: str) -> DataFrame:
+    """Apply summed deltas: write the table ``shop_product`` (applied products get their new stock) and the
+    refused products below ``out_dir``; return the per-product outcome."""
+    outcome = spark.read.parquet(write_new(sales_stock_decrement(product, deltas), f"{out_dir}/outcome"))
+    applied = outcome.filter(F.col("outcome") == "applied").select("product_id", F.col("stock_after").alias("_new"))
+    new_product = product.join(applied, "product_id", "left").select(
+        *[F.coalesce("_new", "stock_quantity").alias(c) if c == "stock_quantity" else F.col(c) for c in PRODUCT_COLUMNS]
+    )
+    write_new(new_product, table_path(out_dir, "shop_product"))
+    write_new(outcome.filter(F.col("outcome") != "applied"), f"{out_dir}/refused")
+    return outcome
+
+
 def stock_delta_reconciliation(product: DataFrame, lines: DataFrame, deltas: DataFrame) -> DataFrame:
     """Units on distinct order lines against units recorded as deltas, per product."""
     sold = (
@@ -161,14 +183,12 @@ def low_stock_reorder_list(
 
 
 def stock_level_update_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the set-stock requests: write the new product table and the invalid
-    requests below ``out_dir`` and return the new product table as written."""
-    out_dir = out_dir or fresh_dir(spark, "stock-level-update")
-    product = read_table(spark, root, "shop_product")
-    checked = check_stock_requests(product, read_table(spark, root, "stock_requests"))
-    path = write_new(stock_level_update(product, checked), f"{out_dir}/shop_product")
-    write_new(checked.filter(F.col("reason").isNotNull()).select("src_row", "reason"), f"{out_dir}/rejected")
-    return spark.read.parquet(path)
+    return apply_stock_requests(
+        spark,
+        read_table(spark, root, "shop_product"),
+        read_table(spark, root, "stock_requests"),
+        out_dir or fresh_dir(spark, "stock-level-update"),
+    )
 
 
 def stock_change_log_job(spark: SparkSession, root: str) -> DataFrame:
@@ -177,19 +197,12 @@ def stock_change_log_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_stock_decrement_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Apply summed deltas: write the product table (applied products get their new
-    stock) and the refused products below ``out_dir``; return the per-product outcome."""
-    out_dir = out_dir or fresh_dir(spark, "sales-stock-decrement")
-    product = read_table(spark, root, "shop_product")
-    outcome_path = write_new(sales_stock_decrement(product, read_table(spark, root, "stock_deltas")), f"{out_dir}/outcome")
-    outcome = spark.read.parquet(outcome_path)
-    applied = outcome.filter(F.col("outcome") == "applied").select("product_id", F.col("stock_after").alias("_new"))
-    new_product = product.join(applied, "product_id", "left").select(
-        *[F.coalesce("_new", "stock_quantity").alias(c) if c == "stock_quantity" else F.col(c) for c in PRODUCT_COLUMNS]
+    return apply_stock_deltas(
+        spark,
+        read_table(spark, root, "shop_product"),
+        read_table(spark, root, "stock_deltas"),
+        out_dir or fresh_dir(spark, "sales-stock-decrement"),
     )
-    write_new(new_product, f"{out_dir}/shop_product")
-    write_new(outcome.filter(F.col("outcome") != "applied"), f"{out_dir}/refused")
-    return outcome
 
 
 def stock_delta_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:

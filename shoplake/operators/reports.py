@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions import sqltext as _q
 from shoplake.functions.fold import fold, fold_text
-from shoplake.functions.text import ci_ai, full_name, mask_card, na_if_blank, preview, ustrip
+from shoplake.functions.text import ci_ai, email_key, full_name, mask_card, na_if_blank, preview, ustrip
 from shoplake.operators.ordering import with_position
 from shoplake.sources.tables import distinct_lines, latest_purchase_time, read_table, shop_tables
 
@@ -72,8 +72,8 @@ def product_stock_lookup(product: DataFrame, ids: DataFrame) -> DataFrame:
 
 def customer_email_lookup(customer: DataFrame, emails: DataFrame) -> DataFrame:
     """Customers whose stripped email equals a requested one, ignoring case and accents."""
-    wanted = emails.select(ci_ai(ustrip(F.col("email"))).alias("_key"))
-    stored = customer.withColumn("_key", ci_ai(ustrip(F.col("email"))))
+    wanted = emails.select(email_key(ustrip(F.col("email"))).alias("_key"))
+    stored = customer.withColumn("_key", email_key(ustrip(F.col("email"))))
     return stored.join(wanted, "_key", "left_semi").select("customer_id", "email")
 
 
