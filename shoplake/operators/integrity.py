@@ -111,7 +111,7 @@ def duplicate_key_check(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(parts).distinct()
 
 
-def _missing_parents(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
+def missing_parents(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Distinct non-null child key values with no parent row (usually a small set)."""
     keys = child.filter(F.col(column).isNotNull()).select(F.col(column).alias("_id")).distinct()
     return keys.join(parent.select(F.col(parent_key).alias("_id")), "_id", "left_anti")
@@ -122,7 +122,7 @@ def orphan_reference_check(tables: Mapping[str, DataFrame]) -> DataFrame:
     parts = []
     for child_t, col, parent_t, parent_key, _ in FOREIGN_KEYS:
         child = tables[child_t]
-        missing = _missing_parents(child, col, tables[parent_t], parent_key)
+        missing = missing_parents(child, col, tables[parent_t], parent_key)
         orphans = child.join(missing, child[col] == missing["_id"], "left_semi")
         parts.append(
             orphans.select(

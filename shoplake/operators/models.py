@@ -1,8 +1,8 @@
 """Learned and forecast quantities: order-cancellation scoring and weekly demand.
 
 Features are built with joins and aggregations; the classifier is Spark MLlib's
-distributed logistic regression, and the demand forecast is a per-product trailing
-daily rate, both of which run distributed over the cluster.
+distributed logistic regression, and the demand forecast is a per-product weighted
+weekly average, both of which run distributed over the cluster.
 """
 
 from __future__ import annotations
@@ -115,56 +115,34 @@ def weekly_demand_forecast(
     purchase: DataFrame,
     lines: DataFrame,
     holdout_weeks: int = 4,
-    trailing_weeks: int = 8,
+    half_life_weeks: float = 8.0,
     min_weekly_units: float = 50.0,
-    horizon_end: dt.datetime | None = None,
 ) -> DataFrame:
-    """Forecast units for the last ``holdout_weeks`` weeks with data from earlier weeks.
+    """Forecast units for the last ``holdout_weeks`` full weeks with data from the weeks before them.
 
-    A product's forecast is its average daily rate over the last ``trailing_weeks`` seen
-    weeks, times the days of the forecast week that fall inside the reporting period
-    (which ends at ``horizon_end``, by default the latest purchase time), so a week cut
-    short by the end of the period is forecast for its covered days only.  Products
-    qualify with at least ``min_weekly_units`` units per seen week on average.
+    A product's forecast is its weekly average over all seen weeks, where a week counts half as much as one
+    ``half_life_weeks`` later.  Products qualify with at least ``min_weekly_units`` units per seen week on
+    average.  The latest purchase time only tells whether the last week is full.
     """
     spark = purchase.sparkSession
     weekly = weekly_units(purchase, lines).checkpoint()
-    weeks = weekly.select("week").distinct()
+    latest = purchase.agg(F.max(F.to_date("purchase_date"))).first()[0]
     # The week calendar has one row per week with data: a small, bounded table.
-    held = [r["week"] for r in weeks.orderBy(F.col("week").desc()).limit(holdout_weeks).collect()]
-    if len(held) < holdout_weeks:
+    weeks = sorted(r["week"] for r in weekly.select("week").distinct().collect())
+    weeks = [w for w in weeks if w + dt.timedelta(days=6) <= latest]
+    seen, held = weeks[:-holdout_weeks], weeks[-holdout_weeks:]
+    if not seen:
         return spark.createDataFrame([], "product_id bigint, week date, forecast_units double")
-    first_held = min(held)
-    seen_weeks = weeks.filter(F.col("week") < F.lit(first_held))
-    n_seen = seen_weeks.count()
-    if n_seen == 0:
-        return spark.createDataFrame([], "product_id bigint, week date, forecast_units double")
-    recent = [r["week"] for r in seen_weeks.orderBy(F.col("week").desc()).limit(trailing_weeks).collect()]
-    end = horizon_end or purchase.agg(F.max("purchase_date")).first()[0]
-    seen = weekly.filter(F.col("week") < F.lit(first_held))
-    qualified = (
-        seen.groupBy("product_id")
-        .agg(F.sum("units").alias("_seen_units"))
-        .filter(F.col("_seen_units") / F.lit(float(n_seen)) >= F.lit(min_weekly_units))
-    )
-    rate = (
-        seen.filter(F.col("week").isin(recent))
+    weights = {w: 0.5 ** ((held[0] - w).days / 7 / half_life_weeks) for w in seen}
+    weight = spark.createDataFrame([(w, x / sum(weights.values())) for w, x in weights.items()], "week date, _weight double")
+    rates = (
+        weekly.join(weight, "week")
         .groupBy("product_id")
-        .agg((F.sum("units") / F.lit(7.0 * len(recent))).alias("_daily"))
-    )
-    end_day = end.date() if isinstance(end, dt.datetime) else end
-    held_df = spark.createDataFrame(
-        [(w, max(0, min(7, (end_day - w).days + 1))) for w in held], "week date, covered_days int"
-    )
-    return (
-        qualified.join(rate, "product_id", "left")
-        .crossJoin(held_df)  # holdout_weeks rows
-        .select(
-            "product_id",
-            "week",
-            F.greatest(F.coalesce("_daily", F.lit(0.0)) * F.col("covered_days"), F.lit(0.0)).alias("forecast_units"),
-        )
+        .agg(F.sum("units").alias("_units"), F.sum(F.col("units") * F.col("_weight")).alias("_rate"))
+        .filter(F.col("_units") / F.lit(float(len(seen))) >= F.lit(min_weekly_units))
     )
+    held_weeks = F.explode(F.array(*[F.lit(w) for w in held]))
+    return rates.select("product_id", held_weeks.alias("week"), F.greatest("_rate", F.lit(0.0)).alias("forecast_units"))
 
 
 def order_cancellation_model_job(spark: SparkSession, root: str) -> DataFrame:

@@ -110,8 +110,8 @@ def category_revenue_share(lines: DataFrame, product: DataFrame) -> DataFrame:
         .agg(F.min("category").alias("category"), F.sum("revenue").cast("decimal(20,2)").alias("revenue"))
         .drop("_key")
     )
-    total = per_cat.agg(F.sum("revenue").alias("_all"))
     ranked = with_position(per_cat, [F.col("revenue").desc(), F.col("category").asc_nulls_first()], "rank")
+    total = ranked.agg(F.sum("revenue").alias("_all"))
     return ranked.crossJoin(total).select(  # the total is a single row
         "category",
         "revenue",

@@ -11,13 +11,12 @@ import uuid
 from collections.abc import Mapping
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.functions.text import ci_ai
+from shoplake.functions.text import email_key
 from shoplake.operators.ingest import first_failure
-from shoplake.operators.integrity import range_violation
+from shoplake.operators.integrity import missing_parents, range_violation
 from shoplake.schema import (
     FOREIGN_KEYS,
     PRIMARY_KEYS,
@@ -29,7 +28,10 @@ from shoplake.schema import (
     UNIQUE_EMAILS,
 )
 from shoplake.session import fresh_dir
-from shoplake.sources.tables import read_table, write_new
+from shoplake.sources.tables import distinct_lines, read_or_empty, read_table, write_new
+
+# The export repeats rows of this table, so equal copies of a row count as one.
+COPIED_TABLE = "shop_purchase_item"
 
 
 def row_rule_failure(df: DataFrame, table: str) -> Column:
@@ -44,57 +46,62 @@ def row_rule_failure(df: DataFrame, table: str) -> Column:
     return first_failure(checks)
 
 
-def _row_hash(df: DataFrame) -> Column:
-    return F.xxhash64(*[F.col(c) for c in df.columns])
+def _mark(assessed: DataFrame, column: Column, found: DataFrame, failed: Column, rule: str) -> DataFrame:
+    """Set ``rule`` on rows that no earlier rule refused, whose ``column`` is in ``found._id`` and that meet
+    ``failed``."""
+    joined = assessed.join(found, column == found["_id"], "left")
+    verdict = F.coalesce("rule", F.when(F.col("_id").isNotNull() & failed, F.lit(rule)))
+    return joined.withColumn("rule", verdict).select(*assessed.columns)
 
 
 def assess_rows(table: str, rows: DataFrame, loaded_parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Every input row of ``table`` with ``rule`` = first failed rule (NULL when it loads)
-    and ``copy`` = whether it repeats an earlier identical row that loads instead.
+    """Every input row of ``table`` with ``rule`` = first failed rule (NULL when it loads).
 
-    Order of rules: row rules, key (rows sharing a key but differing are all refused;
-    identical copies load once), email uniqueness (lowest id among otherwise valid rows
-    wins), then references to rows of the parent tables that loaded.
+    Order of rules: row rules, key (rows sharing one are all refused; of order lines, only if they differ),
+    email uniqueness (the lowest id among otherwise valid rows wins), then references to rows of the parent
+    tables that loaded.  Offending keys, emails and references are found first, so that only these few are
+    joined to the rows.
     """
     key = PRIMARY_KEYS[table]
-    assessed = rows.withColumn("rule", row_rule_failure(rows, table)).withColumn("_h", _row_hash(rows))
-    versions = (
-        rows.filter(F.col(key).isNotNull())
-        .groupBy(F.col(key).alias("_k"))
-        .agg(F.count_distinct(_row_hash(rows)).alias("_versions"))
-    )
-    assessed = assessed.join(versions, assessed[key] == versions["_k"], "left").drop("_k")
-    assessed = assessed.withColumn(
-        "rule", F.coalesce(F.col("rule"), F.when(F.col("_versions") > 1, F.lit(f"unique:{key}")))
-    )
+    repeated = rows.groupBy(F.col(key).alias("_id")).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").drop("_n")
+    if table == COPIED_TABLE:
+        versions = rows.join(repeated, rows[key] == repeated["_id"], "left_semi").distinct()
+        repeated = versions.groupBy(F.col(key).alias("_id")).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").drop("_n")
+    assessed = rows.withColumn("rule", row_rule_failure(rows, table))
+    assessed = _mark(assessed, F.col(key), repeated, F.lit(True), f"unique:{key}")
     if table in UNIQUE_EMAILS:
         col = UNIQUE_EMAILS[table]
-        ek = ci_ai(F.col(col))
-        winners = (
-            assessed.filter(F.col("rule").isNull())
-            .groupBy(ek.alias("_ek"))
-            .agg(F.min(key).alias("_winner"))
-        )
-        assessed = assessed.join(winners, ek == winners["_ek"], "left")
-        assessed = assessed.withColumn(
-            "rule",
-            F.coalesce(
-                F.col("rule"),
-                F.when(F.col("_winner").isNotNull() & (F.col("_winner") != F.col(key)), F.lit(f"unique:{col}")),
-            ),
-        ).drop("_ek", "_winner")
+        claims = assessed.filter(F.col("rule").isNull()).groupBy(email_key(col).alias("_id"))
+        claims = claims.agg(F.min(key).alias("_winner"), F.count(F.lit(1)).alias("_n")).filter("_n > 1").drop("_n")
+        assessed = _mark(assessed, email_key(col), claims, F.col("_winner") != F.col(key), f"unique:{col}")
     for child, col, parent, parent_key, _ in FOREIGN_KEYS:
-        if child != table:
-            continue
-        ok = loaded_parents[parent].select(F.col(parent_key).alias(f"_ok_{col}")).distinct()
-        assessed = assessed.join(ok, assessed[col] == ok[f"_ok_{col}"], "left")
-        assessed = assessed.withColumn(
-            "rule",
-            F.coalesce(
-                F.col("rule"), F.when(F.col(col).isNotNull() & F.col(f"_ok_{col}").isNull(), F.lit(f"reference:{col}"))
-            ),
-        ).drop(f"_ok_{col}")
-    return assessed.drop("_versions")
+        if child == table:
+            missing = missing_parents(rows, col, loaded_parents[parent], parent_key)
+            assessed = _mark(assessed, F.col(col), missing, F.lit(True), f"reference:{col}")
+    return assessed
+
+
+def _register(spark: SparkSession, namespace: str, folder: str, reset: bool) -> None:
+    """Register the tables below ``folder``.  With ``reset``, tables of these names are set aside first and
+    dropped once all new ones are registered; if any step fails, they come back."""
+    aside, made = [], []
+    suffix = uuid.uuid4().hex
+    try:
+        for table in STORED_TABLES:
+            name = f"{namespace}.{table}"
+            if reset and spark.catalog.tableExists(name):
+                spark.sql(f"ALTER TABLE {name} RENAME TO {name}_{suffix}")
+                aside.append(name)
+            spark.catalog.createTable(name, path=f"{folder}/{table}", source="parquet")
+            made.append(name)
+    except Exception:
+        for name in made:
+            spark.sql(f"DROP TABLE {name}")
+        for name in aside:
+            spark.sql(f"ALTER TABLE {name}_{suffix} RENAME TO {name}")
+        raise
+    for name in aside:
+        spark.sql(f"DROP TABLE {name}_{suffix}")
 
 
 def shop_store_setup(
@@ -108,8 +115,8 @@ def shop_store_setup(
 
     Loaded and quarantined rows of every table are written below a new folder under
     ``location`` (parents before children, each assessed against the parents that loaded).
-    Only when every write succeeded are the catalog tables dropped (with ``reset``) and
-    re-created over the new folders.  Returns (table_name, loaded_rows, quarantined_rows).
+    Only when every write succeeded are the catalog tables replaced (with ``reset``) by tables
+    over the new folders; a failure leaves the old ones registered.  Returns (table_name, loaded_rows, quarantined_rows).
     """
     run = f"{location.rstrip('/')}/load-{uuid.uuid4().hex}"
     loaded: dict[str, DataFrame] = {}
@@ -120,7 +127,9 @@ def shop_store_setup(
         # rather than computing it twice.  A lost executor recomputes its part from the
         # exports and the parents already written.
         assessed = assess_rows(table, rows, loaded).persist(StorageLevel.MEMORY_AND_DISK)
-        good = assessed.filter(F.col("rule").isNull()).dropDuplicates(["_h"]).select(*SCHEMAS[table].fieldNames())
+        good = assessed.filter(F.col("rule").isNull()).drop("rule")
+        if table == COPIED_TABLE:
+            good = distinct_lines(good)
         bad = assessed.filter(F.col("rule").isNotNull()).select(
             F.lit(table).alias("table_name"), "rule", *SCHEMAS[table].fieldNames()
         )
@@ -134,11 +143,7 @@ def shop_store_setup(
     )
     # Every write succeeded: only now touch the catalog.
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{location.rstrip('/')}/{namespace}.db'")
-    for table in STORED_TABLES:
-        name = f"{namespace}.{table}"
-        if reset:
-            spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.catalog.createTable(name, path=f"{run}/{table}", source="parquet")
+    _register(spark, namespace, run, reset)
     return spark.read.parquet(summary_path)
 
 
@@ -194,12 +199,7 @@ def batch_append_all_or_nothing(
     target counts as an empty table; one that cannot be read stops the job.
     """
     report_path = fresh_dir(spark, "append-violations")
-    try:
-        target = spark.read.schema(SCHEMAS["shop_purchase_item"]).parquet(target_path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        target = spark.createDataFrame([], SCHEMAS["shop_purchase_item"])
+    target = read_or_empty(spark, target_path, "shop_purchase_item")
     write_new(append_violations(batch, target, purchase, product), report_path)
     violations = spark.read.parquet(report_path)
     if violations.limit(1).count() == 0:
@@ -263,9 +263,10 @@ def _store_setup_sql() -> str:
     for table in STORED_TABLES:
         key = PRIMARY_KEYS[table]
         cols = ", ".join(SCHEMAS[table].fieldNames())
+        versions = f"count(DISTINCT ({cols}))" if table == COPIED_TABLE else "count(*)"
         ctes.append(f"{table}_j AS (SELECT *, {_row_rule_sql(table)} AS r0 FROM {table})")
         ctes.append(
-            f"{table}_v AS (SELECT {key} AS k, count(DISTINCT ({cols})) AS versions FROM {table} "
+            f"{table}_v AS (SELECT {key} AS k, {versions} AS versions FROM {table} "
             f"WHERE {key} IS NOT NULL GROUP BY {key})"
         )
         ctes.append(

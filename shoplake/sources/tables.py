@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +28,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def read_or_empty(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read the files of table ``name`` at ``path``.  A missing path is an empty table; files that cannot be
+    read stop the job."""
+    try:
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], SCHEMAS[name])
+
+
 def check_schema(stored: T.StructType, declared: T.StructType, name: str = "table") -> None:
     """Raise SchemaMismatch unless every declared column is stored with its declared type."""
     have = {f.name: f.dataType for f in stored.fields}

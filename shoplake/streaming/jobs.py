@@ -21,8 +21,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shoplake.functions.text import local_timestamp
-from shoplake.operators.ingest import SIGNUP_FIELDS, first_failure, resolve_signups, signup_checks
+from shoplake.operators.ingest import first_failure, resolve_signups, signup_checks
 from shoplake.schema import SCHEMAS, TEXT_LIMITS
+from shoplake.session import table_path as path_of
+from shoplake.sources.tables import distinct_lines, read_or_empty
 
 # The per-key state functions below run in Python workers.  Shipping them by value means
 # executors need pandas and PyArrow, but not this package on their import path.
@@ -177,13 +179,22 @@ def first_arrivals(stream: DataFrame, key: str, target: str, checkpoint: str) ->
 
 
 def incremental_line_load(
-    spark: SparkSession, source_dir: str, table_path: str, checkpoint: str, max_files_per_batch: int | None = 1
+    spark: SparkSession, source_dir: str, table_path: str, checkpoint: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """Append order-line files that arrived in ``source_dir`` since the last run to the line
-    table at ``table_path``, each purchase_item_id once across all runs.  Processed files
-    and loaded ids are recorded in ``checkpoint``; run it on a schedule or after a stop."""
+    """Append order-line files that arrived in ``source_dir`` since the last run to the line table at
+    ``table_path``; run it on a schedule or after a stop.
+
+    ``checkpoint`` records the processed files.  Lines whose id the table already holds, from whatever job,
+    are left out, so a batch that is repeated after a failure adds only what is missing."""
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        stored = read_or_empty(spark, table_path, "shop_purchase_item").select(F.col("purchase_item_id").alias("_id"))
+        new = distinct_lines(batch).join(stored, F.col("purchase_item_id").eqNullSafe(F.col("_id")), "left_anti")
+        new.write.mode("append").parquet(table_path)
+
     lines = arriving(spark, source_dir, "shop_purchase_item", max_files_per_batch)
-    return first_arrivals(lines, "purchase_item_id", table_path, checkpoint)
+    _run(lines.writeStream.foreachBatch(append), checkpoint)
+    return read_or_empty(spark, table_path, "shop_purchase_item")
 
 
 def streaming_line_dedup(spark: SparkSession, source_dir: str, out_path: str, checkpoint: str) -> DataFrame:
@@ -324,7 +335,7 @@ def _first_of_id(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
     """Mark repeats of purchase ids within one block of ids, in arrival order: only the
     first arrival of an id can be accepted; any later one is a duplicate."""
     rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(["_file", "_row"], kind="stable").reset_index(drop=True)
+    rows = rows.sort_values(["_time", "_file", "_row"], kind="stable").reset_index(drop=True)
     block = key[0]
     seen = bytearray(state.get[0]) if state.exists else bytearray(ID_BLOCK // 8)
     rules = []
@@ -342,7 +353,7 @@ def _first_of_id(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
             rules.append("duplicate_id" if repeat else None)
     if block is not None:
         state.update((bytes(seen),))
-    out = rows.drop(columns=["_pre", "_file", "_row", "_block"])
+    out = rows.drop(columns=["_pre", "_time", "_file", "_row", "_block"])
     out["rule"] = rules
     out["accepted"] = [r is None for r in rules]
     yield out[[f.name for f in VALIDATION_OUT.fields]]
@@ -359,7 +370,12 @@ def streaming_purchase_validation(
     known_customers = customer.select("customer_id").distinct().withColumn("_kc", F.lit(True))
     known_cards = card.select("card_id").distinct().withColumn("_kk", F.lit(True))
     checked = (
-        stream.withColumns({"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
+        stream.withColumns(
+            {
+                "_time": F.col("_metadata.file_modification_time"),
+                "_file": F.col("_metadata.file_path"),
+                "_row": F.col("_metadata.row_index"),
+            })
         .join(known_customers, "customer_id", "left")
         .join(known_cards, "card_id", "left")
     )
@@ -374,7 +390,7 @@ def streaming_purchase_validation(
     )
     block = F.floor(F.col("purchase_id") / F.lit(ID_BLOCK)).cast("long")
     checked = checked.withColumns({"_pre": pre, "_block": block}).select(
-        *SCHEMAS["shop_purchase"].fieldNames(), "_pre", "_file", "_row", "_block"
+        *SCHEMAS["shop_purchase"].fieldNames(), "_pre", "_time", "_file", "_row", "_block"
     )
     assessed = checked.groupBy("_block").applyInPandasWithState(
         _first_of_id, VALIDATION_OUT, SEEN_STATE, "append", GroupStateTimeout.NoTimeout
@@ -400,14 +416,6 @@ def streaming_purchase_validation(
 # ---------------------------------------------------------------------------------------
 # Registration from a stream of sign-ups.
 
-ACCEPTED_SCHEMA = T.StructType(
-    [
-        T.StructField("customer_id", T.LongType()),
-        *[T.StructField(c, T.StringType()) for c in SIGNUP_FIELDS],
-        T.StructField("registration_date", T.TimestampNTZType()),
-    ]
-)
-
 
 def streaming_customer_registration(
     stream: DataFrame, customer: DataFrame, as_of, out_dir: str, checkpoint: str
@@ -416,8 +424,9 @@ def streaming_customer_registration(
 
     Each micro-batch is decided by the batch rules, with the e-mails of stored customers
     and of customers accepted in earlier micro-batches counting as taken; within the batch
-    the earliest fully valid request of an e-mail claims it.  The accepted customers of
-    each batch are written to ``out_dir/shop_customer/batch=<id>`` and are themselves the
+    the earliest fully valid request of an e-mail claims it.  The table ``shop_customer`` below
+    ``out_dir`` starts with the stored customers; the accepted ones of each batch get a folder
+    ``batch=<id>`` of their own in it and are themselves the
     record of claimed e-mails, so a claim holds across batches and restarts, a replayed
     batch rewrites only its own folder, and no Python runs per row or key.  New ids are the
     largest stored id plus src_row: unique, never a stored id, and the same after a
@@ -426,13 +435,12 @@ def streaming_customer_registration(
     """
     spark = stream.sparkSession
     last_id = customer.agg(F.coalesce(F.max("customer_id"), F.lit(0)).alias("m")).first()["m"]
-    accepted_dir = f"{out_dir}/shop_customer"
-    # An empty first folder keeps the accepted table readable before any batch ran.
-    spark.createDataFrame([], ACCEPTED_SCHEMA).write.mode("overwrite").parquet(f"{accepted_dir}/batch=-1")
+    customer_dir = path_of(out_dir, "shop_customer")
+    columns = SCHEMAS["shop_customer"].fieldNames()
+    customer.select(*columns).write.mode("overwrite").parquet(f"{customer_dir}/batch=-1")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        earlier = spark.read.parquet(accepted_dir).filter(F.col("batch") < batch_id).select("email")
-        taken = customer.select("email").unionByName(earlier)
+        taken = spark.read.parquet(customer_dir).filter(F.col("batch") < batch_id).select("email")
         decided = resolve_signups(signup_checks(batch, taken)).withColumn(
             "customer_id", F.when(F.col("reason").isNull(), F.lit(last_id) + F.col("src_row"))
         )
@@ -444,7 +452,7 @@ def streaming_customer_registration(
             "email",
             *[F.nullif(F.col(c), F.lit("")).alias(c) for c in ("phone", "address", "city", "state", "zip_code")],
             local_timestamp(as_of).alias("registration_date"),
-        ).write.mode("overwrite").parquet(f"{accepted_dir}/batch={batch_id}")
+        ).write.mode("overwrite").parquet(f"{customer_dir}/batch={batch_id}")
         decided.filter(F.col("reason").isNotNull()).select("src_row", "reason").write.mode("overwrite").parquet(
             f"{out_dir}/rejected/batch={batch_id}"
         )

@@ -61,3 +61,11 @@ def test_local_timestamp_ignores_time_zones(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == value
+
+
+def test_folding_ignores_stored_form_of_accents(spark):
+    from shoplake.functions.fold import fold, fold_text
+
+    rows = spark.createDataFrame([("Café",), ("Café",), ("Καφέ",), ("ΚΑΦΕ",)], "t string")
+    assert [r[0] for r in rows.select(fold(rows["t"])).collect()] == ["cafe", "cafe", "καφε", "καφε"]
+    assert fold_text("CAFÉ") == "cafe"

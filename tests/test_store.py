@@ -94,3 +94,30 @@ def test_dedup_and_clustered_layout(spark):
     parts = spark.read.parquet(f"{out}/c/shop_purchase").select("year", "month").distinct().collect()
     assert [tuple(r) for r in parts] == [(None, None)]  # NULL dates get their own partition
     assert spark.read.parquet(f"{out}/c/shop_purchase").filter(F.col("year").isNull()).count() == 2
+
+
+def test_swapped_nulls_are_different_rows(spark):
+    exports = _exports(spark)
+    exports["shop_purchase_item"] = table(spark, "shop_purchase_item", [])
+    rows = [(1, "A", "B", "a@x.test", None, None, "Rome", None, None, None), (1, "A", "B", "a@x.test", None, None, None, "Rome", None, None)]
+    exports["shop_customer"] = table(spark, "shop_customer", rows)
+    summary = store.shop_store_setup(spark, exports, "shop_swapped", fresh_dir(spark, "store-test"))
+    assert {r["table_name"]: tuple(r)[1:] for r in summary.collect()}["shop_customer"] == (0, 2)
+
+
+def test_failed_registration_keeps_the_old_tables(spark, monkeypatch):
+    location = fresh_dir(spark, "store-test")
+    store.shop_store_setup(spark, _exports(spark), "shop_kept", location)
+    create = type(spark.catalog).createTable
+
+    def fail_on_cards(self, name, *args, **kwargs):
+        if name.endswith("shop_card"):
+            raise RuntimeError("made up for the test")
+        return create(self, name, *args, **kwargs)
+
+    monkeypatch.setattr(type(spark.catalog), "createTable", fail_on_cards)
+    empty = {t: table(spark, t, []) for t in STORED_TABLES}
+    with pytest.raises(RuntimeError):
+        store.shop_store_setup(spark, empty, "shop_kept", location)
+    assert {r["customer_id"] for r in spark.table("shop_kept.shop_customer").collect()} == {1, 4}
+    assert sorted(t.name for t in spark.catalog.listTables("shop_kept")) == sorted(STORED_TABLES)

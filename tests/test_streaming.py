@@ -65,8 +65,8 @@ def test_registration_claims_hold_across_batches(spark):
     res = jobs.streaming_customer_registration(jobs.arriving(spark, src, "customer_signups", 1), stored, as_of, out, ck)
     got = {r["src_row"]: (r["customer_id"], r["reason"]) for r in res.collect()}
     assert got == {1: (11, None), 2: (None, "duplicate_email"), 3: (None, "duplicate_email"), 4: (14, None)}
-    added = spark.read.parquet(f"{out}/shop_customer")
-    assert sorted(r["customer_id"] for r in added.collect()) == [11, 14]
+    added = spark.read.parquet(f"{out}/shop_customer.parquet")
+    assert sorted(r["customer_id"] for r in added.collect()) == [10, 11, 14]
 
 
 def test_purchase_validation_rules_and_repeats(spark):
@@ -111,3 +111,17 @@ def test_daily_revenue_and_overview_take_late_rows(spark):
     live = jobs.streaming_sales_overview(jobs.arriving(spark, src2, "shop_purchase"), out2, ck2).first()
     batch = sales.sales_overview(table(spark, "shop_purchase", rows1 + rows2)).first()
     assert live.asDict() == batch.asDict()
+
+
+def test_line_load_keeps_lines_of_other_jobs(spark):
+    src, out, ck = _dirs(spark, "load")
+
+    def line(i):
+        return (i, 1, 10, 1, money("1.00"), money("1.00"))
+
+    _arrive(spark, out, "shop_purchase_item", [line(1), line(99)])
+    _arrive(spark, src, "shop_purchase_item", [line(1), line(2), line(2)])
+    jobs.incremental_line_load(spark, src, out, ck)
+    _arrive(spark, src, "shop_purchase_item", [line(2), line(3)])
+    loaded = jobs.incremental_line_load(spark, src, out, ck)
+    assert sorted(r["purchase_item_id"] for r in loaded.collect()) == [1, 2, 3, 99]
