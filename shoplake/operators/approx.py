@@ -8,18 +8,22 @@ seed keeps the same purchases however the input is partitioned.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.text import month_start
-from shoplake.operators.sales import line_totals_by_product, normalized_status
-from shoplake.sources.tables import read_table
+from shoplake.operators.sales import normalized_status
+from shoplake.sources.tables import distinct_lines, read_table
 
 # Relative standard deviation of the distinct-count sketch: 1% keeps a 5% error bound
 # five standard deviations away.
 DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile summary: relative rank error about 1 / accuracy.
 QUANTILE_ACCURACY = 10000
+# Counters of the frequent-items sketch.
+TRACKED_ITEMS = 10_000
 
 
 def approx_distinct_buyers_by_month(purchase: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -49,16 +53,20 @@ def approx_order_value_quantiles(purchase: DataFrame, accuracy: int = QUANTILE_A
 def approx_heavy_hitter_products(lines: DataFrame, phi: float = 0.01) -> DataFrame:
     """Products carrying at least ``phi`` of all units sold over distinct lines.
 
-    Units are summed per product with map-side partial aggregation: every task holds one
-    counter per product it sees and spills if needed, and only these partial counters
-    are shuffled.  The counts are exact, which is within any error bound.
+    Every unit goes through a frequent-items sketch, whose size doesn't grow with the number of products.
+    With ``TRACKED_ITEMS`` counters its estimates are at most 0.022 % of all units too high and never
+    too low, so no heavy product is missed.
     """
-    per_product = line_totals_by_product(lines).select("product_id", "units")
-    total = per_product.agg(F.sum("units").alias("_n"))
+    units = distinct_lines(lines.select("purchase_item_id", "product_id", "quantity")).filter(F.col("quantity") > 0)
+    units = units.select("product_id", F.explode(F.sequence(F.lit(1), "quantity")))
+    most = min(TRACKED_ITEMS, math.ceil(1 / phi) + 1)
+    found = units.agg(
+        F.expr(f"approx_top_k(product_id, {most}, {TRACKED_ITEMS})").alias("_top"), F.count(F.lit(1)).alias("_n")
+    )
     return (
-        per_product.crossJoin(total)  # one-row total
-        .filter(F.col("units") >= F.lit(phi) * F.col("_n"))
-        .select("product_id", F.col("units").cast("double").alias("units_estimate"))
+        found.select(F.explode("_top").alias("_found"), "_n")
+        .filter(F.col("_found.count") >= F.lit(phi) * F.col("_n"))
+        .select(F.col("_found.item").alias("product_id"), F.col("_found.count").cast("double").alias("units_estimate"))
     )
 
 
