@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +24,6 @@ from shoplake.session import shared_dir, table_path
 SAMPLE_SIZE = 20_000
 #: Probability of any toxicity from which a document is rejected.
 REJECT_FROM = 0.5
-#: Features that a model uses at most, the ones with the strongest evidence.
-MOST_FEATURES = 600
 _BITS = 20
 #: Features are whole words and word beginnings of these lengths in bytes.
 _BEGINNINGS = (None, 5, 6, 7, 8, 9, 10)
@@ -43,6 +42,23 @@ class SeverityModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - scores[:, None], -50, 50)))
 
 
+@dataclass(frozen=True)
+class Presence:
+    """Which texts (rows) hold which features (columns), as one pair of positions for each one held."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    shape: tuple[int, int]
+
+    def per_text(self, weights: np.ndarray) -> np.ndarray:
+        """Sum of the weights of each text's features."""
+        return np.bincount(self.rows, weights[self.columns], self.shape[0])
+
+    def per_feature(self, values: np.ndarray) -> np.ndarray:
+        """Sum of the values of the texts that hold each feature."""
+        return np.bincount(self.columns, values[self.rows], self.shape[1])
+
+
 def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Feature buckets of every word of every text, with repeats, as (row, bucket)."""
     rows, buckets = [], []
@@ -66,7 +82,7 @@ def _distinct_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 def _telling_features(graded: DataFrame) -> np.ndarray:
     """Features found in toxic texts far more often than chance allows: more than five standard deviations
-    above the expected count.  At most ``MOST_FEATURES``, the strongest ones."""
+    above the expected count.  In ascending order, and at most one for each bucket."""
     rate = graded.agg(F.avg((F.col("grade") > 0).cast("double"))).first()[0] or 0.0
     counts = graded.select(F.explode("features").alias("feature"), (F.col("grade") > 0).cast("int").alias("_toxic"))
     evidence = (F.col("toxic") - F.col("texts") * rate) / F.sqrt(F.col("texts") * rate * (1 - rate) + 1e-9)
@@ -74,19 +90,38 @@ def _telling_features(graded: DataFrame) -> np.ndarray:
         counts.groupBy("feature")
         .agg(F.count(F.lit(1)).alias("texts"), F.sum("_toxic").alias("toxic"))
         .filter((F.col("toxic") > 2) & (evidence > 5))
-        .orderBy(evidence.desc(), "feature")
-        .limit(MOST_FEATURES)
     )
-    return np.array([r["feature"] for r in found.select("feature").collect()], np.int64)
+    return np.sort(found.select("feature").toArrow().column("feature").to_numpy()).astype(np.int64)
+
+
+def _held_features(marked: DataFrame, features: np.ndarray) -> tuple[np.ndarray, Presence]:
+    """The grade of every text, and which of the ``features`` (in ascending order) it holds."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        telling = np.zeros(1 << _BITS, bool)
+        telling[features] = True
+        for batch in batches:
+            lists = batch.column(1)
+            values, bounds = lists.flatten(), np.asarray(lists.offsets)
+            kept = telling[values.to_numpy()]
+            ends = np.concatenate([[0], np.cumsum(kept)])[bounds - bounds[0]].astype(np.int32)
+            held = pa.ListArray.from_arrays(pa.array(ends), values.filter(pa.array(kept)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), held], ["grade", "features"])
+
+    texts = marked.mapInArrow(keep, "grade long, features array<int>").toArrow()
+    lists = texts.column("features")
+    rows = np.repeat(np.arange(len(texts)), pc.list_value_length(lists).to_numpy())
+    columns = np.searchsorted(features, pc.list_flatten(lists).to_numpy())
+    return texts.column("grade").to_numpy().astype(np.int64), Presence(rows, columns, (len(texts), len(features)))
 
 
 def fit_severity(
-    grades: np.ndarray, x: np.ndarray, features: np.ndarray, steps: int = 600, ridge: float = 2.0
+    grades: np.ndarray, held: Presence, features: np.ndarray, steps: int = 600, ridge: float = 2.0
 ) -> SeverityModel:
     """Fit the ordinal regression by accelerated gradient descent on the likelihood of the grades.
 
-    ``grades`` are whole numbers from 0 (harmless); ``x`` tells which texts (rows) hold which of the
-    ``features`` (columns).  Without both harmless and toxic texts there is nothing to learn, and every text
+    ``grades`` are whole numbers from 0 (harmless); ``held`` tells which texts hold which of the
+    ``features``.  Without both harmless and toxic texts there is nothing to learn, and every text
     gets the grade of the only kind known; without any text, 0.
     """
     toxic = grades > 0
@@ -98,27 +133,27 @@ def fit_severity(
     thresholds = -np.log(above / (1 - above))
     weights = np.zeros(len(features))
     # Largest curvature of the likelihood, by a few power iterations; it sets a safe step.
-    v = np.ones(len(features), np.float32)
+    v = np.ones(len(features))
     for _ in range(20 if len(features) else 0):
-        v = x.T @ (x @ v)
+        v = held.per_feature(held.per_text(v))
         v /= np.linalg.norm(v) + 1e-12
-    step = 1 / (0.25 * (np.linalg.norm(x @ v) ** 2 + len(x)) + ridge)
+    step = 1 / (0.25 * (np.linalg.norm(held.per_text(v)) ** 2 + len(grades)) + ridge)
     ahead_w, ahead_t, moment = weights, thresholds, 1.0
     low_end, high_end = grades == 0, grades == top
     for _ in range(steps):
-        score = x @ ahead_w.astype(np.float32)
+        score = held.per_text(ahead_w)
         # P(grade) is the difference of the cumulative curves at the two thresholds around it.
         upper = np.where(high_end, np.inf, ahead_t[np.minimum(grades, top - 1)]) - score
         lower = np.where(low_end, -np.inf, ahead_t[np.maximum(grades - 1, 0)]) - score
         at_upper, at_lower = 1 / (1 + np.exp(-upper.clip(-40, 40))), 1 / (1 + np.exp(-lower.clip(-40, 40)))
         # The slope of log P(grade) in the score is at_upper + at_lower - 1, with 1 and 0 at open ends.
         at_upper, at_lower = np.where(high_end, 1.0, at_upper), np.where(low_end, 0.0, at_lower)
-        slope = (at_upper + at_lower - 1).astype(np.float32)
+        slope = at_upper + at_lower - 1
         width = np.maximum(at_upper - at_lower, 1e-9)
         move = np.zeros(top)
         np.add.at(move, grades[~high_end], (at_upper * (1 - at_upper) / width)[~high_end])
         np.add.at(move, grades[~low_end] - 1, -(at_lower * (1 - at_lower) / width)[~low_end])
-        new_w = ahead_w + step * (x.T @ slope - ridge * ahead_w)
+        new_w = ahead_w + step * (held.per_feature(slope) - ridge * ahead_w)
         new_t = np.sort(ahead_t + step * move)
         next_moment = (1 + np.sqrt(1 + 4 * moment**2)) / 2
         ahead_w = new_w + (moment - 1) / next_moment * (new_w - weights)
@@ -149,18 +184,12 @@ def train_severity_model(
     graded = texts.join(F.broadcast(sample), "_id").select("_grade", "_text")
     marked = graded.mapInArrow(_distinct_features, "grade long, features array<int>").checkpoint()
     features = _telling_features(marked)
-    held = F.array_intersect("features", F.lit(features.tolist()).cast("array<int>"))
-    rows = marked.select("grade", held.alias("features")).toArrow()
-    grades = rows.column("grade").to_numpy().astype(np.int64)
-    column = {f: i for i, f in enumerate(features.tolist())}
-    x = np.zeros((len(grades), len(features)), np.float32)
-    for row, found in enumerate(rows.column("features").to_pylist()):
-        x[row, [column[f] for f in found]] = 1
+    grades, held = _held_features(marked, features)
     toxic = grades > 0
     if grades.max(initial=0) == 1:
-        telling = x.sum(axis=1)
+        telling = held.per_text(np.ones(len(features)))
         grades = toxic + (toxic & (telling > np.median(telling[toxic]))).astype(np.int64)
-    return fit_severity(grades, x, features)
+    return fit_severity(grades, held, features)
 
 
 def score_severity(docs: DataFrame, model: SeverityModel, text_col: str = "text") -> DataFrame:

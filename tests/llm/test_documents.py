@@ -167,6 +167,20 @@ def test_severity_model_finds_held_out_toxic_texts(spark):
     assert toxicity.score_severity(docs, unknown).filter("toxic_probability >= 0.5").count() == 0
 
 
+def test_severity_model_keeps_the_evidence_of_a_rare_language(spark):
+    rnd = random.Random(7)
+    # Made-up words: 150 common insults, each with seven features, and two of a language with few texts.
+    insults = ["".join(rnd.choices("abcdefghij", k=12)) for _ in range(150)]
+    calm = ["".join(rnd.choices("klmnopqrst", k=12)) for _ in range(300)]
+    texts = [rnd.choices(calm, k=10) + rnd.sample(insults, 12) * (i % 5 == 0) for i in range(2000)]
+    texts += [[*rnd.choices(calm, k=10), "uvwxyzuvwxyz", "zyxwvuzyxwvu"] for _ in range(14)]
+    docs = documents(spark, [" ".join(text) for text in texts])
+    labels = [(i, int(i % 5 == 0 or i >= 2000)) for i in range(2012)]
+    model = toxicity.train_severity_model(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+    scored = toxicity.score_severity(docs.filter("doc_id >= 2012"), model).collect()
+    assert len(scored) == 2 and all(r["toxic_probability"] >= 0.5 for r in scored)
+
+
 def test_personal_data_in_odd_texts(spark):
     # Made-up addresses and numbers.
     texts = ["a@b.c+d@e.f 256.1.1.1", "é😀 10.0.0.255", "4111 1111 1111 1111; 4111-1111-1111-1112", "9" * 30_000]
