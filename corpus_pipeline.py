@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, sf_dir), works on all documents that the stage before it kept, and returns
-documents with the same columns; the last one returns where each piece of each document is packed.
+documents with the same columns; the last one returns the packed sequences with their token ids.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shoplake.llm.lines import drop_shared_lines
 from shoplake.llm.mixing import mix_documents
 from shoplake.llm.near_duplicates import near_duplicate_groups
-from shoplake.llm.packing import default_tokenizer, pack_documents
+from shoplake.llm.packing import default_tokenizer, pack_documents, packed_sequences
 from shoplake.llm.toxicity import REJECT_FROM, score_severity, train_severity_model
 from shoplake.session import fresh_dir, table_path
 
@@ -42,8 +42,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places of all documents' pieces in sequences of 4,096 tokens."""
-    return pack_documents(docs, default_tokenizer())
+    """Sequences of at most 4,096 tokens that hold all documents: (sequence_id, n_tokens, doc_ids, ids)."""
+    return packed_sequences(pack_documents(docs, default_tokenizer()))
 
 
 STAGES = [

@@ -129,7 +129,8 @@ def place_pieces(pieces: DataFrame, order: list[str], capacity: int = SEQUENCE_T
     An empty table gives an empty result.
     """
     shared_dir(pieces.sparkSession)
-    pieces = pieces.checkpoint()
+    columns = pieces.columns
+    pieces = pieces.withColumn("_piece", F.monotonically_increasing_id()).checkpoint()
     # One row per length, so at most ``capacity`` rows.
     histogram = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
     runs, ranks, sequence = [], dict.fromkeys(histogram, 0), 0
@@ -143,14 +144,18 @@ def place_pieces(pieces: DataFrame, order: list[str], capacity: int = SEQUENCE_T
     places = pieces.sparkSession.createDataFrame(
         runs, "length long, _from long, _to long, _each long, _sequence long, _offset long"
     )
-    ranked = with_running(pieces, ["length"], order, count_name="_rank").withColumn("_rank", F.col("_rank") - 1)
+    # Only what ranks the pieces is sorted; their other columns, such as token ids, are joined to the places.
+    keys = pieces.select("length", *[c for c in order if c != "length"], "_piece")
+    ranked = with_running(keys, ["length"], [*order, "_piece"], count_name="_rank")
+    ranked = ranked.withColumn("_rank", F.col("_rank") - 1)
     # A few rows for each length and pattern; both are bounded by the capacity, not by the data.
     placed = ranked.join(F.broadcast(places), "length").filter("_rank >= _from and _rank < _to")
-    return placed.select(
-        *pieces.columns,
+    placed = placed.select(
+        "_piece",
         F.expr("_sequence + (_rank - _from) div _each").alias("sequence_id"),
         F.expr("_offset + length * ((_rank - _from) % _each)").alias("offset"),
     )
+    return pieces.join(placed, "_piece").select(*columns, "sequence_id", "offset")
 
 
 def packed_sequences(placed: DataFrame, id_col: str = "doc_id") -> DataFrame:
@@ -170,12 +175,9 @@ def packed_sequences(placed: DataFrame, id_col: str = "doc_id") -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Where each piece of each document goes: (doc_id, start, length, ids_crc32, doc_tokens, sequence_id,
-    offset).  Repeated documents are packed as often as they occur."""
-    pieces = tokenised_pieces(docs, tokenizer_path).withColumn("ids_crc32", F.crc32("ids"))
-    return place_pieces(
-        pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens"), ["doc_id", "start"]
-    )
+    """Each piece of each document with its token ids and its place: (doc_id, start, length, doc_tokens, ids,
+    sequence_id, offset).  Repeated documents are packed as often as they occur."""
+    return place_pieces(tokenised_pieces(docs, tokenizer_path), ["doc_id", "start"])
 
 
 def default_tokenizer() -> str:
@@ -184,5 +186,7 @@ def default_tokenizer() -> str:
 
 
 def packing_job(spark: SparkSession, root: str, tokenizer_path: str | None = None) -> DataFrame:
-    """Pack all documents into sequences of 4,096 tokens."""
-    return pack_documents(spark.read.parquet(table_path(root, "documents")), tokenizer_path or default_tokenizer())
+    """Pack all documents into sequences of 4,096 tokens: the place of each piece, and a checksum of its ids."""
+    docs = spark.read.parquet(table_path(root, "documents"))
+    placed = pack_documents(docs, tokenizer_path or default_tokenizer()).withColumn("ids_crc32", F.crc32("ids"))
+    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

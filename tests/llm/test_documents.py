@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from shoplake.llm import fingerprints, lines, mixing, near_duplicates, packing, personal_data, token_counts, toxicity
 from shoplake.llm.tokenizer import PartEncoder
 
@@ -115,6 +116,23 @@ def test_packed_sequences_hold_every_token_once(spark):
     assert packing.place_pieces(pieces.limit(0), ["doc_id", "start"]).count() == 0
 
 
+def test_the_pipeline_ends_with_the_token_ids_of_all_documents(spark):
+    whole = Tokenizer.from_file(packing.default_tokenizer())
+    texts = made_up_texts(9, 30)
+    sequences = corpus_pipeline.pack(spark, documents(spark, texts), "").collect()
+    found = []
+    for r in sequences:
+        ids = np.frombuffer(r["ids"], np.uint32).tolist()
+        assert len(ids) == r["n_tokens"] <= packing.SEQUENCE_TOKENS
+        for i in r["doc_ids"]:
+            own = whole.encode(texts[i] or "", add_special_tokens=False).ids + [packing.END_ID]
+            assert ids[: len(own)] == own
+            ids = ids[len(own) :]
+            found.append(i)
+        assert not ids
+    assert sorted(found) == list(range(len(texts)))
+
+
 def test_patterns_place_every_piece_within_the_capacity():
     rnd = random.Random(2)
     for _ in range(100):
