@@ -213,6 +213,14 @@ def test_personal_data_in_odd_texts(spark):
     assert hidden == "é😀 [ip]"
 
 
+def test_personal_data_of_rows_without_an_id_of_their_own(spark):
+    # Made-up addresses.
+    rows = [(None, "a@b.c"), (None, "to d@e.f"), (1, "10.0.0.255"), (1, "or 10.0.0.255"), (None, None)]
+    found = personal_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    spans = sorted((r["doc_id"] or 0, [tuple(s) for s in r["verified"]]) for r in found)
+    assert spans == [(0, []), (0, [(0, 0, 5)]), (0, [(3, 0, 8)]), (1, [(0, 1, 10)]), (1, [(3, 1, 13)])]
+
+
 def test_digest_of_a_document_without_lines(spark):
     kept = lines.drop_shared_lines(documents(spark, [None])).select(F.sha2(F.col("text"), 256)).first()[0]
     assert kept == hashlib.sha256(b"").hexdigest()
