@@ -103,13 +103,19 @@ def _candidate_sets(
     possible = (
         classes.join(alone, "set_id", "left")
         .filter(F.coalesce("_alone", F.lit(0)) <= _missing(F.col("n"), percent))
-        .select(F.col("first_id").alias("_id"))
+        .select(F.col("first_id").alias("_id"), "set_id", "set_check")
+        .checkpoint()
     )
     texts = docs.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).alias("_text"))
+    named = shingle_sets(texts.join(possible, "_id", "left_semi"), "_id", "_text", width)
+    # Sets found only in rows without an id have no id to choose a text by.
+    unnamed = shingle_sets(texts.filter("_id IS NULL"), "_id", "_text", width).join(
+        possible.filter("_id IS NULL"), ["set_id", "set_check"], "left_semi"
+    )
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        shingle_sets(texts.join(possible, "_id", "left_semi"), "_id", "_text", width)
-        .select("set_id", "n", "tokens")
+        named.select("set_id", "n", "tokens")
+        .union(unnamed.select("set_id", "n", "tokens"))
         .repartition(partitions, "set_id")
         .dropDuplicates(["set_id"])
         .checkpoint()

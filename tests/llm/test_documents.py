@@ -60,6 +60,20 @@ def test_near_duplicates_equal_the_comparison_of_all_pairs(spark):
     assert near_duplicates.near_duplicate_groups(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_a_text_without_id_links_its_near_copies(spark):
+    words = [f"w{i}" for i in range(200)]
+    first = ["x" if i in (20, 40, 60, 80) else word for i, word in enumerate(words)]
+    second = ["y" if i in (110, 130, 150, 170) else word for i, word in enumerate(words)]
+    rows = [(1, " ".join(first)), (2, " ".join(second)), (3, "something else")]
+    apart = spark.createDataFrame(rows, "doc_id long, text string")
+    linked = spark.createDataFrame([*rows, (None, " ".join(words))], "doc_id long, text string")
+    groups = [
+        {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicate_groups(docs).collect()}
+        for docs in (apart, linked)
+    ]
+    assert groups == [{1: 1, 2: 2, 3: 3}, {1: 1, 2: 1, 3: 3, None: 1}]
+
+
 def test_shared_lines_go_except_in_the_last_document(spark):
     notice = "All rights reserved, every one"
     texts = [f"a\n{notice}\nb", f" {notice.upper()}\t", f"{notice}\n{notice}", "short\nshort", None, ""]
