@@ -235,6 +235,15 @@ def test_personal_data_of_rows_without_an_id_of_their_own(spark):
     assert spans == [(0, []), (0, [(0, 0, 5)]), (0, [(3, 0, 8)]), (1, [(0, 1, 10)]), (1, [(3, 1, 13)])]
 
 
+def test_short_damaged_addresses_are_candidates(spark):
+    # Made-up addresses, two of them damaged on purpose.
+    docs = documents(spark, ["10. 0. 0. 7", "8.8.8:8", "10.0.0.7", "12 34"])
+    found = personal_data.find_candidates(docs).select("id", "kind", "value", "verified").orderBy("id").collect()
+    assert [tuple(r) for r in found] == [
+        (0, 1, "10. 0. 0. 7", False), (1, 1, "8.8.8:8", False), (2, 1, "10.0.0.7", True)
+    ]
+
+
 def test_digest_of_a_document_without_lines(spark):
     kept = lines.drop_shared_lines(documents(spark, [None])).select(F.sha2(F.col("text"), 256)).first()[0]
     assert kept == hashlib.sha256(b"").hexdigest()
