@@ -63,16 +63,8 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def hash_words(
-    texts: pa.Array, separators: bytes = WHITE_SPACE, first_bytes: int | None = None
-) -> tuple[np.ndarray, np.ndarray]:
-    """Hash every word of every text, ignoring the case of A-Z; with ``first_bytes``, only that many
-    bytes from each word's start.
-
-    Returns the hashes in text order and, for n texts, n + 1 offsets into them.  The bytes are
-    handled in blocks that end between words, so memory beyond the result stays bounded.
-    """
-    data, bounds = text_bytes(texts)
+def find_words(data: np.ndarray, bounds: np.ndarray, separators: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every word in the bytes of texts, as :func:`text_bytes` returns them."""
     is_separator = np.zeros(256, bool)
     is_separator[list(separators)] = True
     in_word = ~is_separator[data]
@@ -83,7 +75,14 @@ def hash_words(
     filled = bounds[:-1] < bounds[1:]  # a word never continues into the next text
     first[bounds[:-1][filled]] = in_word[bounds[:-1][filled]]
     last[bounds[1:][filled] - 1] = in_word[bounds[1:][filled] - 1]
-    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first_bytes: int | None = None) -> np.ndarray:
+    """Hash the bytes of each word, ignoring the case of A-Z; with ``first_bytes``, only that many from its start.
+
+    The bytes are handled in blocks that end between words, so memory beyond the result stays bounded.
+    """
     hashes = np.empty(len(starts), np.uint64)
     inverse = pow(int(_BASE), -1, 1 << 64)
     power, back = _powers(int(_BASE), _BLOCK), _powers(inverse, _BLOCK)
@@ -101,7 +100,17 @@ def hash_words(
             b = np.minimum(b, a + first_bytes)
         hashes[i:j] = mix((sums[b] - sums[a]) * back[a] + (b - a).astype(np.uint64))
         i = j
-    return hashes, np.searchsorted(starts, bounds)
+    return hashes
+
+
+def hash_words(
+    texts: pa.Array, separators: bytes = WHITE_SPACE, first_bytes: int | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word of every text (see :func:`hash_spans`) in text order and, for n texts, n + 1 offsets
+    into them."""
+    data, bounds = text_bytes(texts)
+    starts, ends = find_words(data, bounds, separators)
+    return hash_spans(data, starts, ends, first_bytes), np.searchsorted(starts, bounds)
 
 
 def hash_shingles(texts: pa.Array, width: int = 5) -> Iterator[np.ndarray]:
