@@ -146,7 +146,7 @@ def _index(parts: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, ["langs", "words", "keys", "counts", "forward", "backward"])
 
 
-def index_shards(docs: DataFrame, text_col: str, lang_col: str, shard_words: int = SHARD_WORDS) -> DataFrame:
+def index_shards(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
     """One FM-index per shard: (langs, words, keys, counts, forward, backward).
 
     The first four list the distinct words of each language, their hashed keys and their counts; the last two are
@@ -157,7 +157,7 @@ def index_shards(docs: DataFrame, text_col: str, lang_col: str, shard_words: int
         for whole in batches:
             for batch in text_slices(whole, 0):
                 part = _read_words(*batch.columns)
-                if held and held + len(part[0]) > shard_words:
+                if held and held + len(part[0]) > SHARD_WORDS:
                     yield _index(parts)
                     parts, held = [], 0
                 if len(part[0]):

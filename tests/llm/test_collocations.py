@@ -75,8 +75,8 @@ def test_phrases_equal_a_direct_count(spark):
 
 def test_long_documents_and_small_shards(spark):
     rows = made_up_rows(2, 200) + [("new York city " * 3000, "en")]
-    docs = spark.createDataFrame(rows, "text string, lang string").coalesce(1)
-    shards = collocations.index_shards(docs, "text", "lang", shard_words=500).checkpoint()
+    docs = spark.createDataFrame(rows, "text string, lang string").repartition(7)
+    shards = collocations.index_shards(docs, "text", "lang").checkpoint()
     _, counted = collocations.frequent_phrases(shards, 20)
     counts, _ = count_phrases(rows)
     assert shards.count() > 5
