@@ -4,9 +4,10 @@ Documents are dealt into shards, and each shard gets an FM-index over word ids:
 its word sequence and of the reversed one.  A phrase is an interval of both.  Adding a word on either side turns
 one pair of intervals into others, whose sizes are the counts of the longer phrases in the shard.
 
-Phrases grow by one word at a time, on alternating sides, and the counts of all shards are summed after each step.
-A phrase is only extended while it and the part it shares with its extension are frequent in all shards together,
-so rare phrases, most of all there are, never leave their shard.
+Phrases grow by one word at a time, on alternating sides.  After each step the counts of all shards are summed by a
+short hash, which can only raise a sum, and only phrases whose parts were frequent in all shards together are
+extended.  The phrases that are left at the end, few of all there are, then leave their shard with their words and
+get exact counts.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ LONGEST = 5
 LEAST_COUNT = 100
 #: Words that one index holds; a longer document has an index of its own.
 SHARD_WORDS = 1 << 21
+#: Bits of the hash that phrases are first counted by.
+HASH_BITS = 40
 #: Bits of the table that marks frequent phrases.  A crowded table lets more phrases through to the exact counts.
 TABLE_BITS = 26
 
@@ -139,18 +142,19 @@ def _index(parts: list[tuple]) -> pa.RecordBatch:
     sequence = np.insert(np.searchsorted(distinct, keys) + 1, np.flatnonzero(opens), 0)
     counts = np.bincount(sequence, minlength=len(distinct) + 1)
     columns = [
-        *[pa.array([x[first].tolist()], pa.list_(pa.string())) for x in (langs, words)],
-        *[pa.array([x.view(np.int64)], pa.list_(pa.int64())) for x in (distinct, counts[1:])],
+        pa.array(["\n".join([f"{word} {lang}" for word, lang in zip(words[first], langs[first])])]),
+        pa.array([distinct.view(np.int64)], pa.list_(pa.int64())),
+        pa.array([counts[1:].astype(np.int32)], pa.list_(pa.int32())),
         *[pa.array([last_to_first(x, LONGEST - 1).tobytes()], pa.binary()) for x in (sequence, sequence[::-1])],
     ]
-    return pa.RecordBatch.from_arrays(columns, ["langs", "words", "keys", "counts", "forward", "backward"])
+    return pa.RecordBatch.from_arrays(columns, ["words", "keys", "counts", "forward", "backward"])
 
 
 def index_shards(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
-    """One FM-index per shard: (langs, words, keys, counts, forward, backward).
+    """One FM-index per shard: (words, keys, counts, forward, backward).
 
-    The first four list the distinct words of each language, their hashed keys and their counts; the last two are
-    the mappings of both directions."""
+    ``words`` has a line with each distinct word and its language, ``keys`` their hashes and ``counts`` how often they
+    occur; the last two are the mappings of both directions."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
@@ -168,59 +172,78 @@ def index_shards(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
 
     lang = F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN_LANG))
     rows = docs.select(F.col(text_col).cast("string").alias("text"), lang.alias("lang"))
-    schema = "langs array<string>, words array<string>, keys array<long>, counts array<long>"
-    return rows.mapInArrow(build, f"{schema}, forward binary, backward binary")
+    return rows.mapInArrow(
+        build, "words string, keys array<long>, counts array<int>, forward binary, backward binary"
+    )
+
+
+def _grow(batch: pa.RecordBatch, row: int, longest: int, tables: list[np.ndarray]) -> Iterator[tuple]:
+    """The phrases of one index with 2 words, 3 words and so on: (word keys, hashes, counts).
+
+    ``tables`` mark the frequent phrases of each length, or of each but the last."""
+    keys, counts = (batch.column(i)[row].values.to_numpy() for i in (0, 1))
+    keys = np.append(0, keys).view(np.uint64)
+    mappings = tuple(np.frombuffer(batch.column(i)[row].as_buffer(), np.int32) for i in (2, 3))
+    index = PhraseIndex(mappings, np.append(len(mappings[0]) - counts.sum(), counts))
+    phrases = index.single.keep(_marked(tables[0], keys[1:]))
+    for size in range(2, longest + 1):
+        side = size % 2
+        phrases = index.extend(phrases, side)
+        # The part without the word at the other end is new here; the rest was frequent before.
+        part = phrases.words[:, 1:] if side else phrases.words[:, :-1]
+        phrases = phrases.keep(_marked(tables[size - 2], phrase_hashes(keys[part])))
+        if size <= len(tables):
+            phrases = phrases.keep(_marked(tables[size - 1], phrase_hashes(keys[phrases.words])))
+        yield keys[phrases.words], phrase_hashes(keys[phrases.words]), phrases.count
 
 
-def _count_phrases(shards: DataFrame, length: int, frequent: list[Broadcast]) -> DataFrame:
-    """Phrases of ``length`` words whose shorter parts are frequent, with their count in each shard: (keys, hash, n).
-    ``frequent`` marks the frequent phrases of each shorter length."""
+def _hashed_counts(shards: DataFrame, length: int, frequent: list[Broadcast]) -> DataFrame:
+    """Phrases of ``length`` words whose parts are frequent, as (hash, n) in each shard."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = [table.value for table in frequent]
         for batch in batches:
             for row in range(batch.num_rows):
-                keys, counts = (batch.column(i)[row].values.to_numpy() for i in (0, 1))
-                keys = np.append(0, keys).view(np.uint64)
-                mappings = tuple(np.frombuffer(batch.column(i)[row].as_buffer(), np.int32) for i in (2, 3))
-                index = PhraseIndex(mappings, np.append(len(mappings[0]) - counts.sum(), counts))
-                phrases = index.single.keep(_marked(tables[0], keys[1:]))
-                for size in range(2, length + 1):
-                    side = size % 2
-                    phrases = index.extend(phrases, side)
-                    # The part without the word at the other end is new here; the rest was frequent before.
-                    part = phrases.words[:, 1:] if side else phrases.words[:, :-1]
-                    phrases = phrases.keep(_marked(tables[size - 2], phrase_hashes(keys[part])))
-                    if size < length:
-                        phrases = phrases.keep(_marked(tables[size - 1], phrase_hashes(keys[phrases.words])))
-                found = keys[phrases.words]
-                ends = np.arange(0, found.size + 1, length, dtype=np.int32)
-                columns = [pa.ListArray.from_arrays(ends, found.ravel().view(np.int64))]
-                columns += [pa.array(phrase_hashes(found).view(np.int64)), pa.array(phrases.count)]
-                yield pa.RecordBatch.from_arrays(columns, ["keys", "hash", "n"])
+                *_, (_, hashes, counts) = _grow(batch, row, length, [table.value for table in frequent])
+                short = (hashes & np.uint64((1 << HASH_BITS) - 1)).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(short), pa.array(counts)], ["hash", "n"])
 
-    parts = shards.select("keys", "counts", "forward", "backward")
-    return parts.mapInArrow(build, "keys array<long>, hash long, n long")
+    return shards.mapInArrow(build, "hash long, n long")
+
+
+def _exact_counts(shards: DataFrame, frequent: list[Broadcast]) -> DataFrame:
+    """Phrases of all lengths that the tables mark as frequent, as (keys, n) in each shard."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                for keys, _, counts in _grow(batch, row, LONGEST, [table.value for table in frequent]):
+                    ends = np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32)
+                    found = pa.ListArray.from_arrays(ends, keys.ravel().view(np.int64))
+                    yield pa.RecordBatch.from_arrays([found, pa.array(counts)], ["keys", "n"])
+
+    return shards.mapInArrow(build, "keys array<long>, n long")
 
 
 def frequent_phrases(shards: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     """Words (lang, word, key, n, total) and phrases of up to ``LONGEST`` words (keys, n) that occur at least ``least``
     times in all shards together.  ``total`` counts all words of the language; single words are phrases too."""
-    listed = shards.select(F.explode(F.arrays_zip("langs", "words", "keys", "counts")).alias("at")).select("at.*")
-    words = listed.groupBy(F.col("langs").alias("lang"), F.col("words").alias("word")).agg(
-        F.first("keys").alias("key"), F.sum("counts").alias("n")
-    )
-    words = words.checkpoint()
-    totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
-    words = words.filter(F.col("n") >= least)
-    phrases = words.select(F.array("key").alias("keys"), F.col("key").alias("hash"), "n")
-    found, tables = phrases.select("keys", "n"), []
+
+    def summed(counts: DataFrame, *by: str) -> DataFrame:
+        return counts.groupBy(*by).agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+
+    listed = shards.select(F.arrays_zip(F.split("words", "\n").alias("entry"), "keys", F.col("counts").alias("n")).alias("at"))
+    listed = listed.select(F.explode("at").alias("at")).select("at.entry", F.col("at.keys").alias("key"), "at.n")
+    # The language follows the first space, as words hold none.
+    lang = F.expr("substring(entry, locate(' ', entry) + 1)")
+    totals = listed.groupBy(lang.alias("lang")).agg(F.sum("n").alias("total"))
+    words = summed(listed, "entry", "key").checkpoint()
+    tables = [_mark(words.withColumnRenamed("key", "hash"))]
+    parts = shards.select("keys", "counts", "forward", "backward")
     for length in range(2, LONGEST + 1):
-        tables.append(_mark(phrases))
-        counted = _count_phrases(shards, length, tables).groupBy("keys", "hash").agg(F.sum("n").alias("n"))
-        phrases = counted.filter(F.col("n") >= least).checkpoint()
-        found = found.union(phrases.select("keys", "n"))
-    return words.join(totals, "lang"), found
+        tables.append(_mark(summed(_hashed_counts(parts, length, tables), "hash")))
+    phrases = summed(_exact_counts(parts, tables), "keys").checkpoint()
+    found = words.select(F.array("key").alias("keys"), "n").union(phrases)
+    return words.select(lang.alias("lang"), F.substring_index("entry", " ", 1).alias("word"), "key", "n").join(totals, "lang"), found
 
 
 def _without_parts(phrases: DataFrame) -> DataFrame:
