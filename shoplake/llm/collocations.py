@@ -31,7 +31,7 @@ UNKNOWN_LANG = "und"
 LONGEST = 5
 LEAST_COUNT = 100
 #: Words that one index holds; a longer document has an index of its own.
-SHARD_WORDS = 1 << 21
+SHARD_WORDS = 1 << 19
 #: Bits of the hash that phrases are first counted by.
 HASH_BITS = 40
 #: Bits of the table that marks frequent phrases.  A crowded table lets more phrases through to the exact counts.
