@@ -32,23 +32,37 @@ LONGEST = 5
 LEAST_COUNT = 100
 #: Words that one index holds; a longer document has an index of its own.
 SHARD_WORDS = 1 << 19
-#: Bits of the hash that phrases are first counted by.
+#: Phrases of up to so many words are counted by a hash first.  Few longer ones are rare if all their parts are not.
+HASHED_WORDS = 3
+#: Bits of that hash.
 HASH_BITS = 40
+#: Phrases of several shards that a task holds at once to add up their counts.
+HELD_ROWS = 1 << 22
 #: Bits of the table that marks frequent phrases.  A crowded table lets more phrases through to the exact counts.
 TABLE_BITS = 26
 
 
+def stable_order(values: np.ndarray) -> np.ndarray:
+    """The stable sorting order of numbers >= 0, found 16 bits at a time, for which NumPy needs no comparisons."""
+    order = np.argsort((values & 0xFFFF).astype(np.uint16), kind="stable")
+    for shift in range(16, int(values.max(initial=0)).bit_length(), 16):
+        digits = (values >> shift & 0xFFFF).astype(np.uint16)
+        order = order[np.argsort(digits[order], kind="stable")]
+    return order
+
+
 def last_to_first(ids: np.ndarray, depth: int) -> np.ndarray:
     """The last-to-first mapping of a sequence's Burrows-Wheeler transform, its rotations sorted by at least their
     first ``depth`` ids."""
-    rank, length = ids.astype(np.int64), 1
+    rank, length, order = ids.astype(np.int64), 1, stable_order(ids)
     while length < depth:
-        _, rank = np.unique(rank * (rank.max() + 1) + np.roll(rank, -length), return_inverse=True)
+        pairs = rank * (rank.max() + 1) + np.roll(rank, -length)
+        order = stable_order(pairs)
+        pairs = pairs[order]
+        rank[order] = np.cumsum(np.append(False, pairs[1:] != pairs[:-1]))
         length *= 2
-    order = np.argsort(rank, kind="stable")
-    before = ids[order - 1]
     mapping = np.empty(len(ids), np.int32)
-    mapping[np.argsort(before, kind="stable")] = np.arange(len(ids), dtype=np.int32)
+    mapping[stable_order(ids[order - 1])] = np.arange(len(ids), dtype=np.int32)
     return mapping
 
 
@@ -79,7 +93,7 @@ class PhraseIndex:
         positions = np.arange(len(groups)) + np.repeat(phrases.at[side] - ends + phrases.count, phrases.count)
         target = self._mappings[side][positions]
         key = groups * (self._first[-1] + 1) + self._first[target]
-        order = np.argsort(key, kind="stable")
+        order = stable_order(key)
         sorted_key = key[order]
         runs = np.flatnonzero(np.append(True, sorted_key[1:] != sorted_key[:-1])[: len(key)])
         count = np.diff(np.append(runs, len(order)))
@@ -178,9 +192,10 @@ def index_shards(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
 
 
 def _grow(batch: pa.RecordBatch, row: int, longest: int, tables: list[np.ndarray]) -> Iterator[tuple]:
-    """The phrases of one index with 2 words, 3 words and so on: (word keys, hashes, counts).
+    """The phrases of one index with 2 words, 3 words and so on: (word keys, counts).
 
-    ``tables`` mark the frequent phrases of each length, or of each but the last."""
+    ``tables`` mark the frequent phrases of one word, two words and so on; a phrase whose parts of those lengths are
+    not all frequent is left out."""
     keys, counts = (batch.column(i)[row].values.to_numpy() for i in (0, 1))
     keys = np.append(0, keys).view(np.uint64)
     mappings = tuple(np.frombuffer(batch.column(i)[row].as_buffer(), np.int32) for i in (2, 3))
@@ -189,37 +204,62 @@ def _grow(batch: pa.RecordBatch, row: int, longest: int, tables: list[np.ndarray
     for size in range(2, longest + 1):
         side = size % 2
         phrases = index.extend(phrases, side)
-        # The part without the word at the other end is new here; the rest was frequent before.
-        part = phrases.words[:, 1:] if side else phrases.words[:, :-1]
-        phrases = phrases.keep(_marked(tables[size - 2], phrase_hashes(keys[part])))
-        if size <= len(tables):
-            phrases = phrases.keep(_marked(tables[size - 1], phrase_hashes(keys[phrases.words])))
-        yield keys[phrases.words], phrase_hashes(keys[phrases.words]), phrases.count
+        # Only parts with the new word are new.
+        for length in range(min(size - 1, len(tables)), min(size, len(tables)) + 1):
+            part = phrases.words[:, -length:] if side else phrases.words[:, :length]
+            phrases = phrases.keep(_marked(tables[length - 1], phrase_hashes(keys[part])))
+        yield keys[phrases.words], phrases.count
+
+
+def _add_equal(found: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Add up the counts of equal rows, of as many as may be held at once."""
+    held: dict[int, list] = {}
+    rows = 0
+
+    def summed() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for parts in held.values():
+            keys, counts = map(np.concatenate, zip(*parts))
+            order = np.lexsort(keys.T)
+            keys = keys[order]
+            first = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(axis=1)))
+            yield keys[first], np.add.reduceat(counts[order], first)
+
+    for keys, counts in found:
+        if len(keys):
+            held.setdefault(keys.shape[1], []).append((keys, counts))
+            rows += len(keys)
+        if rows > HELD_ROWS:
+            yield from summed()
+            held, rows = {}, 0
+    yield from summed()
 
 
 def _hashed_counts(shards: DataFrame, length: int, frequent: list[Broadcast]) -> DataFrame:
-    """Phrases of ``length`` words whose parts are frequent, as (hash, n) in each shard."""
+    """Phrases of ``length`` words whose parts are frequent, as (hash, n) in each task."""
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in batches:
             for row in range(batch.num_rows):
-                *_, (_, hashes, counts) = _grow(batch, row, length, [table.value for table in frequent])
-                short = (hashes & np.uint64((1 << HASH_BITS) - 1)).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(short), pa.array(counts)], ["hash", "n"])
+                *_, (keys, counts) = _grow(batch, row, length, [table.value for table in frequent])
+                yield phrase_hashes(keys)[:, None] & np.uint64((1 << HASH_BITS) - 1), counts
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for short, counts in _add_equal(hashed(batches)):
+            yield pa.RecordBatch.from_arrays([pa.array(short.ravel().view(np.int64)), pa.array(counts)], ["hash", "n"])
 
     return shards.mapInArrow(build, "hash long, n long")
 
 
 def _exact_counts(shards: DataFrame, frequent: list[Broadcast]) -> DataFrame:
-    """Phrases of all lengths that the tables mark as frequent, as (keys, n) in each shard."""
+    """Phrases of all lengths that the tables do not rule out, as (keys, n) in each task."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                for keys, _, counts in _grow(batch, row, LONGEST, [table.value for table in frequent]):
-                    ends = np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32)
-                    found = pa.ListArray.from_arrays(ends, keys.ravel().view(np.int64))
-                    yield pa.RecordBatch.from_arrays([found, pa.array(counts)], ["keys", "n"])
+        tables = [table.value for table in frequent]
+        rows = ((batch, row) for batch in batches for row in range(batch.num_rows))
+        for keys, counts in _add_equal(found for at in rows for found in _grow(*at, LONGEST, tables)):
+            ends = np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32)
+            found = pa.ListArray.from_arrays(ends, keys.ravel().view(np.int64))
+            yield pa.RecordBatch.from_arrays([found, pa.array(counts)], ["keys", "n"])
 
     return shards.mapInArrow(build, "keys array<long>, n long")
 
@@ -239,7 +279,7 @@ def frequent_phrases(shards: DataFrame, least: int) -> tuple[DataFrame, DataFram
     words = summed(listed, "entry", "key").checkpoint()
     tables = [_mark(words.withColumnRenamed("key", "hash"))]
     parts = shards.select("keys", "counts", "forward", "backward")
-    for length in range(2, LONGEST + 1):
+    for length in range(2, HASHED_WORDS + 1):
         tables.append(_mark(summed(_hashed_counts(parts, length, tables), "hash")))
     phrases = summed(_exact_counts(parts, tables), "keys").checkpoint()
     found = words.select(F.array("key").alias("keys"), "n").union(phrases)
