@@ -55,10 +55,10 @@ def winnow(hashes: np.ndarray, window: int) -> np.ndarray:
 def fingerprint(text: str, k: int = GRAM_CHARS, window: int = WINDOW_GRAMS) -> str:
     """The chosen hashes with their positions in characters, as ``hash@position`` joined by spaces.
 
-    Short texts use shorter runs and windows, an eighth of what they hold, so that they too get several
-    hashes.  Long texts are handled in blocks that overlap by one window, so memory stays bounded.
+    A text shorter than a run is one run.  Short texts use smaller windows, an eighth of what they hold, so that they
+    too get several hashes; whatever a larger window would choose is among them.  Long texts are handled in blocks that overlap by one window, so memory stays bounded.
     """
-    k = min(k, max(1, len(text) // 8))
+    k = min(k, max(1, len(text)))
     window = min(window, max(1, (len(text) - k + 1) // 8))
     chosen: dict[int, int] = {}
     reach = k + window - 2
