@@ -13,10 +13,12 @@ import os
 from collections.abc import Iterator, Mapping
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from shoplake.llm.tokenizer import PartEncoder
 from shoplake.llm.words import text_slices
@@ -85,14 +87,16 @@ def tokenised_pieces(
     """Token ids of every text followed by ``end_id``, cut into pieces of at most ``capacity`` ids:
     (id_col, start, length, doc_tokens, ids).
 
-    ``ids`` are unsigned 32-bit numbers in little-endian bytes.  The tokenizer must ignore case and
+    ``ids`` are unsigned little-endian numbers of 16 bits, or 32 if the vocabulary needs them; :func:`wide_ids` gives
+    32 bits for both.  The tokenizer must ignore case and
     white space and never join letters and punctuation, so that words can be encoded apart; its file must be readable on every executor.  A NULL or empty text
     gives one piece with the end id alone.
     """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PartEncoder(tokenizer_path)
-        end = np.array([end_id], np.uint32).tobytes()
+        kind = np.uint16 if encoder.vocabulary_size <= 1 << 16 else np.uint32
+        width, end = np.dtype(kind).itemsize, np.array([end_id], kind).tobytes()
         for whole in batches:
             for batch in text_slices(whole, 1, _SLICE_BYTES):
                 words = _words(batch.column(1))
@@ -101,7 +105,7 @@ def tokenised_pieces(
                 starts, sizes = encoder.bounds[numbers], np.diff(encoder.bounds)[numbers]
                 ends = np.concatenate([[0], np.cumsum(sizes)])
                 at = np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])
-                ids = encoder.ids[at]
+                ids = encoder.ids.astype(kind)[at]
                 rows, firsts, lengths, totals, data = [], [], [], [], []
                 for row, (a, b) in enumerate(zip(ends[bounds[:-1]].tolist(), ends[bounds[1:]].tolist())):
                     own, total = ids[a:b].tobytes() + end, b - a + 1
@@ -110,7 +114,7 @@ def tokenised_pieces(
                         firsts.append(start)
                         lengths.append(min(capacity, total - start))
                         totals.append(total)
-                        data.append(own[4 * start : 4 * (start + capacity)])
+                        data.append(own[width * start : width * (start + capacity)])
                 columns = [batch.column(0).take(pa.array(rows, pa.int64()))]
                 columns += [pa.array(x, pa.int64()) for x in (firsts, lengths, totals)] + [pa.array(data, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "start", "length", "doc_tokens", "ids"])
@@ -121,6 +125,14 @@ def tokenised_pieces(
     return pieces.withColumnRenamed("id", id_col)
 
 
+@F.pandas_udf(BinaryType())
+def wide_ids(ids: pd.Series, length: pd.Series) -> pd.Series:
+    """Ids of any width as unsigned 32-bit numbers in little-endian bytes."""
+    return pd.Series(
+        [np.frombuffer(x, f"<u{len(x) // n}").astype("<u4").tobytes() for x, n in zip(ids, length)], dtype=object
+    )
+
+
 def place_pieces(pieces: DataFrame, order: list[str], capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` of 1 to ``capacity``.
 
@@ -160,7 +172,7 @@ def place_pieces(pieces: DataFrame, order: list[str], capacity: int = SEQUENCE_T
 
 def packed_sequences(placed: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The sequences themselves from placed pieces that still hold their ``ids``: (sequence_id, n_tokens,
-    doc_ids, ids).  Each holds at most one sequence's worth of tokens."""
+    doc_ids, ids), with ids of 32 bits.  Each holds at most one sequence's worth of tokens."""
     parts = F.sort_array(F.collect_list(F.struct("offset", F.col(id_col).alias("_id"), "ids")))
     return (
         placed.groupBy("sequence_id")
@@ -169,7 +181,7 @@ def packed_sequences(placed: DataFrame, id_col: str = "doc_id") -> DataFrame:
             "sequence_id",
             "n_tokens",
             F.col("_parts._id").alias("doc_ids"),
-            F.aggregate("_parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
+            wide_ids(F.aggregate("_parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)), "n_tokens").alias("ids"),
         )
     )
 
@@ -188,5 +200,5 @@ def default_tokenizer() -> str:
 def packing_job(spark: SparkSession, root: str, tokenizer_path: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 4,096 tokens: the place of each piece, and a checksum of its ids."""
     docs = spark.read.parquet(table_path(root, "documents"))
-    placed = pack_documents(docs, tokenizer_path or default_tokenizer()).withColumn("ids_crc32", F.crc32("ids"))
+    placed = pack_documents(docs, tokenizer_path or default_tokenizer()).withColumn("ids_crc32", F.crc32(wide_ids("ids", "length")))
     return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

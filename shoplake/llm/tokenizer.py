@@ -12,8 +12,8 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-#: Distinct parts remembered before the table starts anew.
-_REMEMBERED = 400_000
+#: Characters and tokens of distinct parts remembered before the table starts anew.
+_REMEMBERED = 5_000_000
 
 
 class PartEncoder:
@@ -32,6 +32,7 @@ class PartEncoder:
         special = {i: t.content for i, t in self._tokenizer.get_added_tokens_decoder().items() if t.special}
         self._split_id, self._split_text = min(special.items(), default=(None, None))
         self._before = before
+        self.vocabulary_size = self._tokenizer.get_vocab_size()
         self._model = self._tokenizer.model
         normalizer = self._tokenizer.normalizer
         self._lower = normalizer is not None and normalizer.normalize_str("A") == "a"
@@ -39,6 +40,7 @@ class PartEncoder:
 
     def _forget(self) -> None:
         self._number: dict[str, int] = {}
+        self._characters = 0
         self.ids, self.bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def whole(self, text: str) -> np.ndarray:
@@ -71,6 +73,7 @@ class PartEncoder:
         for part in apart:
             found.append(self.whole(self._before + part))
             sizes.append([len(found[-1])])
+        self._characters += sum(map(len, parts))
         self._number.update(zip(words + joined + apart, range(len(self._number), len(self._number) + len(parts))))
         self.ids = np.concatenate(found)
         self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(np.concatenate(sizes))])
@@ -78,7 +81,7 @@ class PartEncoder:
     def numbers(self, parts: pa.DictionaryArray) -> np.ndarray:
         """The number of each part, encoding the ones not known yet."""
         values = parts.dictionary.to_pylist()
-        if len(self._number) > _REMEMBERED:
+        if self._characters + len(self.ids) > _REMEMBERED:
             self._forget()
         new = [v for v in values if v not in self._number]
         if new:
