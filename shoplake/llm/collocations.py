@@ -21,6 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoplake.llm.marks import mark, marked
 from shoplake.llm.words import find_words, hash_spans, mix, text_bytes, text_slices
 from shoplake.session import shared_dir, table_path
 
@@ -38,8 +39,6 @@ HASHED_WORDS = 3
 HASH_BITS = 40
 #: Phrases of several shards that a task holds at once to add up their counts.
 HELD_ROWS = 1 << 22
-#: Bits of the table that marks frequent phrases.  A crowded table lets more phrases through to the exact counts.
-TABLE_BITS = 26
 
 
 def stable_order(values: np.ndarray) -> np.ndarray:
@@ -113,23 +112,6 @@ def phrase_hashes(keys: np.ndarray) -> np.ndarray:
     return total
 
 
-def _marked(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    place = hashes & np.uint64((1 << TABLE_BITS) - 1)
-    return (table[place >> np.uint64(5)] >> (place & np.uint64(31)).astype(np.uint32)) & 1 > 0
-
-
-def _mark(frequent: DataFrame) -> Broadcast:
-    """A bit table of fixed size that marks the hashes of frequent phrases, on every executor."""
-    place = F.col("hash").bitwiseAND((1 << TABLE_BITS) - 1)
-    bits = frequent.groupBy(F.shiftright(place, 5).alias("at")).agg(
-        F.bit_or(F.expr("shiftleft(1L, int(hash & 31))")).alias("bits")
-    )
-    found = bits.toArrow()  # at most 2**21 rows
-    table = np.zeros(1 << (TABLE_BITS - 5), np.uint32)
-    table[found["at"].to_numpy()] = found["bits"].to_numpy().astype(np.uint32)
-    return frequent.sparkSession.sparkContext.broadcast(table)
-
-
 def _read_words(texts: pa.Array, langs: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The words of some texts: the key of each word in its language and whether a piece starts with it; then the
     distinct keys with their languages and lower-case words."""
@@ -200,14 +182,14 @@ def _grow(batch: pa.RecordBatch, row: int, longest: int, tables: list[np.ndarray
     keys = np.append(0, keys).view(np.uint64)
     mappings = tuple(np.frombuffer(batch.column(i)[row].as_buffer(), np.int32) for i in (2, 3))
     index = PhraseIndex(mappings, np.append(len(mappings[0]) - counts.sum(), counts))
-    phrases = index.single.keep(_marked(tables[0], keys[1:]))
+    phrases = index.single.keep(marked(tables[0], keys[1:]))
     for size in range(2, longest + 1):
         side = size % 2
         phrases = index.extend(phrases, side)
         # Only parts with the new word are new.
         for length in range(min(size - 1, len(tables)), min(size, len(tables)) + 1):
             part = phrases.words[:, -length:] if side else phrases.words[:, :length]
-            phrases = phrases.keep(_marked(tables[length - 1], phrase_hashes(keys[part])))
+            phrases = phrases.keep(marked(tables[length - 1], phrase_hashes(keys[part])))
         yield keys[phrases.words], phrases.count
 
 
@@ -277,10 +259,10 @@ def frequent_phrases(shards: DataFrame, least: int) -> tuple[DataFrame, DataFram
     lang = F.expr("substring(entry, locate(' ', entry) + 1)")
     totals = listed.groupBy(lang.alias("lang")).agg(F.sum("n").alias("total"))
     words = summed(listed, "entry", "key").checkpoint()
-    tables = [_mark(words.withColumnRenamed("key", "hash"))]
+    tables = [mark(words, "key")]
     parts = shards.select("keys", "counts", "forward", "backward")
     for length in range(2, HASHED_WORDS + 1):
-        tables.append(_mark(summed(_hashed_counts(parts, length, tables), "hash")))
+        tables.append(mark(summed(_hashed_counts(parts, length, tables), "hash"), "hash"))
     phrases = summed(_exact_counts(parts, tables), "keys").checkpoint()
     found = words.select(F.array("key").alias("keys"), "n").union(phrases)
     return words.select(lang.alias("lang"), F.substring_index("entry", " ", 1).alias("word"), "key", "n").join(totals, "lang"), found

@@ -25,9 +25,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.llm.marks import mark, marked
 from shoplake.llm.words import hash_shingles, text_slices
 from shoplake.operators.components import connected_components
 from shoplake.session import shared_dir, table_path
@@ -46,16 +49,22 @@ def _fingerprint(tokens: np.ndarray) -> tuple[int, int]:
     return int.from_bytes(digest[:8], "little", signed=True), int.from_bytes(digest[8:], "little", signed=True)
 
 
-def shingle_sets(docs: DataFrame, id_col: str, text_col: str, width: int, share: float = 1.0) -> DataFrame:
+def shingle_sets(
+    docs: DataFrame, id_col: str, text_col: str, width: int, share: float = 1.0, wanted: Broadcast | None = None
+) -> DataFrame:
     """One row per document: (id, n, set_id, set_check, tokens).
 
     ``n`` is the number of distinct shingles, ``set_id`` and ``set_check`` identify the set, and
-    ``tokens`` holds the hashed shingles of the lowest ``share`` of the hash space.
+    ``tokens`` holds the hashed shingles of the lowest ``share`` of the hash space.  With ``wanted``, a table of
+    marked ids, other documents are left out, rows without an id too.
     """
     limit = np.uint64(min(int(share * 2**64), 2**64 - 1))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
+            if wanted:
+                whole = whole.filter(pc.is_valid(whole.column(0)))
+                whole = whole.filter(pa.array(marked(wanted.value, whole.column(0).to_numpy().view(np.uint64))))
             for batch in text_slices(whole, 1):
                 n, first, second, tokens = [], [], [], []
                 for shingles in hash_shingles(batch.column(1), width):
@@ -106,8 +115,9 @@ def _candidate_sets(
         .select(F.col("first_id").alias("_id"), "set_id", "set_check")
         .checkpoint()
     )
+    # The tasks that read the texts pick those of possible sets themselves, so no text is moved.
+    named = shingle_sets(docs, id_col, text_col, width, wanted=mark(possible, "_id"))
     texts = docs.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).alias("_text"))
-    named = shingle_sets(texts.join(possible, "_id", "left_semi"), "_id", "_text", width)
     # Sets found only in rows without an id have no id to choose a text by.
     unnamed = shingle_sets(texts.filter("_id IS NULL"), "_id", "_text", width).join(
         possible.filter("_id IS NULL"), ["set_id", "set_check"], "left_semi"

@@ -120,7 +120,7 @@ def test_packed_sequences_hold_every_token_once(spark):
     pieces = packing.tokenised_pieces(documents(spark, texts), path, capacity=256)
     placed = packing.place_pieces(pieces, ["doc_id", "start"], capacity=256)
     found = defaultdict(dict)
-    for r in placed.collect():
+    for r in placed.withColumn("ids", packing.wide_ids("ids", "length")).collect():
         found[r["doc_id"]][r["start"]] = np.frombuffer(r["ids"], np.uint32).tolist()
     for i, text in enumerate(texts):
         ids = [x for _, part in sorted(found[i].items()) for x in part]
@@ -247,3 +247,39 @@ def test_short_damaged_addresses_are_candidates(spark):
 def test_digest_of_a_document_without_lines(spark):
     kept = lines.drop_shared_lines(documents(spark, [None])).select(F.sha2(F.col("text"), 256)).first()[0]
     assert kept == hashlib.sha256(b"").hexdigest()
+
+
+def test_rows_with_one_id_lose_only_their_own_lines(spark):
+    notice = "All rights reserved, every one"
+    rows = [(1, f"{notice}\nkept a"), (1, f"kept b\n{notice}"), (2, notice), (3, f"x\n{notice}"), (None, notice)]
+    found = lines.drop_shared_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r["text"] for r in found) == sorted(["kept a", "kept b", "", f"x\n{notice}", notice])
+
+
+def test_long_texts_take_time_in_proportion_to_their_length(spark):
+    # Made-up addresses, one a line; the second text would take hours if the work grew with the square of its length.
+    def text(count):
+        return "\n".join(f"line {i} of a long log wrote to user{i}@example.org from 10.0.{i % 256}.1" for i in range(count))
+
+    docs = spark.createDataFrame([(1, text(50)), (2, text(50)), (3, text(60_000))], "doc_id long, text string")
+    found = {r["doc_id"]: r for r in lines.drop_shared_lines(docs, min_docs=2).collect()}
+    assert found[1]["text"] == "" and found[3]["n_dropped"] == 0 and found[3]["text"] == text(60_000)
+    spans = {r["doc_id"]: r["verified"] for r in personal_data.personal_data(docs).collect()}[3]
+    assert len(spans) == 120_000
+    whole = text(60_000)
+    assert whole[spans[-1]["start"] : spans[-1]["stop"]] == f"10.0.{59_999 % 256}.1"
+
+
+def test_fingerprints_share_a_hash_of_every_long_common_passage():
+    rnd = random.Random(6)
+    reach = fingerprints.GRAM_CHARS + fingerprints.WINDOW_GRAMS - 1
+
+    def hashes(text):
+        return {part.split("@")[0] for part in fingerprints.fingerprint(text).split()}
+
+    for _ in range(400):
+        shared = "".join(rnd.choices("abcdefgh ", k=rnd.randint(reach, 120)))
+        a, b = ("".join(rnd.choices("ijklmn", k=rnd.randint(0, 300))) for _ in range(2))
+        assert hashes(a + shared) & hashes(shared + b)
+    whole = "".join(rnd.choices("abcdefgh ", k=200))
+    assert hashes(whole[:94]) & hashes(whole)
