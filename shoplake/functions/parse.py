@@ -36,5 +36,6 @@ def parse_integer(c: Column) -> Column:
 
 def text_sign(c: Column) -> Column:
     """-1, 0 or 1 for well-formed numeric text, also when the value overflows any type."""
-    as_double = c.try_cast("double")
-    return F.signum(as_double)
+    # Tiny numbers such as 1e-400 would be zero as a double, so the digits before any exponent decide.
+    digits = F.regexp_extract(c, r"^[^eE]*", 0)
+    return F.when(~digits.rlike("[1-9]"), 0).when(c.startswith("-"), -1).when(c.isNotNull(), 1)

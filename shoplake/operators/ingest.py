@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions import sqltext as _q
-from shoplake.functions.parse import is_decimal_text, is_integer_text
+from shoplake.functions.parse import is_decimal_text, is_integer_text, text_sign
 from shoplake.functions.text import email_key, local_timestamp, ustrip
 from shoplake.operators.ordering import with_position
 from shoplake.schema import (
@@ -111,9 +111,9 @@ def validate_products(raw: DataFrame) -> DataFrame:
     stock_ok = is_integer_text(F.col("_stock"))
     # The cast rounds half away from zero, once.
     price_cents = F.when(price_ok, F.col("_price").try_cast("decimal(38,2)"))
-    price_sign = F.when(price_ok, F.signum(F.col("_price").try_cast("double")))
+    price_sign = F.when(price_ok, text_sign(F.col("_price")))
     stock_exact = F.when(stock_ok, F.col("_stock").try_cast("decimal(38,0)"))
-    stock_sign = F.when(stock_ok, F.signum(F.col("_stock").try_cast("double")))
+    stock_sign = F.when(stock_ok, text_sign(F.col("_stock")))
     s = s.withColumns(
         {
             "_price_cents": price_cents,

@@ -38,6 +38,14 @@ def _slices(df: DataFrame, order: Sequence[str | Column], slices: int | None) ->
     return ranged.withColumn(_SLICE, F.spark_partition_id()).checkpoint()
 
 
+def _with_carries(local: DataFrame, carries: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Rows with the carries of their slice and group; rows with NULL in the group columns form groups like others."""
+    keys = {c: f"__carry_key_{i}" for i, c in enumerate([_SLICE, *group])}
+    carries = carries.withColumnsRenamed(keys)
+    same = [local[c].eqNullSafe(carries[key]) for c, key in keys.items()]
+    return local.join(carries, same).drop(*keys.values())
+
+
 def with_position(
     df: DataFrame, order: Sequence[str | Column], name: str = "position", slices: int | None = None
 ) -> DataFrame:
@@ -114,7 +122,7 @@ def with_running(
         *[F.sum(f"__tot_{k}").over(before).alias(f"__carry_{k}") for k in sums],
         F.sum("__tot_n").over(before).alias("__carry_n"),
     )
-    out = local.join(carries, [_SLICE, *group_cols])
+    out = _with_carries(local, carries, group_cols)
     results = {
         k: F.col(f"__loc_{k}") + F.coalesce(F.col(f"__carry_{k}"), F.lit(0)).cast(local.schema[f"__loc_{k}"].dataType)
         for k in sums
@@ -149,7 +157,7 @@ def with_previous(
     carries = last_in_slice.select(
         _SLICE, *group_cols, F.lag("__last").over(Window.partitionBy(*group_cols).orderBy(_SLICE)).alias("__carry")
     )
-    out = local.join(carries, [_SLICE, *group_cols])
+    out = _with_carries(local, carries, group_cols)
     return out.withColumn(name, F.when(F.col("__first"), F.col("__carry")).otherwise(F.col("__prev"))).drop(
         _SLICE, "__prev", "__first", "__ord", "__carry"
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from shoplake.functions.fold import fold, fold_text
-from shoplake.functions.parse import parse_decimal, parse_integer
+from shoplake.functions.parse import parse_decimal, parse_integer, text_sign
 from shoplake.functions.text import ci_ai, mask_card, preview, remove_whitespace, ustrip
 
 
@@ -69,3 +69,9 @@ def test_folding_ignores_stored_form_of_accents(spark):
     rows = spark.createDataFrame([("Café",), ("Café",), ("Καφέ",), ("ΚΑΦΕ",)], "t string")
     assert [r[0] for r in rows.select(fold(rows["t"])).collect()] == ["cafe", "cafe", "καφε", "καφε"]
     assert fold_text("CAFÉ") == "cafe"
+
+
+def test_the_sign_of_numbers_too_small_for_a_double(spark):
+    signs = {"-1e-400": -1, "-0": 0, "-0.00e9": 0, "1e-400": 1, "+.5": 1, "-.5": -1, "0e5": 0, None: None}
+    rows = spark.createDataFrame([(text,) for text in signs], "text string")
+    assert {r["text"]: r["sign"] for r in rows.withColumn("sign", text_sign(F.col("text"))).collect()} == signs

@@ -87,3 +87,12 @@ def test_ranks_stable_on_shuffled_input(spark):
     assert got == expected
     pos = {r["id"]: r["p"] for r in with_position(shuffled, ["t", "id"], "p", 6).collect()}
     assert pos == {row[0]: i + 1 for i, row in enumerate(sorted(rows, key=lambda r: (r[2], r[0])))}
+
+
+@pytest.mark.parametrize("slices", [1, 3])
+def test_rows_without_a_group_form_a_group(spark, slices):
+    df = spark.createDataFrame([(1, None, 5), (2, None, 6), (3, 7, 8)], "id long, g long, v int")
+    running = with_running(df, ["g"], ["id"], sums={"cum": "v"}, count_name="n", slices=slices).collect()
+    assert {r["id"]: (r["cum"], r["n"]) for r in running} == {1: (5, 1), 2: (11, 2), 3: (8, 1)}
+    before = with_previous(df, ["g"], ["id"], "v", "prev", slices).collect()
+    assert {r["id"]: r["prev"] for r in before} == {1: None, 2: 5, 3: None}
