@@ -205,3 +205,66 @@ def test_status_variants_merge_and_null_stays(spark):
     )
     got = {r["status"]: (r["orders"], r["revenue"], r["share_of_orders"]) for r in sales.order_status_breakdown(purchases).collect()}
     assert got == {"completed": (3, Decimal("6.00"), 0.75), None: (1, Decimal("4.00"), 0.25)}
+
+
+def test_product_lookup_of_unknown_and_repeated_ids(spark):
+    products = table(spark, "shop_product", [(i, f"P{i}", None, money("1.00"), i, None, None) for i in (1, 2, 3)])
+    ids = spark.createDataFrame([(2,), (2,), (3,), (99,), (None,)], "product_id long")
+    found = reports.product_stock_lookup(products, ids).collect()
+    assert sorted(map(tuple, found)) == [(2, "P2", 2), (3, "P3", 3)]
+
+
+def test_email_lookup_ignores_case_accents_and_white_space(spark):
+    emails = spark.createDataFrame([(" ZOE@example.test\t",), ("zoë@example.test",), ("nobody@example.test",), (None,)], "email string")
+    assert sorted(map(tuple, reports.customer_email_lookup(_customers(spark), emails).collect())) == [(1, "zoe@example.test")]
+
+
+def _orders(spark):
+    """Orders of known and unknown customers and cards, one without a date."""
+    orders = [(10, 1, 1, ts("2024-01-01 08:00:00"), money("5.00"), "completed"), (11, 1, 2, None, money("7.00"), None)]
+    orders += [(12, 1, 99, ts("2024-01-02 08:00:00"), money("9.00"), "shipped"), (13, 77, 1, None, money("1.00"), None)]
+    orders += [(14, 4, 1, ts("2024-01-03 08:00:00"), money("2.50"), "pending")]
+    # Made-up card numbers.
+    cards = [(1, 1, "4111 1111 1111 1234", "Z", 1, 2030, "Visa"), (2, 3, "987", "A", 1, 2030, "amex")]
+    return table(spark, "shop_purchase", orders), table(spark, "shop_card", cards)
+
+
+def test_purchase_history_needs_a_known_customer_and_card(spark):
+    purchases, cards = _orders(spark)
+    rows = reports.customer_purchase_history(_customers(spark), purchases, cards).collect()
+    assert [(r["purchase_id"], r["customer_id"], r["last_name"]) for r in rows] == [
+        (14, 4, None), (10, 1, "Östberg"), (11, 1, "Östberg")  # newest first, without a date last
+    ]
+    assert rows[1]["masked_card"].endswith("1234") and "4111" not in rows[1]["masked_card"]
+    assert rows[1]["purchase_day"] == "2024-01-01" and rows[2]["purchase_day"] is None
+    one = reports.customer_purchase_history(_customers(spark), purchases, cards, customer_id=1).collect()
+    assert [r["purchase_id"] for r in one] == [10, 11]
+
+
+def test_spend_counts_the_orders_of_the_history(spark):
+    rows = reports.customer_spend_summary(_customers(spark), *_orders(spark)).collect()
+    found = {r["customer_id"]: (r["customer_name"], r["total_purchases"], r["total_spent"]) for r in rows}
+    assert found == {1: ("ZOË ÖSTBERG", 2, money("12.00")), 4: (None, 1, money("2.50"))}
+
+
+def test_orders_count_repeated_lines_once(spark):
+    purchases, _ = _orders(spark)
+    lines = [(i, order, 1, 1, money("1.00"), money("1.00")) for i, order in ((1, 10), (1, 10), (2, 10), (3, 13), (4, 55))]
+    found = reports.order_line_summary(_customers(spark), purchases, table(spark, "shop_purchase_item", lines)).collect()
+    assert [(r["purchase_id"], r["customer"], r["items_in_order"]) for r in found] == [(10, "Zoë Östberg", 2)]
+
+
+def test_stock_of_products_without_category_or_price(spark):
+    rows = [(1, "A", None, money("1.00"), 5, "Toys", None), (2, "B", None, None, -2, "TOYS", None), (3, "C", None, None, 1, None, None)]
+    found = reports.category_stock_summary(table(spark, "shop_product", rows)).collect()
+    assert [(r["category"], r["product_count"], r["total_stock"]) for r in found] == [(None, 1, 1), ("TOYS", 2, 3)]
+    assert found[0]["avg_price"] is None and found[1]["avg_price"] == 1
+
+
+def test_row_counts_of_all_tables(spark):
+    purchases, cards = _orders(spark)
+    tables = {name: table(spark, name, []) for name in ("shop_staff", "shop_product")}
+    lines = [(1, 10, 1, 1, money("1.00"), money("1.00"))] * 2 + [(2, 10, 1, 1, money("1.00"), money("1.00"))]
+    tables |= {"shop_customer": _customers(spark), "shop_card": cards, "shop_purchase": purchases}
+    tables["shop_purchase_item"] = table(spark, "shop_purchase_item", lines)
+    assert tuple(reports.table_row_counts(tables).first()) == (4, 2, 0, 0, 5, 2)
