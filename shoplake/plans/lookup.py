@@ -17,8 +17,8 @@ from shoplake.schema import SCHEMAS
 from shoplake.session import fresh_dir
 from shoplake.sources.tables import read_table
 
-#: Bits of each column's share number: shares hold about 0.4 percent of the rows.
-SHARE_BITS = 8
+#: Bits of each column's share number: 64 shares of each, enough for some thousand files.
+SHARE_BITS = 6
 
 
 def _share(value: Column, bounds: list) -> Column:
