@@ -31,20 +31,20 @@ def _whole_number(text, low: int, high: int):
     return F.when(value.between(F.lit(low), F.lit(high)), value)
 
 
+def parse_stock_requests(requests: DataFrame) -> DataFrame:
+    """Set-stock requests with ``product_id`` and ``new_stock`` as numbers, NULL where the text is none."""
+    return requests.select(
+        "src_row",
+        _whole_number(ustrip("product_id"), LONG_MIN, LONG_MAX).cast("long").alias("product_id"),
+        _whole_number(ustrip("new_stock"), INT_MIN, INT_MAX).cast("int").alias("new_stock"),
+    )
+
+
 def check_stock_requests(product: DataFrame, requests: DataFrame) -> DataFrame:
     """Every set-stock request with parsed ``product_id`` and ``new_stock`` and the first
     failed check as ``reason`` (NULL for a valid request)."""
-    s = requests.select(
-        "src_row", ustrip("product_id").alias("_pid_text"), ustrip("new_stock").alias("_stock_text")
-    )
-    s = s.withColumns(
-        {
-            "product_id": _whole_number(F.col("_pid_text"), LONG_MIN, LONG_MAX).cast("long"),
-            "new_stock": _whole_number(F.col("_stock_text"), INT_MIN, INT_MAX).cast("int"),
-        }
-    )
     stored = product.select("product_id").withColumn("_known", F.lit(True))
-    s = s.join(stored, "product_id", "left")
+    s = parse_stock_requests(requests).join(stored, "product_id", "left")
     reason = first_failure(
         [
             ("bad_product_id", F.col("product_id").isNull()),
@@ -56,10 +56,13 @@ def check_stock_requests(product: DataFrame, requests: DataFrame) -> DataFrame:
     return s.select("src_row", "product_id", "new_stock", reason.alias("reason"))
 
 
-def stock_level_update(product: DataFrame, checked: DataFrame) -> DataFrame:
-    """The product table after applying valid requests: the last one per product wins."""
+def stock_level_update(product: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The product table after applying parsed requests: the last one per product with a stock of 0 or more wins.
+
+    Requests are reduced to one per product before they meet the table, where those of unknown products drop out.
+    """
     last = (
-        checked.filter(F.col("reason").isNull())
+        parsed.filter(F.col("product_id").isNotNull() & (F.col("new_stock") >= 0))
         .groupBy("product_id")
         .agg(F.max_by("new_stock", "src_row").alias("_new"))
     )
@@ -106,7 +109,7 @@ def apply_stock_requests(spark: SparkSession, product: DataFrame, requests: Data
     """Apply set-stock requests: write the new table ``shop_product`` and the invalid requests below
     ``out_dir``; return the new product table as written."""
     checked = check_stock_requests(product, requests)
-    path = write_new(stock_level_update(product, checked), table_path(out_dir, "shop_product"))
+    path = write_new(stock_level_update(product, parse_stock_requests(requests)), table_path(out_dir, "shop_product"))
     write_new(checked.filter(F.col("reason").isNotNull()).select("src_row", "reason"), f"{out_dir}/rejected")
     return spark.read.parquet(path)
 

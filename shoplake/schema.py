@@ -1,6 +1,6 @@
 """Declared schemas and rules of the shop tables, kept as data.
 
-The six stored tables and the four request tables are described once here; scans,
+The six stored tables, the four request tables and the two warehouse records are described once here; scans,
 integrity checks, ingest and the store setup all read their rules from this module.
 """
 
@@ -109,7 +109,22 @@ STOCK_DELTAS = _struct(
     ("quantity", T.IntegerType()),
 )
 
-# Table name -> declared schema, for the stored tables and the request batches.
+LINE_DISPATCHES = _struct(
+    ("dispatch_id", T.LongType()),
+    ("purchase_item_id", T.LongType()),
+    ("quantity", T.IntegerType()),
+    ("dispatched_at", T.TimestampNTZType()),
+    ("delivered_at", T.TimestampNTZType()),
+)
+
+STOCK_RECEIPTS = _struct(
+    ("receipt_id", T.LongType()),
+    ("product_id", T.LongType()),
+    ("quantity", T.IntegerType()),
+    ("received_at", T.TimestampNTZType()),
+)
+
+# Table name -> declared schema, for the stored tables, the request batches and the warehouse records.
 SCHEMAS: dict[str, T.StructType] = {
     "shop_customer": CUSTOMER,
     "shop_card": CARD,
@@ -121,6 +136,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "customer_signups": CUSTOMER_SIGNUPS,
     "stock_requests": STOCK_REQUESTS,
     "stock_deltas": STOCK_DELTAS,
+    "line_dispatches": LINE_DISPATCHES,
+    "stock_receipts": STOCK_RECEIPTS,
 }
 
 # The six stored tables, parents before children.

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Mapping
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,16 +56,45 @@ def check_schema(stored: T.StructType, declared: T.StructType, name: str = "tabl
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+def _merged_schema(spark: SparkSession, paths: list[str]) -> T.StructType | None:
+    """The schema that all files below ``paths`` share; None when a column has several types."""
+    try:
+        return spark.read.option("mergeSchema", True).parquet(*paths).schema
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        return None
+
+
+def _check_files(spark: SparkSession, files: list[str], declared: T.StructType, name: str) -> None:
+    """Halve a list of files that do not fit the declared schema until one is left, and name it."""
+    while len(files) > 1:
+        half = files[: len(files) // 2]
+        try:
+            merged = _merged_schema(spark, half)
+            fits = merged is not None
+            if fits:
+                check_schema(merged, declared, name)
+        except SchemaMismatch:
+            fits = False
+        files = files[len(half) :] if fits else half
+    check_schema(spark.read.parquet(files[0]).schema, declared, f"{name} ({files[0]})")
+
+
 def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table after checking its stored schema against the declared one.
+    """Read one table after checking the stored schema of all its files against the declared one.
 
-    Only the Parquet footer is read for the check; the rows are returned unchanged,
-    repeated rows included, with the declared columns in the declared order.
+    Tasks read the Parquet footers only; a column stored under another type in any file stops the scan, and the
+    error names the file.  A column that only some files lack reads as NULL in their rows.  The rows are returned
+    unchanged, repeated rows included, with the declared columns in the declared order.
     """
-    declared = SCHEMAS[name]
-    stored = spark.read.parquet(table_path(root, name))
-    check_schema(stored.schema, declared, name)
-    return stored.select(*declared.fieldNames())
+    declared, path = SCHEMAS[name], table_path(root, name)
+    merged = _merged_schema(spark, [path])
+    if merged is None:
+        _check_files(spark, sorted(read_table(spark, root, name).inputFiles()), declared, name)
+        raise SchemaMismatch(f"{name}: files differ in their column types")
+    check_schema(merged, declared, name)
+    return read_table(spark, root, name)
 
 
 def typed_table_scan_job(spark: SparkSession, root: str, name: str = "shop_purchase") -> DataFrame:
