@@ -1,15 +1,15 @@
 """Exact token counts of whole texts, with huge documents encoded in overlapping chunks.
 
-A long text is cut into chunks that overlap.  Each chunk is encoded on its own with the offsets of its
-units, then neighbours are spliced at an offset where both start a unit.  Units start where a space
-meets a visible character: a byte-level tokenizer always starts a new word there, whatever stands
-before or after, so the tokens on either side equal those of the whole text.  When two chunks share no
-such offset, the overlap is widened until they do or one chunk holds the whole text.
+A long text is cut into chunks that overlap.  Each chunk is encoded with offsets, and neighbours are spliced
+where both start a token at the same stable offset: a space before a letter or digit.  A byte-level tokenizer
+always starts a new word there, whatever stands before or after, so the tokens on either side equal those of the
+whole text.  When two chunks share no such offset, the overlap is widened until they do.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Encoding
 
 from shoplake.llm.tokenizer import PartEncoder
 from shoplake.llm.words import text_slices
@@ -26,53 +27,75 @@ from shoplake.session import table_path
 CONTEXT_TOKENS = 1024
 CHUNK_CHARS = 20_000
 OVERLAP_CHARS = 200
+#: Special tokens start with a sign, and a space before one is a token of its own.
+_WORD_START = re.compile(r" (?=[^\W_])")
 #: Bytes of text whose words are looked up together.
 _SLICE_BYTES = 4 << 20
 
 
-def _encode_chunks(
-    spaced: PartEncoder, plain: PartEncoder, chunks: list[str]
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Encode each chunk unit by unit: token counts and start offsets of all units, and the bounds of
-    each chunk's units."""
-    pieces = pc.split_pattern(pa.array(chunks, pa.large_string()), " ")
+def _count_words(spaced: PartEncoder, plain: PartEncoder, texts: list[str]) -> np.ndarray:
+    """Token counts of short texts, encoding each distinct word once."""
+    pieces = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
     bounds = np.asarray(pieces.offsets, np.int64)
     flat = pieces.flatten()
     coded = flat.dictionary_encode()
     code = coded.indices.to_numpy()
     numbers = spaced.numbers(coded)
     tokens = spaced.bounds[numbers + 1] - spaced.bounds[numbers]
-    sizes = np.asarray(pc.utf8_length(coded.dictionary), np.int64)[code] + 1
-    # A piece that is empty or starts with white space follows a space that starts no unit.
+    # A piece that is empty or starts with white space follows a space that starts no word.
     visible = pc.invert(pc.utf8_is_space(pc.utf8_slice_codeunits(coded.dictionary, 0, 1)))
     visible = pc.and_(visible, pc.greater(pc.binary_length(coded.dictionary), 0))
     heads = np.zeros(len(flat), bool)
     heads[bounds[:-1]] = True
     first = np.flatnonzero(heads | visible.to_numpy(zero_copy_only=False)[code])
     ends = np.append(first[1:], len(flat))
-    offsets = np.cumsum(sizes) - sizes
-    offsets -= np.repeat(offsets[bounds[:-1]], np.diff(bounds))
-    offsets[~heads] -= 1  # the space before a piece belongs to its unit
-    # Units at a chunk's start have no space in front; units of several pieces are encoded as one.
+    # The words at a text's start have no space in front; words of several pieces are encoded as one.
     out = tokens[first]
     odd = np.flatnonzero(heads[first] | (ends - first > 1))
     text = [("" if heads[a] else " ") + " ".join(flat[a:b].to_pylist()) for a, b in zip(first[odd], ends[odd])]
     numbers = plain.numbers(pa.array(text, pa.large_string()).dictionary_encode())
     out[odd] = plain.bounds[numbers + 1] - plain.bounds[numbers]
-    return out, offsets[first], np.searchsorted(first, bounds)
-
-
-def _spliced(tokens: np.ndarray, offsets: np.ndarray, bounds: np.ndarray) -> int | None:
-    """Tokens of a text from the units of its chunks; None if two neighbours share no unit start."""
-    total, begin = 0, bounds[0]
-    for here, there in zip(bounds[1:-1], bounds[2:]):
-        # A chunk's first unit may have lost its beginning, so its start proves nothing.
-        _, left, right = np.intersect1d(offsets[begin:here], offsets[here + 1 : there], return_indices=True)
-        if not len(left):
-            return None
-        total += int(tokens[begin : begin + left[0]].sum())
-        begin = here + 1 + right[0]
-    return total + int(tokens[begin : bounds[-1]].sum())
+    totals = np.concatenate([[0], np.cumsum(out)])
+    return np.diff(totals[np.searchsorted(first, bounds)])
+
+
+def _token_at(encoding: Encoding, at: int) -> int | None:
+    """The token that starts with the space at ``at`` or, where offsets leave spaces out, with the character after it."""
+    token = encoding.char_to_token(at + 1)
+    return token if token is not None and encoding.token_to_chars(token)[0] in (at, at + 1) else None
+
+
+def _splice(text: str, left: Encoding, left_start: int, right: Encoding, right_start: int, end: int) -> tuple[int, int] | None:
+    """Where two overlapping chunks meet: the numbers, in each, of the token that starts at the same stable offset."""
+    for match in _WORD_START.finditer(text, right_start, end):
+        tokens = _token_at(left, match.start() - left_start), _token_at(right, match.start() - right_start)
+        if None not in tokens:
+            return tokens
+    return None
+
+
+def count_spliced(encoder: PartEncoder, text: str, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> int:
+    """Tokens of a long text from its overlapping chunks, of which two at a time are held."""
+    start, begin, total = 0, 0, 0
+    end = min(len(text), chunk + overlap)
+    here = encoder.encode(text[:end])
+    while end < len(text):
+        # Widen the overlap to the left, and the next chunk with it, until both chunks share a stable offset.
+        shared, met = overlap, None
+        while met is None:
+            next_start = max(start, end - shared)
+            next_end = min(len(text), end + max(chunk, shared))
+            there = encoder.encode(text[next_start:next_end])
+            met = _splice(text, here, start, there, next_start, end)
+            if met is None and next_start == start:
+                break
+            shared *= 8
+        if met is None:  # no offset in the whole chunk: the longer one takes its place
+            here, end = encoder.encode(text[start:next_end]), next_end
+            continue
+        total += met[0] - begin
+        here, start, begin, end = there, next_start, met[1], next_end
+    return total + len(here.ids) - begin
 
 
 def count_tokens(
@@ -82,24 +105,11 @@ def count_tokens(
     overlap: int = OVERLAP_CHARS,
 ) -> list[int]:
     """Number of tokens of each whole text.  ``encoders`` encode parts with a space in front, and without."""
-    chunks, owners = [], [0]
-    for text in texts:
-        starts = range(0, max(1, len(text) - overlap), chunk)
-        chunks += [text[s : s + chunk + overlap] for s in starts]
-        owners.append(len(chunks))
-    if not chunks:
-        return []
-    tokens, offsets, bounds = _encode_chunks(*encoders, chunks)
-    totals = []
-    for text, a, b in zip(texts, owners[:-1], owners[1:]):
-        units = np.diff(bounds[a : b + 1])
-        own = slice(bounds[a], bounds[b])
-        shifted = offsets[own] + np.repeat(np.arange(b - a) * chunk, units)
-        total = _spliced(tokens[own], shifted, bounds[a : b + 1] - bounds[a])
-        if total is None:
-            total = count_tokens(encoders, [text], max(chunk, overlap * 8), overlap * 8)[0]
-        totals.append(total)
-    return totals
+    long = {i: count_spliced(encoders[1], t, chunk, overlap) for i, t in enumerate(texts) if len(t) > chunk + overlap}
+    short = [i for i in range(len(texts)) if i not in long]
+    if short:
+        long |= zip(short, _count_words(*encoders, [texts[i] for i in short]).tolist())
+    return [long[i] for i in range(len(texts))]
 
 
 def token_counts(

@@ -10,7 +10,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 #: Characters and tokens of distinct parts remembered before the table starts anew.
 _REMEMBERED = 5_000_000
@@ -43,8 +43,12 @@ class PartEncoder:
         self._characters = 0
         self.ids, self.bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
+    def encode(self, text: str) -> Encoding:
+        """Tokens of a text as it stands, with their offsets."""
+        return self._tokenizer.encode(text, add_special_tokens=False)
+
     def whole(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        return np.array(self.encode(text).ids, np.uint32)
 
     def _learn(self, parts: list[str]) -> None:
         words, joined, apart = [], [], []

@@ -113,6 +113,30 @@ def test_token_counts_equal_whole_text_encoding():
         assert token_counts.count_tokens(encoders, texts, chunk, overlap) == expected
 
 
+def test_long_texts_are_spliced_from_few_short_chunks():
+    path = tokenizer_path("byte_bpe_50k.json")
+    encoded = []
+
+    class Recorder(PartEncoder):
+        def encode(self, text):
+            encoded.append(len(text))
+            return super().encode(text)
+
+    text = "A stable word, then 中文 and more.\n  " * 3000 + "x" * 3000 + " end" * 2000
+    expected = len(Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids)
+    assert token_counts.count_spliced(Recorder(path), text, 5000, 100) == expected
+    assert max(encoded) < 20_000 and sum(encoded) < 1.3 * len(text)
+
+
+def test_token_counts_keep_every_row(spark):
+    path = tokenizer_path("byte_bpe_50k.json")
+    rows = [(1, None), (1, "é <|endoftext|>"), (1, "é <|endoftext|>"), (None, ""), (2, "word " * 1100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'x' AS n_tokens", "1 AS id")
+    found = sorted((tuple(r) for r in token_counts.token_counts(docs, path).collect()), key=str)
+    assert found == [(1, 0, 0, False), (1, 16, 3, False), (1, 16, 3, False), (2, 5500, 1101, True), (None, 0, 0, False)]
+    assert token_counts.token_counts(docs.limit(0), path).count() == 0
+
+
 def test_packed_sequences_hold_every_token_once(spark):
     path = tokenizer_path("word_bpe_49k.json")
     whole = Tokenizer.from_file(path)
