@@ -14,13 +14,14 @@ import sys
 
 from shoplake.operators import (
     accounts, allocation, approx, baskets, customers, ingest, integrity, inventory, models, recommend, reports, sales,
+    warehouse,
 )
-from shoplake.plans import catalog_day, facts, layout, store
+from shoplake.plans import catalog_day, erasure, facts, layout, store
 from shoplake.sources import tables
 
 MODULES = (
     reports, sales, customers, accounts, recommend, integrity, ingest, inventory, allocation, approx, baskets, models,
-    store, layout, facts, catalog_day, tables,
+    store, layout, facts, catalog_day, erasure, tables, warehouse,
 )
 
 
