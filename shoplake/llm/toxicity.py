@@ -173,12 +173,14 @@ def train_severity_model(
     """Fit a model on at most ``sample_size`` labelled documents, the ones with the lowest hashed ids.
 
     Labels are grades from 0 (harmless) up.  Where they only tell toxic (1) from harmless (0), toxic
-    texts are split into two grades by how many features typical of toxic texts they hold.  Rows with
-    a NULL id or label, and labels without a document, are left out.
+    texts are split into two grades by how many features typical of toxic texts they hold.  Of several
+    labels of one document the highest counts.  Rows with a NULL id or label, and labels without a
+    document, are left out.
     """
     shared_dir(docs.sparkSession)
     known = labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("long").alias("_grade")).dropna()
-    sample = known.dropDuplicates(["_id"]).orderBy(F.xxhash64("_id"), "_id").limit(sample_size)
+    known = known.groupBy("_id").agg(F.max("_grade").alias("_grade"))
+    sample = known.orderBy(F.xxhash64("_id"), "_id").limit(sample_size)
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("string").alias("_text"))
     # The sample has at most sample_size rows of two numbers, so every executor can hold it.
     graded = texts.join(F.broadcast(sample), "_id").select("_grade", "_text")
