@@ -12,6 +12,7 @@ table grows.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -69,6 +70,12 @@ def cells_of(vectors: np.ndarray) -> np.ndarray:
     return np.stack(cells, axis=1)
 
 
+@lru_cache(maxsize=8)
+def _directions(width: int, seed: int) -> np.ndarray:
+    """Random directions of about unit length, one a row."""
+    return np.random.default_rng(seed).normal(size=(TRIALS, width)) / np.sqrt(width)
+
+
 def likely_cells(vector: np.ndarray, cosine: float, share: float, tables: int) -> Iterator[tuple[int, np.ndarray]]:
     """The fewest cells that hold a ``share`` of the neighbours at a ``cosine`` from a vector, in each of the first
     ``tables`` tables: (table and first axis in one number, second axes)."""
@@ -79,11 +86,11 @@ def likely_cells(vector: np.ndarray, cosine: float, share: float, tables: int) -
         for i in (0, 1):
             own = rotate(unit, 2 * table + i)
             width = own.shape[1]
-            around = np.random.default_rng(i).normal(size=(TRIALS, width)) / np.sqrt(width)
-            axes = nearest_axis(cosine * own + np.sqrt(max(0.0, 1 - cosine**2)) * around)
+            axes = nearest_axis(cosine * own + np.sqrt(max(0.0, 1 - cosine**2)) * _directions(width, i))
             chances.append(np.bincount(axes, minlength=2 * width) / TRIALS)
         both = np.outer(*chances).ravel()
-        order = np.argsort(-both, kind="stable")
+        possible = np.flatnonzero(both)
+        order = possible[np.argsort(-both[possible], kind="stable")]
         chosen = order[: np.searchsorted(np.cumsum(both[order]), share) + 1]
         first, second = np.divmod(np.sort(chosen), 2 * width)
         starts = np.flatnonzero(np.append(True, first[1:] != first[:-1]))
@@ -130,7 +137,9 @@ def _open_cells(asked: DataFrame, share: float, tables: int, blocks: int) -> Dat
                 yield pd.DataFrame(rows, columns=["id", "vector", "size", "cell", "block", "axes"])
 
     schema = "id long, vector array<double>, size int, cell long, block long, axes array<int>"
-    return asked.select("id", "vector", "cosine").mapInPandas(opened, schema)
+    # Each query becomes hundreds of rows, so even a few are spread over all tasks.
+    tasks = int(asked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return asked.select("id", "vector", "cosine").repartition(tasks, "id").mapInPandas(opened, schema)
 
 
 def _search(known: DataFrame, asked: DataFrame, k: int, share: float, tables: int, blocks: int) -> DataFrame:
