@@ -137,9 +137,11 @@ def _open_cells(asked: DataFrame, share: float, tables: int, blocks: int) -> Dat
                 yield pd.DataFrame(rows, columns=["id", "vector", "size", "cell", "block", "axes"])
 
     schema = "id long, vector array<double>, size int, cell long, block long, axes array<int>"
-    # Each query becomes hundreds of rows, so even a few are spread over all tasks.
+    # Each query becomes hundreds of rows, so even a few are spread over all tasks.  By the id itself Spark would keep
+    # the few partitions that a join on it leaves.
     tasks = int(asked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return asked.select("id", "vector", "cosine").repartition(tasks, "id").mapInPandas(opened, schema)
+    spread = asked.select("id", "vector", "cosine").repartition(tasks, F.xxhash64("id"))
+    return spread.mapInPandas(opened, schema)
 
 
 def _search(known: DataFrame, asked: DataFrame, k: int, share: float, tables: int, blocks: int) -> DataFrame:
