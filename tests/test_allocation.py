@@ -55,6 +55,15 @@ def test_allocation_equals_one_order_at_a_time(spark):
     assert {filled for filled, _ in served.values()} == {True, False}
 
 
+def test_long_chains_of_orders_are_settled(spark):
+    # Each order shares a product with the one before, so each round settles one order only.
+    start, n = ts("2024-01-01 00:00:00"), 24
+    products = [(i, "P", None, money("1.00"), 1, None, None) for i in range(n + 1)]
+    purchases = [(i, 1, 1, start + dt.timedelta(days=i), money("1.00"), "pending") for i in range(n)]
+    lines = [(2 * i + j, i, i + j, 1, None, None) for i in range(n) for j in range(2)]
+    assert _check(spark, purchases, lines, products) == {i: (i % 2 == 0, i % 2) for i in range(n)}
+
+
 def test_allocation_of_stored_orders(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     tables = [read_table(spark, root, t) for t in ("shop_purchase", "shop_purchase_item", "shop_product")]
