@@ -2,8 +2,9 @@
 
 Patterns propose spans, strict ones with a check (of digits, ranges or lengths) and loose ones that also catch
 damaged or unusual forms.  Strict spans that pass their check always count.  Boosted trees then judge the
-others by their format and their surroundings, learning from the spans that passed.  A threshold per kind,
-calibrated on spans held out from training, decides which of them are redacted too.
+others by their format and their surroundings, learning from the spans that passed.  All spans take part: each half
+is judged by the trees that learned from the other half.  A threshold per kind, set on these scores of all spans,
+decides which of them are redacted too.
 """
 
 from __future__ import annotations
@@ -11,15 +12,14 @@ from __future__ import annotations
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm.arrays import once, starts
+from shoplake.operators.ordering import with_running
 from shoplake.session import shared_dir, table_path
 
 KINDS = ("email", "ip", "card", "phone")
-#: Spans that the trees learn from at most, chosen by hash, and as many again to set the thresholds.
-SAMPLE_SIZE = 20_000
 #: Share of verified spans required among those scored at or above a threshold.
 PRECISION = 0.95
 
@@ -141,31 +141,30 @@ def _scored(model: GBTClassificationModel, spans: DataFrame) -> DataFrame:
     return scored.drop("rawPrediction", "probability", "prediction")
 
 
-def select_spans(candidates: DataFrame, sample_size: int = SAMPLE_SIZE, precision: float = PRECISION) -> DataFrame:
+def select_spans(candidates: DataFrame, precision: float = PRECISION) -> DataFrame:
     """The verified candidates, and those that look like them: (id, kind, start, stop, verified).
 
-    Trees are fitted on at most ``sample_size`` candidates and thresholds set on as many others.  Without
-    both verified and other candidates in the sample there is nothing to learn, and only verified ones are kept.
+    Candidates are halved by hash.  Trees fitted on each half score the other one, and the thresholds are set on the
+    scores of all.  Without both verified and other candidates in each half there is nothing to learn, and only
+    verified ones are kept.
     """
-    ready = _features(candidates).withColumn("label", F.col("verified").cast("double")).checkpoint()
-    drawn = F.xxhash64("id", "kind", "start")
-    chosen = ready.orderBy(drawn, "id", "kind", "start", "stop").limit(2 * sample_size).checkpoint()
-    learning = chosen.filter(F.pmod(drawn, F.lit(2)) == 0)
+    half = F.pmod(F.xxhash64("id", "kind", "start"), F.lit(2))
+    ready = _features(candidates).withColumns({"label": F.col("verified").cast("double"), "_half": half}).checkpoint()
     columns = ("id", "kind", "start", "stop", "verified")
-    if learning.select("label").distinct().count() < 2:
+    if ready.select("_half", "label").distinct().count() < 4:
         return ready.filter("verified").select(*columns)
-    trees = GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.3, seed=1, maxMemoryInMB=64).fit(learning)
-    # For each kind, the lowest score from which on enough of the held-out candidates are verified.  The
-    # sample is bounded, so a kind's candidates fit one task.
-    held_out = _scored(trees, chosen.filter(F.pmod(drawn, F.lit(2)) == 1))
-    above = Window.partitionBy("kind").orderBy(F.col("score").desc())
+    trees = GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.3, seed=1, maxMemoryInMB=64)
+    first, second = ready.filter("_half = 0"), ready.filter("_half = 1")
+    scored = _scored(trees.fit(second), first).union(_scored(trees.fit(first), second)).select(*columns, "label", "score")
+    # For each kind, the lowest score from which on enough of the candidates are verified.
+    counts = scored.groupBy("kind", "score").agg(F.count("*").alias("_n"), F.sum("label").alias("_passed"))
+    above = with_running(counts, ["kind"], [F.col("score").desc()], sums={"_n_above": "_n", "_passed_above": "_passed"})
     limits = (
-        held_out.withColumn("_share", F.avg("label").over(above))
-        .filter(F.col("_share") >= precision)
+        above.filter(F.col("_passed_above") / F.col("_n_above") >= precision)
         .groupBy("kind")
         .agg(F.min("score").alias("_limit"))
     )
-    judged = _scored(trees, ready).join(F.broadcast(limits), "kind", "left")  # four rows at most
+    judged = scored.join(F.broadcast(limits), "kind", "left")  # four rows at most
     return judged.filter(F.col("verified") | (F.col("score") >= F.col("_limit"))).select(*columns)
 
 

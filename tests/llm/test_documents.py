@@ -251,6 +251,22 @@ def test_personal_data_in_odd_texts(spark):
     assert hidden == "é😀 [ip]"
 
 
+def test_all_spans_teach_what_personal_data_looks_like(spark, monkeypatch):
+    # Addresses made up for the test; every second one is out of range.
+    rows = [(i, f"host 10.0.{i}.{1 if i % 2 else 999} is up") for i in range(80)]
+    candidates = personal_data.find_candidates(spark.createDataFrame(rows, "doc_id long, text string")).checkpoint()
+    learned = []
+    fit = personal_data.GBTClassifier.fit
+
+    def counted(self, spans):
+        learned.extend((r["id"], r["kind"], r["start"], r["stop"]) for r in spans.collect())
+        return fit(self, spans)
+
+    monkeypatch.setattr(personal_data.GBTClassifier, "fit", counted)
+    personal_data.select_spans(candidates).collect()
+    assert sorted(learned) == sorted((r["id"], r["kind"], r["start"], r["stop"]) for r in candidates.collect())
+
+
 def test_personal_data_of_rows_without_an_id_of_their_own(spark):
     # Made-up addresses.
     rows = [(None, "a@b.c"), (None, "to d@e.f"), (1, "10.0.0.255"), (1, "or 10.0.0.255"), (None, None)]
