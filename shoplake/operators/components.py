@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.session import shared_dir
+from shoplake.sources.tables import stored
 
 
 def _roots(edges: DataFrame) -> DataFrame:
@@ -17,13 +17,13 @@ def _roots(edges: DataFrame) -> DataFrame:
     labels = edges.groupBy(F.col("src").alias("vertex")).agg(
         F.least(F.first("src"), F.min("dst")).alias("component")
     )
-    labels = labels.checkpoint()
+    labels = stored(labels, "components")
     while True:
         target = labels.select(F.col("vertex").alias("component"), F.col("component").alias("_next"))
         jumped = labels.join(target, "component").select(
             "vertex", F.col("_next").alias("component"), (F.col("_next") != F.col("component")).alias("_moved")
         )
-        jumped = jumped.checkpoint()
+        jumped = stored(jumped, "components")
         labels = jumped.drop("_moved")
         if jumped.filter("_moved").isEmpty():
             return labels
@@ -37,18 +37,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Every round merges each vertex with its smallest neighbours, then goes on with the graph of the
     merged vertices only.  That graph has at most half as many connected vertices, so finished
     components drop out and the number of rounds grows with the logarithm of the graph.  Each round
-    is checkpointed to the shared checkpoint folder, so a lost executor costs that round only.
+    is stored below the shared checkpoint folder, so a lost executor costs that round only.
     """
-    shared_dir(edges.sparkSession)
     ends = edges.select(F.col("src").cast("long").alias("src"), F.col("dst").cast("long").alias("dst")).dropna()
-    current = ends.union(ends.select("dst", "src")).distinct().checkpoint()
+    current = ends.union(ends.select("dst", "src")).distinct()
+    current = stored(current, "components")
     rounds = []
     while True:
         rounds.append(_roots(current))
         src = rounds[-1].select(F.col("vertex").alias("src"), F.col("component").alias("_src"))
         dst = rounds[-1].select(F.col("vertex").alias("dst"), F.col("component").alias("_dst"))
         merged = current.join(src, "src").join(dst, "dst").filter("_src != _dst")
-        current = merged.select(F.col("_src").alias("src"), F.col("_dst").alias("dst")).distinct().checkpoint()
+        merged = merged.select(F.col("_src").alias("src"), F.col("_dst").alias("dst")).distinct()
+        current = stored(merged, "components")
         if current.isEmpty():
             return reduce(_through, reversed(rounds))
 
