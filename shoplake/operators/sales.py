@@ -79,25 +79,35 @@ def daily_sales_totals(purchase: DataFrame) -> DataFrame:
 
 
 def monthly_revenue_by_category(purchase: DataFrame, lines: DataFrame, product: DataFrame) -> DataFrame:
-    """Line units, revenue and distinct orders per month and category group."""
+    """Line units, revenue and distinct orders per month and category group.
+
+    Spellings are compared once per product.  Order lines carry the smallest spelling of their category and the
+    number of their own, which group faster than text under a collation.
+    """
     dated = purchase.filter(F.col("purchase_date").isNotNull()).select(
         "purchase_id", month_start("purchase_date").alias("month")
     )
-    cats = product.select("product_id", "category")
-    enriched = (
+    keyed = product.select("product_id", "category", ci_ai("category").alias("_key"))
+    spellings = keyed.groupBy("_key").agg(F.array_sort(F.collect_set("category")).alias("_spellings"))
+    spellings = spellings.withColumn("_group", F.get("_spellings", F.lit(0)))
+    cats = keyed.join(spellings, "_key", "left").select(
+        "product_id", "_group", F.array_position("_spellings", F.col("category")).alias("_spelling")
+    )
+    totals = (
         distinct_lines(lines.select("purchase_item_id", "purchase_id", "product_id", "quantity", "subtotal"))
         .join(dated, "purchase_id")
         .join(cats, "product_id")
-    )
-    return (
-        enriched.groupBy("month", ci_ai("category").alias("_key"))
+        .groupBy("month", "_group")
         .agg(
-            F.min("category").alias("category"),
+            F.min("_spelling").alias("_spelling"),
             F.sum("quantity").alias("units"),
             F.sum("subtotal").alias("revenue"),
             F.count_distinct("purchase_id").alias("orders"),
         )
-        .select("month", "category", "units", "revenue", "orders")
+    )
+    category = F.get("_spellings", (F.col("_spelling") - 1).cast("int")).alias("category")
+    return totals.join(spellings.select("_group", "_spellings"), "_group", "left").select(
+        "month", category, "units", "revenue", "orders"
     )
 
 

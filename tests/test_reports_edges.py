@@ -268,3 +268,19 @@ def test_row_counts_of_all_tables(spark):
     tables |= {"shop_customer": _customers(spark), "shop_card": cards, "shop_purchase": purchases}
     tables["shop_purchase_item"] = table(spark, "shop_purchase_item", lines)
     assert tuple(reports.table_row_counts(tables).first()) == (4, 2, 0, 0, 5, 2)
+
+
+def test_monthly_categories_merge_spellings_within_an_order(spark):
+    when = [ts("2024-01-05"), ts("2024-02-05")]
+    purchases = [(i + 1, 1, 1, when[i], money("1.00"), "completed") for i in range(2)]
+    lines = [(1, 1, 1, 1, money("2.00"), money("2.00")), (2, 1, 2, 2, money("1.00"), money("2.00"))]
+    lines += [(3, 2, 1, 4, money("1.00"), money("4.00")), (4, 2, 3, 8, money("1.00"), money("8.00"))]
+    products = [(i + 1, "P", None, money("1.00"), 1, c, None) for i, c in enumerate(["Café", "CAFE", None])]
+    found = sales.monthly_revenue_by_category(
+        table(spark, "shop_purchase", purchases), table(spark, "shop_purchase_item", lines), table(spark, "shop_product", products)
+    )
+    rows = {(r["month"].month, r["category"]): (r["units"], int(r["revenue"]), r["orders"]) for r in found.collect()}
+    assert rows == {(1, "CAFE"): (3, 4, 1), (2, "Café"): (4, 4, 1), (2, None): (8, 8, 1)}
+    plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    sums = [step for step in plan if "Aggregate" in step and "sum(" in step]
+    assert sums and not any("SortAggregate" in step for step in sums)
