@@ -8,7 +8,7 @@ characters that two texts share therefore leaves a common hash in both fingerpri
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +18,7 @@ GRAM_CHARS = 12
 WINDOW_GRAMS = 32
 _FACTOR = 0x9E3779B97F4A7C15
 _BLOCK = 1 << 16
+_ROWS = 64
 
 
 def gram_hashes(text: str, k: int) -> np.ndarray:
@@ -69,6 +70,15 @@ def fingerprint(text: str, k: int = GRAM_CHARS, window: int = WINDOW_GRAMS) -> s
     return " ".join([f"{h:016x}@{p}" for p, h in chosen.items()])
 
 
+def fingerprint_all(texts: pa.Array) -> pa.Array:
+    """The fingerprint of each text.  Only a few rows at a time are Python strings, next to the two Arrow arrays."""
+    parts = [
+        pa.array([fingerprint(text or "") for text in texts.slice(start, _ROWS).to_pylist()], pa.string())
+        for start in range(0, max(1, len(texts)), _ROWS)
+    ]
+    return pa.concat_arrays(parts)
+
+
 def with_fingerprints(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Add the fingerprint of each text column: ``columns`` maps text columns to new columns.
 
@@ -76,9 +86,9 @@ def with_fingerprints(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     and other columns stay; a column with the name of a new one is replaced.
     """
 
-    @F.pandas_udf("string")
-    def build(texts: pd.Series) -> pd.Series:
-        return texts.fillna("").map(fingerprint)
+    @F.arrow_udf("string")
+    def build(texts: pa.Array) -> pa.Array:
+        return fingerprint_all(texts)
 
     return df.withColumns({new: build(F.col(old).cast("string")) for old, new in columns.items()})
 

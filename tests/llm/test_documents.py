@@ -3,9 +3,11 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -205,6 +207,17 @@ def test_fingerprints_of_equal_similar_and_empty_texts(spark):
     assert 0.5 < rows[0]["like"] < 1 and rows[1]["like"] == 1 and rows[2]["a"] == ""
 
 
+def test_fingerprints_hold_few_texts_as_python_strings():
+    texts = pa.array([None, ""] + [f"{i} made-up words " * 200 for i in range(3000)])
+    tracemalloc.start()
+    found = fingerprints.fingerprint_all(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == len(texts) and found[5].as_py() == fingerprints.fingerprint(texts[5].as_py())
+    assert found[0].as_py() == "" and len(fingerprints.fingerprint_all(texts[:0])) == 0
+    assert peak < texts.nbytes / 4
+
+
 def test_severity_model_finds_held_out_toxic_texts(spark):
     rnd = random.Random(3)
     words = [f"calm{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(300)]
