@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions import sqltext as _q
 from shoplake.functions.text import ci_ai, month_start, ustrip
-from shoplake.sources.tables import distinct_lines, read_table
+from shoplake.sources.tables import distinct_lines, read_table, stored
+
+DIMENSIONS = ("month", "state", "category")
+GROUP_COLUMNS = (*[f"by_{c}" for c in DIMENSIONS], *DIMENSIONS)
 
 
 def category_labels(product: DataFrame) -> DataFrame:
@@ -17,6 +22,19 @@ def category_labels(product: DataFrame) -> DataFrame:
     return keyed.drop("category").join(labels, "_key").select("product_id", "category")
 
 
+def _groups_of(df: DataFrame, key: str, count_name: str) -> DataFrame:
+    """Distinct values of ``key`` in every group of the cube.  All rows of a value meet in one task first, so the
+    rows of the eight subsets are never shuffled."""
+    subsets = [
+        F.struct(*[F.lit(c in subset).alias(f"by_{c}") for c in DIMENSIONS],
+                 *[(F.col(c) if c in subset else F.lit(None).cast(df.schema[c].dataType)).alias(c) for c in DIMENSIONS])
+        for size in range(len(DIMENSIONS) + 1) for subset in combinations(DIMENSIONS, size)
+    ]
+    spread = df.select(key, *DIMENSIONS).repartition(key).select(key, F.explode(F.array(*subsets)).alias("_group"))
+    groups = spread.select(key, "_group.*").distinct()
+    return groups.groupBy(*GROUP_COLUMNS).agg(F.count(key).alias(count_name))
+
+
 def sales_cube(purchase: DataFrame, lines: DataFrame, customer: DataFrame, product: DataFrame) -> DataFrame:
     """Line revenue, distinct orders and distinct buyers for each subset of month, state and category.
 
@@ -40,16 +58,19 @@ def sales_cube(purchase: DataFrame, lines: DataFrame, customer: DataFrame, produ
         .join(states, "customer_id", "left")
         .withColumn("state", F.coalesce("state", F.lit("UNKNOWN")))
     )
-    return (
-        per_order.join(orders, "purchase_id")
-        .cube("month", "state", "category")
-        .agg(
-            *[(F.grouping(c) == 0).alias(f"by_{c}") for c in ("month", "state", "category")],
-            F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
-            F.count_distinct("purchase_id").alias("orders"),
-            F.count_distinct("customer_id").alias("buyers"),
-        )
-        .select("by_month", "by_state", "by_category", "month", "state", "category", "revenue", "orders", "buyers")
+    sold = stored(per_order.join(orders, "purchase_id"), "sales-cube")
+    revenue = (
+        sold.groupBy(*DIMENSIONS)
+        .agg(F.sum("revenue").alias("revenue"))
+        .cube(*DIMENSIONS)
+        .agg(*[(F.grouping(c) == 0).alias(f"by_{c}") for c in DIMENSIONS], F.sum("revenue").alias("revenue"))
+    )
+    parts = revenue.unionByName(_groups_of(sold, "purchase_id", "orders"), allowMissingColumns=True)
+    parts = parts.unionByName(_groups_of(sold, "customer_id", "buyers"), allowMissingColumns=True)
+    return parts.groupBy(*GROUP_COLUMNS).agg(
+        F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
+        F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"),
+        F.coalesce(F.sum("buyers"), F.lit(0)).alias("buyers"),
     )
 
 

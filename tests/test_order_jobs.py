@@ -59,6 +59,11 @@ def test_cube_subtotals_and_missing_values(spark):
     assert len(totals) == 8 and set(totals.values()) == {28}
 
 
+def test_cube_counts_without_shuffling_every_subset(spark, data_dir):
+    plan = cube.sales_cube_job(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Expand") == 1  # that of the summed revenue
+
+
 def test_stored_orders_are_joined_without_a_shuffle(spark, data_dir):
     root = os.path.join(data_dir, "odd")
     tables = [spark.read.parquet(f"{root}/{name}.parquet") for name in ("shop_purchase", "shop_purchase_item")]
