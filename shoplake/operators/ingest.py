@@ -28,7 +28,7 @@ from shoplake.schema import (
     SCHEMAS,
     TEXT_LIMITS,
 )
-from shoplake.session import fresh_dir, table_path
+from shoplake.session import fresh_dir, shared_dir, table_path
 from shoplake.sources.tables import latest_purchase_time, read_table, write_new
 
 
@@ -238,7 +238,10 @@ def resolve_signups(checked: DataFrame) -> DataFrame:
 def customer_registration(customer: DataFrame, raw: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Outcome of every sign-up: src_row, customer_id (NULL when rejected), reason (NULL
     when accepted), plus the stored form of accepted customers."""
-    decided = resolve_signups(signup_checks(raw, customer.select("email")))
+    shared_dir(customer.sparkSession)
+    # Comparing e-mails costs the most, and both steps are read more than once.
+    checked = signup_checks(raw, customer.select("email")).checkpoint()
+    decided = resolve_signups(checked).checkpoint()
     accepted = assign_ids(decided.filter(F.col("reason").isNull()), "customer_id", last_stored_id(customer, "customer_id"))
     rejected = decided.filter(F.col("reason").isNotNull()).withColumn("customer_id", F.lit(None).cast("long"))
     optional = ("phone", "address", "city", "state", "zip_code")

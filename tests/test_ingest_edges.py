@@ -89,6 +89,13 @@ def test_signup_with_a_null_field_claims_its_email(spark):
     assert {r["src_row"]: r["reason"] for r in out} == {1: None, 2: "duplicate_email"}
 
 
+def test_emails_are_compared_once(spark):
+    # A made-up sign-up.
+    raw = table(spark, "customer_signups", [(1, "A", "B", "a@x", "", "", "", "", "")])
+    out = ingest.customer_registration(table(spark, "shop_customer", []), raw, AS_OF)
+    assert "_key" not in out._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_registration_claims_in_arrival_order(spark):
     stored = table(
         spark,
