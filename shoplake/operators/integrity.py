@@ -27,7 +27,7 @@ from shoplake.schema import (
     UNIQUE_EMAILS,
 )
 from shoplake.session import fresh_dir
-from shoplake.sources.tables import distinct_lines, read_table, shop_tables, write_new
+from shoplake.sources.tables import distinct_lines, read_table, shop_tables, stored, write_new
 
 VIOLATION_COLUMNS = ("table_name", "rule", "row_id")
 
@@ -118,11 +118,22 @@ def missing_parents(child: DataFrame, column: str, parent: DataFrame, parent_key
 
 
 def orphan_reference_check(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Child rows whose foreign key names no parent row, with the missing key value."""
+    """Child rows whose foreign key names no parent row, with the missing key value.
+
+    The missing keys are stored first.  Spark then knows that they are few, and finds their rows while it reads the
+    child tables, without sorting or moving all of these.
+    """
+    found = [
+        missing_parents(tables[child], col, tables[parent], parent_key).select(
+            F.lit(child).alias("_table"), F.lit(col).alias("_column"), "_id"
+        )
+        for child, col, parent, parent_key, _ in FOREIGN_KEYS
+    ]
+    found = stored(_union(found), "missing-keys")
     parts = []
-    for child_t, col, parent_t, parent_key, _ in FOREIGN_KEYS:
+    for child_t, col, *_ in FOREIGN_KEYS:
         child = tables[child_t]
-        missing = missing_parents(child, col, tables[parent_t], parent_key)
+        missing = found.filter((F.col("_table") == child_t) & (F.col("_column") == col))
         orphans = child.join(missing, child[col] == missing["_id"], "left_semi")
         parts.append(
             orphans.select(

@@ -109,6 +109,11 @@ def test_orphans(spark):
     }
 
 
+def test_few_orphans_are_found_without_sorting_the_child_tables(spark):
+    plan = integrity.orphan_reference_check(_tables(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+
+
 def test_delete_blockers_follow_cards(spark):
     t = _tables(spark)
     ids = spark.createDataFrame([(1,), (2,), (3,), (4,), (4,), (500,)], "id long")
