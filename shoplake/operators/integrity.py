@@ -27,7 +27,7 @@ from shoplake.schema import (
     UNIQUE_EMAILS,
 )
 from shoplake.session import fresh_dir
-from shoplake.sources.tables import distinct_lines, read_table, shop_tables, stored, write_new
+from shoplake.sources.tables import dealt, distinct_lines, read_table, shop_tables, stored, write_new
 
 VIOLATION_COLUMNS = ("table_name", "rule", "row_id")
 
@@ -180,8 +180,10 @@ def full_integrity_audit(tables: Mapping[str, DataFrame], out_dir: str) -> DataF
 
 def order_total_reconciliation(purchase: DataFrame, lines: DataFrame) -> DataFrame:
     """Orders whose stored total differs from the sum of their distinct line subtotals."""
+    rows = lines.count()
+    once = distinct_lines(lines.select("purchase_item_id", "purchase_id", "subtotal"), rows)
     per_order = (
-        distinct_lines(lines.select("purchase_item_id", "purchase_id", "subtotal"))
+        dealt(once, rows, "purchase_id")
         .groupBy("purchase_id")
         .agg(F.sum("subtotal").alias("lines_total"), F.count(F.lit(1)).alias("line_count"))
     )
