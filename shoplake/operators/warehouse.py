@@ -9,7 +9,7 @@ from shoplake.functions import sqltext as _q
 from shoplake.functions.text import elapsed_micros, month_start, ustrip
 from shoplake.operators.ordering import with_running
 from shoplake.session import shared_dir
-from shoplake.sources.tables import distinct_lines, read_table
+from shoplake.sources.tables import dealt, distinct_lines, read_table, task_count
 
 DAY_MICROS = 86_400_000_000
 
@@ -20,13 +20,14 @@ def order_deliveries(purchase: DataFrame, lines: DataFrame, dispatches: DataFram
     ``days`` is NULL while a line has no dispatch or a dispatch has not been delivered.  Repeated copies of a line
     count once.
     """
-    sent = dispatches.groupBy("purchase_item_id").agg(
+    rows = lines.count()
+    sent = dealt(dispatches, rows, "purchase_item_id").groupBy("purchase_item_id").agg(
         F.max("delivered_at").alias("last"), F.count_if(F.col("delivered_at").isNull()).alias("on_the_way")
     )
     complete = F.coalesce(F.col("on_the_way") == 0, F.lit(False))
+    sent_lines = distinct_lines(lines.select("purchase_item_id", "purchase_id"), rows).join(sent, "purchase_item_id", "left")
     per_order = (
-        distinct_lines(lines.select("purchase_item_id", "purchase_id"))
-        .join(sent, "purchase_item_id", "left")
+        dealt(sent_lines, rows, "purchase_id")
         .groupBy("purchase_id")
         .agg(F.max("last").alias("last"), F.bool_and(complete).alias("complete"))
     )
@@ -56,7 +57,9 @@ def delivery_time_report(
         .select("purchase_id", "month", F.coalesce("state", F.lit("UNKNOWN")).alias("state"), "days")
     )
     group = ["month", "state"]
-    ranked = with_running(orders, group, [F.col("days").asc_nulls_last(), "purchase_id"], count_name="rank")
+    order = [F.col("days").asc_nulls_last(), "purchase_id"]
+    slices = task_count(purchase.sparkSession, purchase.count())
+    ranked = with_running(orders, group, order, count_name="rank", slices=slices)
     sizes = ranked.groupBy(*group).agg(F.count(F.lit(1)).alias("orders"), F.count("days").alias("delivered"))
     n, rank = F.col("delivered"), F.col("rank")
     middle = rank.between(F.floor((n + 1) / 2), F.floor(n / 2) + 1)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from shoplake.operators import integrity
+from shoplake.operators import integrity, warehouse
 from shoplake.sources import tables
 from tests.helpers import money, table, ts
 
@@ -35,3 +35,9 @@ def test_order_totals(shop):
     assert parts(found, "purchase_item_id") and parts(found, "purchase_id")
     assert {(r["lines_total"], r["line_count"]) for r in found.collect()} == {(money("2.00"), 2)}
     assert found.count() == ORDERS
+
+
+def test_deliveries(shop):
+    found = warehouse.order_deliveries(shop["shop_purchase"], shop["shop_purchase_item"], shop["line_dispatches"])
+    assert parts(found, "purchase_item_id") and parts(found, "purchase_id")
+    assert [r["days"] for r in found.collect()] == [2.0] * ORDERS
