@@ -80,15 +80,16 @@ def delivery_time_report_job(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_movements(lines: DataFrame, dispatches: DataFrame, receipts: DataFrame) -> DataFrame:
     """Units received and dispatched per product and day; dispatches of unknown lines are left out."""
-    products = distinct_lines(lines.select("purchase_item_id", "product_id"))
+    rows = lines.count()
+    products = distinct_lines(lines.select("purchase_item_id", "product_id"), rows)
     none = F.lit(0).cast("long")
-    out = dispatches.join(products, "purchase_item_id").select(
+    out = dealt(dispatches, rows, "purchase_item_id").join(products, "purchase_item_id").select(
         "product_id", F.to_date("dispatched_at").alias("day"), none.alias("received"), F.col("quantity").alias("dispatched")
     )
     into = receipts.select(
         "product_id", F.to_date("received_at").alias("day"), F.col("quantity").alias("received"), none.alias("dispatched")
     )
-    return out.unionByName(into).groupBy("product_id", "day").agg(
+    return dealt(out.unionByName(into), rows, "product_id", "day").groupBy("product_id", "day").agg(
         F.sum("received").alias("received"), F.sum("dispatched").alias("dispatched")
     )
 
@@ -107,7 +108,9 @@ def stock_history(product: DataFrame, lines: DataFrame, dispatches: DataFrame, r
     none = F.lit(0).cast("long")
     # A row on the first of each month, so that no stretch of unchanged stock reaches into the next month.
     firsts = stored.crossJoin(span).select("product_id", every_month.alias("day"), none.alias("received"), none.alias("dispatched"))
-    days = moves.unionByName(firsts).groupBy("product_id", "day").agg(
+    days = moves.unionByName(firsts)
+    # Dealt by product once, for the sums, the window and the months alike.
+    days = dealt(days, days.count(), "product_id").groupBy("product_id", "day").agg(
         F.sum("received").alias("received"), F.sum("dispatched").alias("dispatched")
     )
     by_day = Window.partitionBy("product_id").orderBy(F.col("day").desc())

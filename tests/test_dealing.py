@@ -41,3 +41,12 @@ def test_deliveries(shop):
     found = warehouse.order_deliveries(shop["shop_purchase"], shop["shop_purchase_item"], shop["line_dispatches"])
     assert parts(found, "purchase_item_id") and parts(found, "purchase_id")
     assert [r["days"] for r in found.collect()] == [2.0] * ORDERS
+
+
+def test_stock_history(shop):
+    names = ("shop_product", "shop_purchase_item", "line_dispatches", "stock_receipts")
+    assert parts(warehouse.daily_movements(*[shop[x] for x in names[1:]]), "purchase_item_id")
+    found = {(r["product_id"], str(r["month"])): r for r in warehouse.stock_history(*[shop[x] for x in names]).collect()}
+    assert len(found) == 4
+    assert [found[1, x]["closing_stock"] for x in ("2024-01-01", "2024-02-01")] == [-35, 5]
+    assert found[2, "2024-01-01"]["dispatched"] == ORDERS
