@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shoplake.operators.ordering import with_running
 from shoplake.session import shared_dir
-from shoplake.sources.tables import read_table
+from shoplake.sources.tables import dealt, read_table
 
 
 def baskets(lines: DataFrame) -> DataFrame:
@@ -31,10 +31,11 @@ def product_pair_counts(lines: DataFrame, min_orders: int = 2) -> DataFrame:
     """Unordered product pairs found together in at least ``min_orders`` orders, with each
     product's own order count.  Products on fewer orders than that are left out before pairs
     are formed, as none of their pairs can qualify."""
-    items = baskets(lines)
+    rows = lines.count()
+    items = baskets(dealt(lines, rows, "purchase_id"))
     support = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
     support = support.filter(F.col("orders") >= min_orders)
-    frequent = items.join(support.select("product_id"), "product_id", "left_semi")
+    frequent = dealt(items.join(support.select("product_id"), "product_id", "left_semi"), rows, "purchase_id")
     a = frequent.select("purchase_id", F.col("product_id").alias("product_a"))
     b = frequent.select("purchase_id", F.col("product_id").alias("product_b"))
     pairs = (

@@ -2,7 +2,7 @@
 
 import pytest
 
-from shoplake.operators import integrity, warehouse
+from shoplake.operators import baskets, integrity, warehouse
 from shoplake.sources import tables
 from tests.helpers import money, table, ts
 
@@ -50,3 +50,9 @@ def test_stock_history(shop):
     assert len(found) == 4
     assert [found[1, x]["closing_stock"] for x in ("2024-01-01", "2024-02-01")] == [-35, 5]
     assert found[2, "2024-01-01"]["dispatched"] == ORDERS
+
+
+def test_product_pairs(shop):
+    found = baskets.product_pair_counts(shop["shop_purchase_item"])
+    assert parts(found, "purchase_id")
+    assert [tuple(r) for r in found.collect()] == [(1, 2, ORDERS, ORDERS, ORDERS)]
