@@ -92,9 +92,10 @@ def duplicate_key_check(tables: Mapping[str, DataFrame]) -> DataFrame:
     parts = []
     for t in STORED_TABLES:
         key = PRIMARY_KEYS[t]
+        keys = tables[t].filter(F.col(key).isNotNull()).select(F.col(key).alias("row_id"))
         dup = (
-            tables[t].filter(F.col(key).isNotNull())
-            .groupBy(F.col(key).alias("row_id"))
+            dealt(keys, tables[t].count(), "row_id")
+            .groupBy("row_id")
             .agg(F.count(F.lit(1)).alias("_n"))
             .filter(F.col("_n") >= 2)
         )

@@ -56,3 +56,10 @@ def test_product_pairs(shop):
     found = baskets.product_pair_counts(shop["shop_purchase_item"])
     assert parts(found, "purchase_id")
     assert [tuple(r) for r in found.collect()] == [(1, 2, ORDERS, ORDERS, ORDERS)]
+
+
+def test_duplicate_keys(spark, shop):
+    others = {name: table(spark, name, []) for name in ("shop_customer", "shop_card", "shop_staff")}
+    found = integrity.duplicate_key_check(others | shop)
+    assert parts(found, "row_id")
+    assert {tuple(r) for r in found.collect()} == {("shop_purchase_item", "primary_key", 2 * i) for i in range(ORDERS)}
