@@ -28,7 +28,7 @@ from shoplake.schema import (
     UNIQUE_EMAILS,
 )
 from shoplake.session import fresh_dir
-from shoplake.sources.tables import distinct_lines, read_or_empty, read_table, write_new
+from shoplake.sources.tables import distinct_lines, read_or_empty, read_table, stored, write_new
 
 # The export repeats rows of this table, so equal copies of a row count as one.
 COPIED_TABLE = "shop_purchase_item"
@@ -48,7 +48,8 @@ def row_rule_failure(df: DataFrame, table: str) -> Column:
 
 def _mark(assessed: DataFrame, column: Column, found: DataFrame, failed: Column, rule: str) -> DataFrame:
     """Set ``rule`` on rows that no earlier rule refused, whose ``column`` is in ``found._id`` and that meet
-    ``failed``."""
+    ``failed``.  ``found`` is stored first: Spark then sees how few it holds, and need not shuffle the rows."""
+    found = stored(found, "offending-keys")
     joined = assessed.join(found, column == found["_id"], "left")
     verdict = F.coalesce("rule", F.when(F.col("_id").isNotNull() & failed, F.lit(rule)))
     return joined.withColumn("rule", verdict).select(*assessed.columns)

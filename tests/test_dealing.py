@@ -3,6 +3,7 @@
 import pytest
 
 from shoplake.operators import baskets, integrity, warehouse
+from shoplake.plans import store
 from shoplake.sources import tables
 from tests.helpers import money, table, ts
 
@@ -63,3 +64,12 @@ def test_duplicate_keys(spark, shop):
     found = integrity.duplicate_key_check(others | shop)
     assert parts(found, "row_id")
     assert {tuple(r) for r in found.collect()} == {("shop_purchase_item", "primary_key", 2 * i) for i in range(ORDERS)}
+
+
+def test_few_refused_rows_are_found_without_sorting_all(shop):
+    """An order line of an unknown product in a store load."""
+    lines = shop["shop_purchase_item"].filter("purchase_item_id < 4").distinct()
+    parents = {"shop_purchase": shop["shop_purchase"], "shop_product": shop["shop_product"].filter("product_id = 1")}
+    assessed = store.assess_rows("shop_purchase_item", lines, parents)
+    assert "SortMergeJoin" not in assessed._jdf.queryExecution().executedPlan().toString()
+    assert {r["purchase_item_id"] for r in assessed.filter("rule = 'reference:product_id'").collect()} == {1, 3}
