@@ -46,9 +46,11 @@ def last_stored_id(table: DataFrame, key: str) -> DataFrame:
     return table.agg(F.coalesce(F.max(key), F.lit(0)).cast("long").alias("_last_id"))
 
 
-def assign_ids(rows: DataFrame, id_col: str, last_id: DataFrame | int, order: str = "src_row") -> DataFrame:
-    """Give ``rows`` consecutive ids ``last_id + 1, ...`` in ``order`` (unique column)."""
-    numbered = with_position(rows, [order], "_pos")
+def assign_ids(
+    rows: DataFrame, id_col: str, last_id: DataFrame | int, order: str = "src_row", slices: int | None = None
+) -> DataFrame:
+    """Give ``rows`` consecutive ids ``last_id + 1, ...`` in ``order`` (unique column), sorted in so many ``slices``."""
+    numbered = with_position(rows, [order], "_pos", slices)
     if isinstance(last_id, int):
         return numbered.withColumn(id_col, F.lit(last_id) + F.col("_pos")).drop("_pos")
     # last_id is a one-row aggregate.

@@ -24,6 +24,7 @@ from shoplake.schema import (
     UNIQUE_EMAILS,
 )
 from shoplake.session import shared_dir, table_path
+from shoplake.sources import tables
 from shoplake.sources.tables import write_new
 
 
@@ -61,7 +62,8 @@ def broken_rules(table: str, rows: DataFrame, stored: DataFrame, parents: Mappin
     broken = rows.select("batch", F.explode(F.array_compact(F.array(*checks))).alias("rule"))
     for child, col, parent, parent_key, _ in FOREIGN_KEYS:
         if child == table:
-            missing = missing_parents(rows, col, parents[parent], parent_key)
+            # Stored first, so that Spark sees how few there are and need not shuffle all rows to find theirs.
+            missing = tables.stored(missing_parents(rows, col, parents[parent], parent_key), "missing-keys")
             orphans = rows.join(missing, rows[col] == missing["_id"], "left_semi")
             broken = broken.union(orphans.select("batch", F.lit(f"reference:{col}")))
     if table not in UNIQUE_EMAILS:
@@ -100,7 +102,9 @@ def insert_batches(
         broken = broken_rules(table, rows, stored[table], parents)
         broken = spark.read.parquet(write_new(broken, f"{out_dir}/refused/{table}"))
         refused = broken.select("batch").distinct()
-        new = assign_ids(rows.join(refused, "batch", "left_anti"), key, last_stored_id(stored[table], key), "row_order")
+        accepted = rows.join(refused, "batch", "left_anti")
+        slices = tables.task_count(spark, rows.count())
+        new = assign_ids(accepted, key, last_stored_id(stored[table], key), "row_order", slices)
         columns = SCHEMAS[table].fieldNames()
         write_new(stored[table].select(*columns).union(new.select(*columns)), table_path(out_dir, table))
         first = new.groupBy("batch").agg(F.min(key).alias("first_id"))

@@ -3,7 +3,7 @@
 import pytest
 
 from shoplake.operators import baskets, integrity, warehouse
-from shoplake.plans import store
+from shoplake.plans import batches, store
 from shoplake.sources import tables
 from tests.helpers import money, table, ts
 
@@ -67,9 +67,12 @@ def test_duplicate_keys(spark, shop):
 
 
 def test_few_refused_rows_are_found_without_sorting_all(shop):
-    """An order line of an unknown product in a store load."""
+    """An order line of an unknown product, in a store load and in a batch of new lines."""
     lines = shop["shop_purchase_item"].filter("purchase_item_id < 4").distinct()
     parents = {"shop_purchase": shop["shop_purchase"], "shop_product": shop["shop_product"].filter("product_id = 1")}
     assessed = store.assess_rows("shop_purchase_item", lines, parents)
-    assert "SortMergeJoin" not in assessed._jdf.queryExecution().executedPlan().toString()
+    broken = batches.broken_rules("shop_purchase_item", lines.withColumn("batch", lines["purchase_id"]), lines, parents)
+    for found in (assessed, broken):
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
     assert {r["purchase_item_id"] for r in assessed.filter("rule = 'reference:product_id'").collect()} == {1, 3}
+    assert {tuple(r) for r in broken.collect()} == {(0, "reference:product_id"), (1, "reference:product_id")}
