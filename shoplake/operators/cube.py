sales_cube: tell fewer rows apart in each task when counting orders and buyers

Symptom: Counting distinct orders and buyers copied each row for all eight subsets and held the copies in one table per task, which spills once a task has too many rows.
Evidence: On 4.7 million order lines the two counting stages were the costliest and held up to 487 MB in a task (168 MB in any other); on 47 million lines (6 cores, 100 shuffle partitions) up to 688 MB.
Fix: An order that is stored once has one month and one state, so only its categories are told apart and the counts are added up; orders stored repeatedly are still counted group by group. The number of tasks follows the number of copied rows.
Effect: at 1 GB of input CPU 2559 -> 1265 s, shuffle 5.62 -> 5.81 GB, spill 6.68 -> 0.03 GB, read 1.11 -> 1.11 GB, longest task 86 -> 16 s, peak JVM execution memory of a task 2718 -> 1309 MB; at 6 GB of input CPU 12323 -> 5361 s, shuffle 34.44 -> 35.61 GB, spill 42.92 -> 7.45 GB, read 6.72 -> 6.73 GB, longest task 83 -> 13 s, peak JVM execution memory of a task 3728 -> 1377 MB; with hot keys, at 1 GB of input CPU 1967 -> 1178 s, shuffle 4.78 -> 4.96 GB, spill 5.16 -> 0.06 GB, read 1.02 -> 1.02 GB, longest task 80 -> 14 s, peak JVM execution memory of a task 2218 -> 1510 MB.

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions import sqltext as _q
 from shoplake.functions.text import ci_ai, month_start, ustrip
-from shoplake.sources.tables import distinct_lines, read_table, stored
+from shoplake.sources.tables import distinct_lines, read_table, stored, task_count
 
 DIMENSIONS = ("month", "state", "category")
 GROUP_COLUMNS = (*[f"by_{c}" for c in DIMENSIONS], *DIMENSIONS)
@@ -22,17 +24,32 @@ def category_labels(product: DataFrame) -> DataFrame:
     return keyed.drop("category").join(labels, "_key").select("product_id", "category")
 
 
-def _groups_of(df: DataFrame, key: str, count_name: str) -> DataFrame:
-    """Distinct values of ``key`` in every group of the cube.  All rows of a value meet in one task first, so the
-    rows of the eight subsets are never shuffled."""
+def _subsets(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each row once for every subset of ``columns``.  ``by_<column>`` tells whether a column is in the subset; those
+    that are not become NULL."""
+    if not columns:
+        return df
     subsets = [
-        F.struct(*[F.lit(c in subset).alias(f"by_{c}") for c in DIMENSIONS],
-                 *[(F.col(c) if c in subset else F.lit(None).cast(df.schema[c].dataType)).alias(c) for c in DIMENSIONS])
-        for size in range(len(DIMENSIONS) + 1) for subset in combinations(DIMENSIONS, size)
+        F.struct(*[F.lit(c in subset).alias(f"by_{c}") for c in columns],
+                 *[(F.col(c) if c in subset else F.lit(None).cast(df.schema[c].dataType)).alias(c) for c in columns])
+        for size in range(len(columns) + 1) for subset in combinations(columns, size)
     ]
-    spread = df.select(key, *DIMENSIONS).repartition(key).select(key, F.explode(F.array(*subsets)).alias("_group"))
-    groups = spread.select(key, "_group.*").distinct()
-    return groups.groupBy(*GROUP_COLUMNS).agg(F.count(key).alias(count_name))
+    others = [c for c in df.columns if c not in columns]
+    return df.select(*others, F.explode(F.array(*subsets)).alias("_group")).select(*others, "_group.*")
+
+
+def _groups_of(df: DataFrame, rows: int, key: str, count_name: str, fixed: Sequence[str] = ()) -> DataFrame:
+    """Distinct values of ``key`` in every group of the cube; ``df`` has about ``rows`` rows.
+
+    All rows of a value meet in one task first, so the rows of the subsets are never shuffled, and the number of tasks
+    follows theirs.  No value of ``key`` may have several values in one of the ``fixed`` columns.  Counts then add up
+    over these columns, and only the subsets of the others have to be told apart row by row.
+    """
+    free = [c for c in DIMENSIONS if c not in fixed]
+    tasks = task_count(df.sparkSession, rows * 2 ** len(free))
+    groups = _subsets(df.select(key, *DIMENSIONS).repartition(tasks, key), free).distinct()
+    counts = groups.groupBy(*[c for c in groups.columns if c != key]).agg(F.count(key).alias(count_name))
+    return _subsets(counts, fixed)
 
 
 def sales_cube(purchase: DataFrame, lines: DataFrame, customer: DataFrame, product: DataFrame) -> DataFrame:
@@ -44,7 +61,8 @@ def sales_cube(purchase: DataFrame, lines: DataFrame, customer: DataFrame, produ
     state, or not stored, counts as 'UNKNOWN'.  Lines are summed per order and category before they meet their order,
     so a best seller costs no more than other products.
     """
-    sold = distinct_lines(lines.select("purchase_item_id", "purchase_id", "product_id", "subtotal"))
+    rows = lines.count()
+    sold = distinct_lines(lines.select("purchase_item_id", "purchase_id", "product_id", "subtotal"), rows)
     sold = sold.groupBy("purchase_id", "product_id").agg(F.sum("subtotal").alias("revenue"))
     per_order = (
         sold.join(category_labels(product), "product_id", "left")
@@ -57,6 +75,7 @@ def sales_cube(purchase: DataFrame, lines: DataFrame, customer: DataFrame, produ
         purchase.select("purchase_id", "customer_id", month_start("purchase_date").alias("month"))
         .join(states, "customer_id", "left")
         .withColumn("state", F.coalesce("state", F.lit("UNKNOWN")))
+        .withColumn("once", F.count(F.lit(1)).over(Window.partitionBy("purchase_id")) == 1)
     )
     sold = stored(per_order.join(orders, "purchase_id"), "sales-cube")
     revenue = (
@@ -65,8 +84,14 @@ def sales_cube(purchase: DataFrame, lines: DataFrame, customer: DataFrame, produ
         .cube(*DIMENSIONS)
         .agg(*[(F.grouping(c) == 0).alias(f"by_{c}") for c in DIMENSIONS], F.sum("revenue").alias("revenue"))
     )
-    parts = revenue.unionByName(_groups_of(sold, "purchase_id", "orders"), allowMissingColumns=True)
-    parts = parts.unionByName(_groups_of(sold, "customer_id", "buyers"), allowMissingColumns=True)
+    once, repeated = sold.filter("once"), sold.filter("NOT once")
+    counts = [
+        # An order that is stored once has one month and one state.
+        _groups_of(once, rows, "purchase_id", "orders", fixed=("month", "state")),
+        _groups_of(repeated, repeated.count(), "purchase_id", "orders"),
+        _groups_of(sold, rows, "customer_id", "buyers"),
+    ]
+    parts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counts, revenue)
     return parts.groupBy(*GROUP_COLUMNS).agg(
         F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
         F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"),

@@ -2,7 +2,7 @@
 
 import pytest
 
-from shoplake.operators import baskets, integrity, warehouse
+from shoplake.operators import baskets, cube, integrity, warehouse
 from shoplake.plans import batches, store
 from shoplake.sources import tables
 from tests.helpers import money, table, ts
@@ -59,6 +59,16 @@ def test_product_pairs(shop):
     assert [tuple(r) for r in found.collect()] == [(1, 2, ORDERS, ORDERS, ORDERS)]
 
 
+def test_cube_counts(spark, shop):
+    """Rows are told apart for two subsets when orders are counted, and for eight when buyers are."""
+    names = ("shop_purchase", "shop_purchase_item", "shop_customer", "shop_product")
+    found = cube.sales_cube(*[(shop | {"shop_customer": table(spark, "shop_customer", [])})[x] for x in names])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    for key, subsets in (("purchase_id", 2), ("customer_id", 8)):
+        assert any(f"hashpartitioning({key}#" in x and f", {subsets * 3 * ORDERS // 2 + 1})" in x for x in plan.splitlines())
+    assert {(r["orders"], r["buyers"]) for r in found.collect()} == {(ORDERS, ORDERS)}
+
+
 def test_duplicate_keys(spark, shop):
     others = {name: table(spark, name, []) for name in ("shop_customer", "shop_card", "shop_staff")}
     found = integrity.duplicate_key_check(others | shop)

@@ -64,6 +64,22 @@ def test_cube_counts_without_shuffling_every_subset(spark, data_dir):
     assert plan.count("Expand") == 1  # that of the summed revenue
 
 
+def test_cube_counts_repeated_orders_and_customers_once(spark):
+    """An order stored under two months and a customer stored under two states (made-up rows)."""
+    purchases = [order(1, 1, "2024-01-05"), order(1, 1, "2024-02-05"), order(2, 2, None), order(2, 2, None), order(3, None, None)]
+    lines = [line(1, 1, 1), line(2, 1, 2), line(3, 2, 1), line(4, 3, 1)]
+    found = cube.sales_cube(
+        table(spark, "shop_purchase", purchases), table(spark, "shop_purchase_item", lines),
+        table(spark, "shop_customer", [customer(1, "NY"), customer(1, "CA"), customer(2, "NY")]),
+        table(spark, "shop_product", [product(1, "A"), product(2, "B")]),
+    )
+    rows = {tuple(r)[:6]: (r["orders"], r["buyers"]) for r in found.collect()}
+    assert rows[False, False, False, None, None, None] == (3, 2)
+    assert rows[True, False, False, None, None, None] == (2, 1)
+    assert [rows[False, True, False, None, x, None] for x in ("NY", "CA", "UNKNOWN")] == [(2, 2), (1, 1), (1, 0)]
+    assert [rows[False, False, True, None, None, x] for x in "AB"] == [(3, 2), (1, 1)]
+
+
 def test_stored_orders_are_joined_without_a_shuffle(spark, data_dir):
     root = os.path.join(data_dir, "odd")
     tables = [spark.read.parquet(f"{root}/{name}.parquet") for name in ("shop_purchase", "shop_purchase_item")]
