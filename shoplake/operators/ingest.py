streaming_customer_registration: compare e-mails by hash joins, without sorting the stored ones

Symptom: CPU time and shuffled data grew faster than the numbers of customers and sign-ups; customer_registration shares these checks.
Evidence: Every batch sorted all stored e-mails twice to drop repeats and again to join them, and each comparison in the join's sort works out both collation keys anew. These sorts were the costliest stages, with 2.4 million customers and 1 million sign-ups as with a tenth of them.
Fix: Only stored e-mails that a sign-up names are kept, and hash joins work out the key once per row. They hold the e-mails of the batch, however many customers are stored.
Effect: at 1 GB of input CPU 628 -> 435 s, shuffle 0.37 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.83 GB, longest task 19 -> 6 s, peak JVM execution memory of a task 134 -> 36 MB; at 6 GB of input CPU 2488 -> 1175 s, shuffle 2.17 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 4.78 -> 4.85 GB, longest task 99 -> 25 s, peak JVM execution memory of a task 252 -> 42 MB; with hot keys, at 1 GB of input CPU 622 -> 446 s, shuffle 0.37 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.83 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 134 -> 36 MB.

@@ -201,8 +201,11 @@ def signup_checks(raw: DataFrame, stored_emails: DataFrame) -> DataFrame:
     """
     s = raw.select("src_row", *[ustrip(c).alias(c) for c in SIGNUP_FIELDS])
     s = s.withColumn("_key", email_key(F.col("email")))
-    known = stored_emails.select(email_key(ustrip(F.col("email"))).alias("_key")).filter(F.col("_key").isNotNull()).distinct()
-    s = s.join(known.withColumn("_stored", F.lit(True)), "_key", "left")
+    # Each comparison of two e-mails works out their collation keys anew, which makes sorting them dear.  Hash joins do so
+    # once per row, and hold no more than the e-mails of the requests, however many are stored.
+    known = stored_emails.select(email_key(ustrip(F.col("email"))).alias("_key"))
+    known = known.join(s.select("_key").hint("shuffle_hash"), "_key", "left_semi").distinct()
+    s = s.join(known.withColumn("_stored", F.lit(True)).hint("shuffle_hash"), "_key", "left")
     limits = TEXT_LIMITS["shop_customer"]
     too_long = None
     for c in SIGNUP_FIELDS:
@@ -228,7 +231,7 @@ def resolve_signups(checked: DataFrame) -> DataFrame:
         .groupBy("_key")
         .agg(F.min("src_row").alias("_claim"))
     )
-    j = checked.join(claims, "_key", "left")
+    j = checked.join(claims.hint("shuffle_hash"), "_key", "left")
     reason = (
         F.when(F.col("_pre").isNotNull(), F.col("_pre"))
         .when(F.col("_claim").isNotNull() & (F.col("_claim") < F.col("src_row")), F.lit("duplicate_email"))

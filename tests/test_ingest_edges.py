@@ -197,3 +197,20 @@ def test_defaults_fill_only_omitted_columns(spark):
     products = spark.createDataFrame([(2, "Lamp", "9.99")], "src_row long, product_name string, price string")
     p = ingest.apply_defaults(products, "shop_product", AS_OF).first()
     assert p["stock_quantity"] == 0 and p["date_added"] == AS_OF and str(p["price"]) == "9.99"
+
+
+def test_emails_are_compared_without_sorting_the_stored_ones(spark):
+    """Stored e-mails that are missing or repeated, and a request without one (all made up)."""
+    emails = ["Zoé@shop.test", " zoe@SHOP.test", None, None, "other@shop.test"]
+    stored = spark.createDataFrame([(e,) for e in emails], "email string")
+    given = ["zoe@shop.test", None, "new@shop.test", "NEW@shop.test", None]
+    raw = table(spark, "customer_signups", [(i, "A", "B", e, "1", "a", "c", "s", "z") for i, e in enumerate(given)])
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if the tables were large
+    try:
+        decided = ingest.resolve_signups(ingest.signup_checks(raw, stored)).select("src_row", "reason")
+        assert "SortMergeJoin" not in decided._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+    assert dict(decided.collect()) == {0: "duplicate_email", 1: None, 2: None, 3: "duplicate_email", 4: None}
+    assert decided.count() == len(given)
