@@ -59,18 +59,21 @@ def broken_rules(table: str, rows: DataFrame, stored: DataFrame, parents: Mappin
     ]
     checks += [F.when(F.char_length(c) > n, F.lit(f"limit:{c}")) for c, n in TEXT_LIMITS.get(table, {}).items()]
     checks += [F.when(F.octet_length(c) > n, F.lit(f"limit:{c}")) for c, n in BYTE_LIMITS.get(table, {}).items()]
-    broken = rows.select("batch", F.explode(F.array_compact(F.array(*checks))).alias("rule"))
+    references = [col for child, col, *_ in FOREIGN_KEYS if child == table]
+    broken = rows.select("batch", *references, F.array_compact(F.array(*checks)).alias("rules"))
     for child, col, parent, parent_key, _ in FOREIGN_KEYS:
         if child == table:
             # Stored first, so that Spark sees how few there are and need not shuffle all rows to find theirs.
             missing = tables.stored(missing_parents(rows, col, parents[parent], parent_key), "missing-keys")
-            orphans = rows.join(missing, rows[col] == missing["_id"], "left_semi")
-            broken = broken.union(orphans.select("batch", F.lit(f"reference:{col}")))
+            orphan = F.when(F.col("_id").isNotNull(), F.array_append("rules", F.lit(f"reference:{col}")))
+            broken = broken.join(missing, F.col(col) == F.col("_id"), "left")
+            broken = broken.withColumn("rules", F.coalesce(orphan, "rules")).drop(col, "_id")
+    broken = broken.select("batch", F.explode("rules").alias("rule"))
     if table not in UNIQUE_EMAILS:
         return broken.distinct()
     col = UNIQUE_EMAILS[table]
     claims = rows.filter(F.col(col).isNotNull()).groupBy("batch", email_key(col).alias("_email"))
-    claims = claims.agg(F.count(F.lit(1)).alias("_n"))
+    claims = claims.agg(F.count(F.lit(1)).alias("_n")).checkpoint()  # read more than once, and dear to compare
     known = stored.select(email_key(col).alias("_email")).dropna().distinct()
     repeated = claims.filter("_n > 1").select("batch").union(claims.join(known, "_email", "left_semi").select("batch"))
     broken = broken.union(repeated.select("batch", F.lit(f"unique:{col}"))).distinct().checkpoint()
@@ -103,12 +106,14 @@ def insert_batches(
         broken = spark.read.parquet(write_new(broken, f"{out_dir}/refused/{table}"))
         refused = broken.select("batch").distinct()
         accepted = rows.join(refused, "batch", "left_anti")
-        slices = tables.task_count(spark, rows.count())
+        counts = rows.groupBy("batch").agg(F.count(F.lit(1)).alias("row_count"))
+        counts = tables.stored(counts, "batch-sizes")
+        slices = tables.task_count(spark, counts.agg(F.sum("row_count")).first()[0] or 0)
         new = assign_ids(accepted, key, last_stored_id(stored[table], key), "row_order", slices)
         columns = SCHEMAS[table].fieldNames()
         write_new(stored[table].select(*columns).union(new.select(*columns)), table_path(out_dir, table))
         first = new.groupBy("batch").agg(F.min(key).alias("first_id"))
-        counts = rows.groupBy("batch").agg(F.count(F.lit(1)).alias("row_count")).join(first, "batch", "left")
         loaded = F.col("first_id").isNotNull().alias("loaded")
-        reports.append(counts.select(F.lit(table).alias("table_name"), "batch", "row_count", loaded, "first_id"))
+        report = counts.join(first, "batch", "left")
+        reports.append(report.select(F.lit(table).alias("table_name"), "batch", "row_count", loaded, "first_id"))
     return spark.read.parquet(write_new(reduce(DataFrame.union, reports), f"{out_dir}/report"))

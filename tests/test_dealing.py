@@ -1,9 +1,12 @@
 """Jobs over order lines deal large tables to more tasks, so that none has to hold more rows than on small tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplake.operators import baskets, cube, integrity, warehouse
 from shoplake.plans import batches, store
+from shoplake.schema import SCHEMAS
+from shoplake.session import fresh_dir
 from shoplake.sources import tables
 from tests.helpers import money, table, ts
 
@@ -86,3 +89,16 @@ def test_few_refused_rows_are_found_without_sorting_all(shop):
         assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
     assert {r["purchase_item_id"] for r in assessed.filter("rule = 'reference:product_id'").collect()} == {1, 3}
     assert {tuple(r) for r in broken.collect()} == {(0, "reference:product_id"), (1, "reference:product_id")}
+
+
+def test_new_rows_are_checked_in_one_scan(spark, shop):
+    """Order lines with a missing, an unknown and a repeated unknown reference (made-up rows)."""
+    one = money("1.00")
+    lines = [(1, 1, 1, 1, one, one), (2, None, 9, 1, one, one), (3, 99, 9, 1, one, one), (3, 99, 9, 1, one, one)]
+    path = tables.write_new(table(spark, "shop_purchase_item", lines), fresh_dir(spark, "lines"))
+    rows = spark.read.schema(SCHEMAS["shop_purchase_item"]).parquet(path).withColumn("batch", F.col("purchase_item_id"))
+    broken = batches.broken_rules("shop_purchase_item", rows, rows, shop)
+    assert broken._jdf.queryExecution().executedPlan().toString().count("FileScan parquet [purchase_item_id#") == 1
+    assert sorted(map(tuple, broken.collect())) == [
+        (2, "not_null:purchase_id"), (2, "reference:product_id"), (3, "reference:product_id"), (3, "reference:purchase_id"),
+    ]
